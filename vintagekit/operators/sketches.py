@@ -1,0 +1,53 @@
+"""Bounded-memory summaries: heavy hitters by mergeable Misra-Gries counters."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+SUMMARY_SCHEMA = StructType([StructField("value", StringType()), StructField("count", LongType())])
+
+
+def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
+    """One partition's Misra-Gries summary: at most ``capacity`` counters, each an undercount by
+    at most n / (capacity + 1) for n values seen. Batches are folded in one at a time."""
+    counters = pd.Series(dtype="int64")
+    n = 0
+    for batch in batches:
+        col = batch.iloc[:, 0]
+        n += len(col)
+        counts = col.dropna().value_counts()
+        counters = counters.add(counts, fill_value=0).astype("int64")
+        if len(counters) > capacity:
+            cut = counters.nlargest(capacity + 1).iloc[-1]
+            counters = counters - cut
+            counters = counters[counters > 0]
+    summary = pd.DataFrame({"value": counters.index.astype(object), "count": counters.values})
+    summary = pd.concat([summary, pd.DataFrame({"value": [None], "count": [n]})], ignore_index=True)
+    yield summary
+
+
+def heavy_hitters(df: DataFrame, column: str, min_share: float, error: float) -> DataFrame:
+    """Values of ``column`` whose share of rows is at least ``min_share`` in one pass.
+
+    Every partition keeps at most ``1/error`` counters (mergeable Misra-Gries summaries), so memory
+    is bounded whatever the number of distinct values; summaries are summed by value. Each
+    estimate undercounts by at most ``error * N``. Reported: values whose estimate reaches
+    ``(min_share - error) * N``, so every value at ``min_share`` or above is found.
+    Returns ``(value, approx_rows, share, total)``.
+    """
+    capacity = int(1 / error) + 1
+    parts = df.select(F.col(column).cast("string").alias("value")).mapInPandas(
+        lambda it: _misra_gries(it, capacity), SUMMARY_SCHEMA)
+    merged = parts.groupBy("value").agg(F.sum("count").alias("approx_rows"))
+    # Row total N: one number per partition, summed; only this scalar reaches the driver.
+    total = merged.filter(F.col("value").isNull()).agg(F.sum("approx_rows")).first()[0] or 0
+    est = merged.filter(F.col("value").isNotNull())
+    return (est.filter(F.col("approx_rows") >= F.lit((min_share - error) * total))
+            .select("value", F.col("approx_rows").cast("double").alias("approx_rows"),
+                    (F.col("approx_rows") / F.lit(max(total, 1))).alias("share"),
+                    F.lit(total).cast("long").alias("total")))
