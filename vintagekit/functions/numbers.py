@@ -12,4 +12,4 @@ def to_int_truncated(c: Column | str, to: str = "int") -> Column:
     Goes through ``decimal(38,18)`` because under ANSI mode ``'120.0'`` cannot be cast straight to int.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_cast(F.try_cast(col.cast("string"), "decimal(38,18)"), to)
+    return col.cast("string").try_cast("decimal(38,18)").try_cast(to)

@@ -60,7 +60,7 @@ def parse_period(label: Column | str) -> Column:
     full = F.array(*[F.lit(m) for m in _MONTHS])
     abbr = F.array(*[F.lit(m[:3]) for m in _MONTHS])
     month_pos = F.greatest(F.array_position(full, token), F.array_position(abbr, token)).cast("int")
-    iso_date = F.try_to_date(s, F.lit("yyyy-MM-dd"))
+    iso_date = F.try_to_date(s, "yyyy-MM-dd")
     year = (
         F.when(s.rlike(yq), F.regexp_extract(s, yq, 1))
         .when(s.rlike(qy), F.regexp_extract(s, qy, 2))

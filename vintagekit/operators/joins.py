@@ -16,8 +16,9 @@ def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
 
 def left_join_lookup(big: DataFrame, small: DataFrame, keys: list[tuple[str, str]],
-                     residual: Column | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left join ``big`` to a lookup ``small`` on equal ``(big_col, small_col)`` keys.
+                     residual: Column | None = None, max_rows: int = BROADCAST_MAX_ROWS,
+                     how: str = "left") -> DataFrame:
+    """Left (or anti/semi) join ``big`` to a lookup ``small`` on equal ``(big_col, small_col)`` keys.
 
     Column names of the two sides must not overlap. The lookup is broadcast when it is proven to
     hold at most ``max_rows`` rows. Otherwise the join shuffles, and rows of ``big`` with a NULL
@@ -26,11 +27,17 @@ def left_join_lookup(big: DataFrame, small: DataFrame, keys: list[tuple[str, str
     cond = reduce(lambda a, b: a & b, [F.col(bk) == F.col(sk) for bk, sk in keys])
     if residual is not None:
         cond = cond & residual
+    if how not in ("left", "left_anti", "left_semi"):
+        raise ValueError("how must be left, left_anti or left_semi")
     if is_bounded(small, max_rows):
-        return big.join(F.broadcast(small), cond, "left")
+        return big.join(F.broadcast(small), cond, how)
     keyed = reduce(lambda a, b: a & b, [F.col(bk).isNotNull() for bk, _ in keys])
-    matched = big.filter(keyed).join(small, cond, "left")
+    matched = big.filter(keyed).join(small, cond, how)
+    if how == "left_semi":
+        return matched
     unmatched = big.filter(~keyed)
+    if how == "left_anti":
+        return matched.unionByName(unmatched)
     for f in small.schema.fields:
         unmatched = unmatched.withColumn(f.name, F.lit(None).cast(f.dataType))
     return matched.unionByName(unmatched)

@@ -1,0 +1,74 @@
+-- Cleaned names longer than 200 characters.
+WITH g AS (SELECT DISTINCT release_id, row_idx, cells FROM release_grid),
+m AS (SELECT * FROM release_manifest),
+present AS (SELECT * FROM m WHERE release_id IN (SELECT release_id FROM g)),
+nc AS (
+    SELECT g.release_id, g.row_idx, m.qualifiers, m.replacements,
+           list_transform(g.cells, lambda x: CASE WHEN x IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') OR list_contains(m.na_values, x) THEN NULL ELSE x END) AS c
+    FROM g JOIN m USING (release_id)
+),
+dr0 AS (
+    SELECT *, regexp_replace(c[1], '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS stripped_name FROM nc WHERE c[1] IS NOT NULL AND c[3] IS NOT NULL
+),
+dr1 AS (
+    SELECT *, regexp_replace(regexp_replace(stripped_name, '[\t-\r\x{85}\p{Z}]*\p{Nd}+$', ''), '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS footnote_name FROM dr0
+),
+data_rows AS (
+    SELECT release_id, row_idx, stripped_name, footnote_name,
+           list_reduce(replacements, lambda acc, r: regexp_replace(replace(acc, r.old, r.new), '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'),
+               list_reduce(qualifiers, lambda acc, q: regexp_replace(replace(acc, q, ''), '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'), footnote_name)) AS organisation_name,
+           try_cast(trunc(try_cast(c[3] AS DECIMAL(38,18))) AS INTEGER) AS new_headcount, try_cast(trunc(try_cast(c[4] AS DECIMAL(38,18))) AS INTEGER) AS new_fte,
+           try_cast(trunc(try_cast(c[5] AS DECIMAL(38,18))) AS INTEGER) AS prev_headcount, try_cast(trunc(try_cast(c[6] AS DECIMAL(38,18))) AS INTEGER) AS prev_fte
+    FROM dr1
+),
+labels AS (
+    SELECT p.release_id, regexp_replace(g.cells[3], '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS new_label, regexp_replace(g.cells[5], '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS prev_label
+    FROM present p LEFT JOIN g ON g.release_id = p.release_id AND g.row_idx = 2
+),
+periods AS (
+    SELECT release_id, new_label, CASE
+            WHEN regexp_full_match(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '\d{4}\s*q[1-4]') THEN substr(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 1, 4)::INT
+            WHEN regexp_full_match(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 'q[1-4]\s*\d{4}') THEN right(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 4)::INT
+            WHEN regexp_full_match(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '[a-z]+\s+\d{4}') AND greatest(coalesce(list_position(['january','february','march','april','may','june','july','august','september','october','november','december'], regexp_extract(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0), coalesce(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], regexp_extract(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0)) > 0 THEN right(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 4)::INT
+            WHEN (regexp_full_match(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '\d{4}-\d{2}-\d{2}') AND try_strptime(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '%Y-%m-%d') IS NOT NULL) THEN substr(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 1, 4)::INT END AS new_year, CASE
+            WHEN regexp_full_match(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '\d{4}\s*q[1-4]') THEN right(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 1)::INT
+            WHEN regexp_full_match(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 'q[1-4]\s*\d{4}') THEN substr(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 2, 1)::INT
+            WHEN regexp_full_match(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '[a-z]+\s+\d{4}') AND greatest(coalesce(list_position(['january','february','march','april','may','june','july','august','september','october','november','december'], regexp_extract(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0), coalesce(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], regexp_extract(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0)) > 0 THEN (greatest(coalesce(list_position(['january','february','march','april','may','june','july','august','september','october','november','december'], regexp_extract(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0), coalesce(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], regexp_extract(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0)) - 1) // 3 + 1
+            WHEN (regexp_full_match(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '\d{4}-\d{2}-\d{2}') AND try_strptime(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '%Y-%m-%d') IS NOT NULL) THEN (substr(lower(regexp_replace(new_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 6, 2)::INT - 1) // 3 + 1 END AS new_quarter,
+           prev_label, CASE
+            WHEN regexp_full_match(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '\d{4}\s*q[1-4]') THEN substr(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 1, 4)::INT
+            WHEN regexp_full_match(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 'q[1-4]\s*\d{4}') THEN right(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 4)::INT
+            WHEN regexp_full_match(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '[a-z]+\s+\d{4}') AND greatest(coalesce(list_position(['january','february','march','april','may','june','july','august','september','october','november','december'], regexp_extract(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0), coalesce(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], regexp_extract(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0)) > 0 THEN right(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 4)::INT
+            WHEN (regexp_full_match(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '\d{4}-\d{2}-\d{2}') AND try_strptime(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '%Y-%m-%d') IS NOT NULL) THEN substr(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 1, 4)::INT END AS prev_year, CASE
+            WHEN regexp_full_match(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '\d{4}\s*q[1-4]') THEN right(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 1)::INT
+            WHEN regexp_full_match(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 'q[1-4]\s*\d{4}') THEN substr(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 2, 1)::INT
+            WHEN regexp_full_match(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '[a-z]+\s+\d{4}') AND greatest(coalesce(list_position(['january','february','march','april','may','june','july','august','september','october','november','december'], regexp_extract(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0), coalesce(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], regexp_extract(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0)) > 0 THEN (greatest(coalesce(list_position(['january','february','march','april','may','june','july','august','september','october','november','december'], regexp_extract(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0), coalesce(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], regexp_extract(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '^([a-z]+)\s+(\d{4})$', 1)), 0)) - 1) // 3 + 1
+            WHEN (regexp_full_match(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '\d{4}-\d{2}-\d{2}') AND try_strptime(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), '%Y-%m-%d') IS NOT NULL) THEN (substr(lower(regexp_replace(prev_label, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')), 6, 2)::INT - 1) // 3 + 1 END AS prev_quarter
+    FROM labels
+),
+long AS (
+    SELECT d.release_id, d.row_idx, 'Original' AS original, p.new_year AS year, p.new_quarter AS quarter,
+           d.organisation_name, d.new_headcount AS headcount, d.new_fte AS fte
+    FROM data_rows d LEFT JOIN periods p USING (release_id)
+    UNION ALL
+    SELECT d.release_id, d.row_idx, 'Restated', p.prev_year, p.prev_quarter,
+           d.organisation_name, d.prev_headcount, d.prev_fte
+    FROM data_rows d LEFT JOIN periods p USING (release_id)
+),
+orgr AS (
+    SELECT id, name, coalesce(start_year::INT * 4 + start_quarter::INT, 0) AS lo,
+           coalesce(end_year::INT * 4 + end_quarter::INT, 2147483647) AS hi
+    FROM organisation
+),
+matches AS (
+    SELECT l.release_id, l.row_idx, l.original, count(o.id) AS n, min(o.id) AS oid
+    FROM long l LEFT JOIN orgr o ON o.name = l.organisation_name AND l.year * 4 + l.quarter BETWEEN o.lo AND o.hi
+    GROUP BY 1, 2, 3
+),
+resolved AS (
+    SELECT l.release_id, l.row_idx, l.original, l.organisation_name, l.year, l.quarter,
+           CASE WHEN mt.n = 1 THEN mt.oid END AS organisation_id, mt.n::INT AS match_count
+    FROM long l JOIN matches mt USING (release_id, row_idx, original)
+)
+SELECT release_id, 'name_too_long' AS "check", 'error' AS severity, row_idx::VARCHAR AS detail
+    FROM data_rows WHERE length(organisation_name) > 200
