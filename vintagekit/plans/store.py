@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from vintagekit.config import ORIGINAL, RESTATED, TOTAL_NAME
 from vintagekit.functions import period_index, period_quarter, period_year
 from vintagekit.operators.vintages import prefer_vintage
+from vintagekit.runtime import scratch_dir
+from vintagekit.sources.sinks import read_current, replace_table
 from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
 
 FIGURE_COLUMNS = [f.name for f in FIGURES_SCHEMA.fields]
@@ -149,15 +151,13 @@ def dedupe_figures(figures: DataFrame) -> DataFrame:
 
 
 def dedupe_stored_figures(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """The store with copies left by repeated loads removed (idempotent, a subset of the input).
+    """Rewrite the store with copies left by repeated loads removed (idempotent, a subset).
 
-    With ``store_root`` the result replaces the current snapshot of that store atomically and the
-    published snapshot is returned.
+    The result replaces the table at ``store_root`` (a fresh folder under the checkpoint root by
+    default) as one atomic version switch, and the published version is returned.
     """
     deduped = dedupe_figures(Tables(spark, tables_dir).staff_figures)
-    if store_root is None:
-        return deduped
-    from vintagekit.sources.sinks import read_current, replace_table
+    store_root = store_root or scratch_dir(spark, "figure-store")
     replace_table(deduped, store_root)
     return read_current(spark, store_root)
 
