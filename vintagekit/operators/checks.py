@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vintagekit.config import (
     DEFAULT_NULL_STRINGS, EXPECTED_HEADERS, FIRST_DATA_ROW, HEADER_ROW, NAME_CELL, NEW_HEADCOUNT_CELL,
-    ORIGINAL, RESTATED, TITLE_ROW, TOTAL_NAME,
+    ORIGINAL, PERIOD_ROW, RESTATED, TITLE_ROW, TOTAL_NAME,
 )
 from vintagekit.functions.text import strip_text
 from vintagekit.operators.joins import is_bounded
@@ -27,93 +27,119 @@ def violation(df: DataFrame, check: str, detail, severity: str = ERROR) -> DataF
                      detail.cast("string").alias("detail"))
 
 
-def _present(manifest: DataFrame, grid: DataFrame) -> DataFrame:
-    return manifest.join(grid.select("release_id").distinct(), "release_id", "left_semi")
-
-
-def missing_sheet(manifest: DataFrame, grid: DataFrame) -> DataFrame:
+def missing_sheet(manifest: DataFrame, summary: DataFrame) -> DataFrame:
     """Manifest releases with no grid rows at all."""
-    gone = manifest.join(grid.select("release_id").distinct(), "release_id", "left_anti")
+    gone = manifest.join(summary.select("release_id"), "release_id", "left_anti")
     return violation(gone, "missing_sheet", F.lit(""))
 
 
-def structure(manifest: DataFrame, grid: DataFrame, data_rows: DataFrame,
-              periods: DataFrame) -> DataFrame:
-    """Title, first heading, period, column headers, first and last data row of each sheet."""
-    present = _present(manifest, grid)
+def _small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if is_bounded(df) else df
+
+
+def grid_summary(grid: DataFrame, manifest: DataFrame) -> DataFrame:
+    """One row per release with grid rows, from one aggregation over its sheet: the title, first
+    heading, period and header cells, and the release's null markers found anywhere on it.
+
+    Rows decoded twice are identical, so they need no removal here. Every aggregate is partial
+    (map-side), and a release is one sheet, so its group is bounded by the sheet's row limit.
+    """
+    m = manifest.select("release_id", F.col("na_values").alias("_na"))
+    g = grid.join(m, "release_id")
+
+    def at(i: int, c):
+        return F.first(F.when(F.col("row_idx") == i, c), ignorenulls=True)
+
+    heading = F.when((F.col("row_idx") >= FIRST_DATA_ROW) & cell(NAME_CELL).isNotNull(),
+                     F.struct(F.col("row_idx").alias("row_idx"), cell(NAME_CELL).alias("text")))
+    used = F.array_intersect("cells", "_na")
+    return g.groupBy("release_id").agg(
+        at(TITLE_ROW, cell(NAME_CELL)).alias("title_cell"),
+        F.min(heading)["text"].alias("heading_cell"),
+        at(PERIOD_ROW, F.col("cells")).alias("period_cells"),
+        at(HEADER_ROW, F.col("cells")).alias("header_cells"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(F.size(used) > 0, used)))).alias("markers_used"),
+    )
 
-    def row(i: int) -> DataFrame:
-        return grid.filter(F.col("row_idx") == i)
 
-    title = row(TITLE_ROW).select("release_id", cell(NAME_CELL).alias("_t"))
-    t = present.join(title, "release_id", "left").withColumn(
-        "_text", F.coalesce(strip_text("_t"), F.lit("")))
-    title_v = violation(t.filter(~F.col("_text").startswith(F.col("expected_title"))),
-                        "title", F.col("_text"))
+def row_summary(data_rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """One row per release with data rows: first row, last row's name, and which replacement keys
+    and qualifiers occur in some name (tested on the footnote-free name, before cleaning)."""
+    m = manifest.select("release_id", F.col("qualifiers").alias("_q"),
+                        F.transform("replacements", lambda r: r["old"]).alias("_r"))
+    d = data_rows.join(m, "release_id")
 
-    heads = (grid.filter((F.col("row_idx") >= FIRST_DATA_ROW) & cell(NAME_CELL).isNotNull())
-             .groupBy("release_id").agg(F.min_by(cell(NAME_CELL), F.col("row_idx")).alias("_h")))
-    h = present.join(heads, "release_id", "left").withColumn(
-        "_text", F.coalesce(strip_text("_h"), F.lit("")))
-    heading_v = violation(h.filter(F.col("_text") != F.col("first_heading")), "first_heading",
-                          F.col("_text"))
+    def hit(rules):
+        return F.filter(rules, lambda x: F.col("footnote_name").contains(x))
 
-    p = present.select("release_id", "year", "quarter").join(periods, "release_id", "left")
+    q, r = hit(F.col("_q")), hit(F.col("_r"))
+    return d.groupBy("release_id").agg(
+        F.min("row_idx").alias("first_row"),
+        F.max(F.struct(F.col("row_idx").alias("row_idx"), F.col("footnote_name").alias("name")))["name"]
+        .alias("last_name"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(F.size(q) > 0, q)))).alias("qualifiers_used"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(F.size(r) > 0, r)))).alias("replacements_used"),
+    )
+
+
+def _per_release(manifest, summary, rows, periods) -> DataFrame:
+    return (manifest.join(summary, "release_id")
+            .join(rows, "release_id", "left")
+            .join(periods.drop("new_label_raw"), "release_id", "left"))
+
+
+def _findings(per: DataFrame, items) -> DataFrame:
+    """Explode ``(check, detail, hit)`` structs into violation rows for the hits."""
+    arr = F.array(*[F.struct(F.lit(c).alias("check"), d.cast("string").alias("detail"), h.alias("hit"))
+                    for c, d, h in items])
+    return (per.select("release_id", F.inline(arr)).filter(F.coalesce(F.col("hit"), F.lit(False)))
+            .select("release_id", "check", F.lit(ERROR).alias("severity"), "detail"))
+
+
+def _text(c):
+    return F.coalesce(strip_text(c), F.lit(""))
+
+
+def structure(manifest: DataFrame, summary: DataFrame, rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """Title, first heading, period, column headers, first and last data row of each sheet."""
+    per = _per_release(manifest, summary, rows, periods)
     bad_period = (~F.coalesce(F.col("new_year") == F.col("year"), F.lit(False))
                   | ~F.coalesce(F.col("new_quarter") == F.col("quarter"), F.lit(False))
                   | F.col("prev_year").isNull() | F.col("prev_quarter").isNull())
-    period_v = violation(p.filter(bad_period), "release_period",
-                         F.coalesce(F.col("new_label"), F.lit("")))
-
-    expected = F.array(*[F.struct(F.lit(NEW_HEADCOUNT_CELL + i).alias("pos"), F.lit(x).alias("text"))
-                         for i, x in enumerate(EXPECTED_HEADERS)])
-    hdr = present.select("release_id").join(row(HEADER_ROW).select("release_id", "cells"),
-                                            "release_id", "left")
-    hdr = hdr.select("release_id", "cells", F.inline(expected)).withColumn(
-        "_text", F.coalesce(strip_text(F.get(F.col("cells"), F.col("pos"))), F.lit("")))
-    header_v = violation(hdr.filter(F.col("_text") != F.col("text")), "column_headers",
-                         F.concat(F.lit("cell "), F.col("pos").cast("string"), F.lit(": "), F.col("_text")))
-
-    ends = data_rows.groupBy("release_id").agg(
-        F.min("row_idx").alias("_first"), F.max_by("footnote_name", "row_idx").alias("_last"))
-    first_v = violation(ends.filter(F.col("_first") < FIRST_DATA_ROW), "first_data_row",
-                        F.col("_first"))
-    e = present.select("release_id").join(ends, "release_id", "left")
-    last_v = violation(e.filter(~F.coalesce(F.col("_last") == TOTAL_NAME, F.lit(False))),
-                       "last_data_row", F.coalesce(F.col("_last"), F.lit("")))
-    return (title_v.unionByName(heading_v).unionByName(period_v).unionByName(header_v)
-            .unionByName(first_v).unionByName(last_v))
-
-
-def _unused_substrings(manifest: DataFrame, grid: DataFrame, data_rows: DataFrame,
-                       texts, check: str) -> DataFrame:
-    rules = (_present(manifest, grid)
-             .select("release_id", F.explode(F.array_distinct(texts)).alias("_rule")))
-    names = data_rows.select(F.col("release_id").alias("_rid"), "footnote_name")
-    unused = rules.join(names, (F.col("release_id") == F.col("_rid"))
-                        & F.col("footnote_name").contains(F.col("_rule")), "left_anti")
-    return violation(unused, check, F.col("_rule"))
-
-
-def rules(manifest: DataFrame, grid: DataFrame, data_rows: DataFrame) -> DataFrame:
+    items = [
+        ("title", _text("title_cell"), ~_text("title_cell").startswith(F.col("expected_title"))),
+        ("first_heading", _text("heading_cell"), _text("heading_cell") != F.col("first_heading")),
+        ("release_period", F.coalesce(F.col("new_label"), F.lit("")), bad_period),
+        *[("column_headers",
+           F.concat(F.lit(f"cell {NEW_HEADCOUNT_CELL + i}: "), _text(F.get("header_cells", NEW_HEADCOUNT_CELL + i))),
+           _text(F.get("header_cells", NEW_HEADCOUNT_CELL + i)) != F.lit(text))
+          for i, text in enumerate(EXPECTED_HEADERS)],
+        ("first_data_row", F.col("first_row"), F.col("first_row") < FIRST_DATA_ROW),
+        ("last_data_row", F.coalesce(F.col("last_name"), F.lit("")),
+         ~F.coalesce(F.col("last_name") == TOTAL_NAME, F.lit(False))),
+    ]
+    return _findings(per, items)
+
+
+def rules(manifest: DataFrame, summary: DataFrame, rows: DataFrame) -> DataFrame:
     """Replacement keys and qualifiers that occur in no name; null markers that equal no cell.
 
     A marker that is itself a default null string is always unused: such cells are already
     missing before the release's own markers apply.
     """
-    repl = _unused_substrings(manifest, grid, data_rows,
-                              F.transform(F.col("replacements"), lambda r: r["old"]),
-                              "unused_replacement")
-    qual = _unused_substrings(manifest, grid, data_rows, F.col("qualifiers"), "unused_qualifier")
-    markers = (_present(manifest, grid)
-               .select("release_id", F.explode(F.array_distinct("na_values")).alias("_m")))
+    per = manifest.join(summary, "release_id").join(rows, "release_id", "left")
+    empty = F.array().cast("array<string>")
     defaults = F.array(*[F.lit(x) for x in DEFAULT_NULL_STRINGS])
-    used = (grid.join(manifest.select("release_id", "na_values"), "release_id")
-            .select("release_id", F.explode(F.array_intersect("cells", "na_values")).alias("_m"))
-            .filter(~F.array_contains(defaults, F.col("_m")))
-            .distinct())
-    unused = markers.join(used, ["release_id", "_m"], "left_anti")
-    return repl.unionByName(qual).unionByName(violation(unused, "unused_marker", F.col("_m")))
+    olds = F.array_distinct(F.transform("replacements", lambda r: r["old"]))
+    unused = [
+        ("unused_replacement", F.array_except(olds, F.coalesce("replacements_used", empty))),
+        ("unused_qualifier", F.array_except(F.array_distinct("qualifiers"), F.coalesce("qualifiers_used", empty))),
+        ("unused_marker", F.array_except(F.array_distinct("na_values"),
+                                         F.array_except(F.coalesce("markers_used", empty), defaults))),
+    ]
+    arr = F.array(*[F.struct(F.lit(c).alias("check"), u.alias("texts")) for c, u in unused])
+    return (per.select("release_id", F.inline(arr))
+            .select("release_id", "check", F.lit(ERROR).alias("severity"), F.explode("texts").alias("detail")))
 
 
 def measures(figures: DataFrame) -> DataFrame:
@@ -142,7 +168,7 @@ def _release_keys(figures: DataFrame) -> DataFrame:
             .select("release_id", "original", "year", "quarter", "organisation_name").distinct())
 
 
-def reload_conflicts(figures: DataFrame, store: DataFrame) -> DataFrame:
+def reload_conflicts(figures: DataFrame, store: DataFrame, years: list[int] | None = None) -> DataFrame:
     """Refuse figures already in the store, or claimed by two releases of one batch.
 
     ``already_loaded``: stored rows of either vintage at a release's new period, or restated rows
@@ -151,16 +177,16 @@ def reload_conflicts(figures: DataFrame, store: DataFrame) -> DataFrame:
     same name, period and vintage.
     """
     keys = _release_keys(figures)
-    # The batch covers few quarters: bound the store scan to their years so Parquet statistics
-    # skip the rest of the store; the year list is bounded by the number of quarters.
-    years = [r[0] for r in keys.select("year").distinct().collect()]
-    s = (store.filter(F.col("year").isin(years))
+    # A batch covers few quarters: with ``years`` (the batch's years, one entry per distinct
+    # year) the store scan is bounded to them, so Parquet statistics skip the rest of the store.
+    if years is not None:
+        store = store.filter(F.col("year").isin(years))
+    s = (store
          .select(F.col("organisation_name").alias("_s_name"), F.col("year").cast("int").alias("_s_year"),
                  F.col("quarter").cast("int").alias("_s_quarter"), F.col("original").alias("_s_orig")))
     on = ((F.col("_s_name") == F.col("organisation_name")) & (F.col("_s_year") == F.col("year"))
           & (F.col("_s_quarter") == F.col("quarter")))
-    k = F.broadcast(keys) if is_bounded(keys) else keys
-    hits = (s.join(k, on)
+    hits = (s.join(keys, on)
             .filter((F.col("original") == ORIGINAL)
                     | ((F.col("original") == RESTATED) & (F.col("_s_orig") == RESTATED)))
             .groupBy("release_id", "original").agg(F.count(F.lit(1)).alias("_n")))

@@ -17,27 +17,31 @@ def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
 def left_join_lookup(big: DataFrame, small: DataFrame, keys: list[tuple[str, str]],
                      residual: Column | None = None, max_rows: int = BROADCAST_MAX_ROWS,
-                     how: str = "left") -> DataFrame:
+                     how: str = "left", check_size: bool = True) -> DataFrame:
     """Left (or anti/semi) join ``big`` to a lookup ``small`` on equal ``(big_col, small_col)`` keys.
 
-    Column names of the two sides must not overlap. The lookup is broadcast when it is proven to
-    hold at most ``max_rows`` rows. Otherwise the join shuffles, and rows of ``big`` with a NULL
-    key, which can never match, bypass the shuffle instead of landing on one reducer.
+    Column names of the two sides must not overlap. With ``check_size`` the lookup is counted
+    (at most ``max_rows + 1`` rows read) and broadcast when it is proven small; use it for
+    dimension tables that are cheap to count. Otherwise the join is left to the planner, whose
+    adaptive execution broadcasts a side only after measuring it at runtime, and falls back to a
+    sort-merge join with skew splitting.
+
+    On the shuffled path, rows of ``big`` whose first key is NULL can never match; their key is
+    replaced by a unique non-matching value derived from the row, so they spread over all
+    reducers instead of piling onto the one that NULL hashes to.
     """
-    cond = reduce(lambda a, b: a & b, [F.col(bk) == F.col(sk) for bk, sk in keys])
-    if residual is not None:
-        cond = cond & residual
     if how not in ("left", "left_anti", "left_semi"):
         raise ValueError("how must be left, left_anti or left_semi")
-    if is_bounded(small, max_rows):
+    rest = [F.col(bk) == F.col(sk) for bk, sk in keys[1:]]
+    if residual is not None:
+        rest.append(residual)
+    if check_size and is_bounded(small, max_rows):
+        cond = reduce(lambda a, b: a & b, [F.col(keys[0][0]) == F.col(keys[0][1])] + rest)
         return big.join(F.broadcast(small), cond, how)
-    keyed = reduce(lambda a, b: a & b, [F.col(bk).isNotNull() for bk, _ in keys])
-    matched = big.filter(keyed).join(small, cond, how)
-    if how == "left_semi":
-        return matched
-    unmatched = big.filter(~keyed)
-    if how == "left_anti":
-        return matched.unionByName(unmatched)
-    for f in small.schema.fields:
-        unmatched = unmatched.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return matched.unionByName(unmatched)
+    first_big, first_small = keys[0]
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in big.columns]).cast("string"))
+    b = big.withColumn("_jk", F.coalesce(F.col(first_big).cast("string"), salt))
+    s = small.withColumn("_sk", F.col(first_small).cast("string"))
+    cond = reduce(lambda a, c: a & c, [F.col("_jk") == F.col("_sk")] + rest)
+    out = b.join(s, cond, how)
+    return out.drop("_jk", "_sk") if how == "left" else out.drop("_jk")

@@ -54,7 +54,7 @@ def resolve_entity_ids(df: DataFrame, organisation: DataFrame, name: str = "orga
               .select(F.col("_rk_name").alias("_lk_name"), F.col("_rk_period").alias("_lk_period"),
                       "_lk_n", "_lk_id"))
     out = left_join_lookup(df.withColumn("_lk_p", p), lookup,
-                           [(name, "_lk_name"), ("_lk_p", "_lk_period")])
+                           [(name, "_lk_name"), ("_lk_p", "_lk_period")], check_size=False)
     out = out.withColumn(id_col, F.when(F.col("_lk_n") == 1, F.col("_lk_id")).cast("string"))
     if count_col:
         out = out.withColumn(count_col, F.coalesce(F.col("_lk_n"), F.lit(0)).cast("int"))

@@ -50,7 +50,7 @@ def batch_rows(inputs: ReleaseInputs, violations: DataFrame) -> DataFrame:
     errors; each row gets a fresh UUID."""
     rows = inputs.resolved.filter(F.col("_new_headcount").isNotNull())
     ok = left_join_lookup(rows, error_releases(violations).withColumnRenamed("release_id", "_bad"),
-                          [("release_id", "_bad")], how="left_anti")
+                          [("release_id", "_bad")], how="left_anti", check_size=False)
     return ok.select(
         "release_id", "row_idx", F.expr("uuid()").alias("id"),
         F.col("year").cast("smallint").alias("year"), F.col("quarter").cast("tinyint").alias("quarter"),
@@ -64,13 +64,6 @@ def summarise_load(batch: DataFrame) -> DataFrame:
         F.count_if(F.col("organisation_id").isNull()).alias("n_unresolved"))
 
 
-def _materialise(inputs: ReleaseInputs) -> None:
-    """Checkpoint the cleaned rows and periods once: every check and the batch reuse them, and a
-    lost executor does not send the job back to the raw grid."""
-    inputs._cache["data_rows"] = cut_lineage(inputs.data_rows)
-    inputs._cache["periods"] = cut_lineage(inputs.periods)
-
-
 def load_releases(inputs: ReleaseInputs, out_root: str, resume: bool = False) -> DataFrame:
     """Validate every release, write the violations and quarantine, and append each valid
     release's rows atomically. Returns the rows this run appended.
@@ -82,7 +75,6 @@ def load_releases(inputs: ReleaseInputs, out_root: str, resume: bool = False) ->
     spark = inputs.manifest.sparkSession
     run = f"run={uuid.uuid4().hex[:16]}"
     figures_root = f"{out_root}/figures"
-    _materialise(inputs)
     violations = sinks.write_table(inputs.violations(), f"{out_root}/violations/{run}")
     quarantine = (violations.filter(F.col("severity") == ERROR).groupBy("release_id")
                   .agg(F.array_sort(F.collect_set("check")).alias("checks")))
@@ -119,12 +111,12 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarise_load(batch_rows(inputs, inputs.violations()))
 
 
-def upsert_batch(store: DataFrame, batch: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_batch(store: DataFrame, batch: DataFrame, manifest: DataFrame) -> DataFrame:
     """Merge ``batch`` into ``store`` by (organisation_name, year, quarter, original).
 
     Stored rows sharing a batch row's key are replaced; within the batch the row of the later
     release (larger ``seq``, then larger ``row_idx``) wins. Stored rows with a NULL name never
-    match. Returns the new table and the ``(inserted, replaced)`` counts as a one-row DataFrame.
+    match. The batch is small next to the store, so its keys are a lookup for an anti join.
     """
     key = ["organisation_name", "year", "quarter", "original"]
     seq = manifest.select("release_id", "seq")
@@ -133,24 +125,22 @@ def upsert_batch(store: DataFrame, batch: DataFrame, manifest: DataFrame) -> tup
     b = b.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*FIGURE_COLUMNS)
     keys = b.select(*[F.col(k).alias("_b_" + k) for k in key]).distinct()
     kept = left_join_lookup(store.select(*FIGURE_COLUMNS), keys,
-                            [(k, "_b_" + k) for k in key], how="left_anti")
-    new = kept.unionByName(b)
-    counts = (b.agg(F.count(F.lit(1)).alias("inserted"))
-              .join(store.agg(F.count(F.lit(1)).alias("_before")), how="inner")
-              .join(kept.agg(F.count(F.lit(1)).alias("_kept")), how="inner")
-              .select("inserted", (F.col("_before") - F.col("_kept")).alias("replaced")))
-    return new, counts
+                            [(k, "_b_" + k) for k in key], how="left_anti", check_size=False)
+    return kept.unionByName(b)
 
 
 def upsert_release_figures(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge corrected release figures into the store instead of refusing the reload; releases
-    with other errors are still excluded. The new table replaces the store atomically and the
-    inserted and replaced counts are written beside it."""
+    with other errors are still excluded. The new table replaces the store atomically, and the
+    numbers of inserted and replaced rows are written beside it."""
     inputs = ReleaseInputs.from_tables(spark, tables_dir)
-    _materialise(inputs)
-    batch = batch_rows(inputs, inputs.violations(reload_check=False))
-    new, counts = upsert_batch(inputs.store, batch, inputs.manifest)
+    batch = cut_lineage(batch_rows(inputs, inputs.violations(reload_check=False)))
+    new = upsert_batch(inputs.store, batch, inputs.manifest)
     store_root = store_root or scratch_dir(spark, "figure-store")
     version = sinks.replace_table(new, store_root)
+    published = sinks.read_current(spark, store_root)
+    inserted = published.join(batch.select("id"), "id", "left_semi").count()
+    replaced = inputs.store.count() - (published.count() - inserted)
+    counts = spark.createDataFrame([(inserted, replaced)], "inserted long, replaced long")
     sinks.write_table(counts, f"{store_root}/_upsert_counts/{version}")
-    return sinks.read_current(spark, store_root)
+    return published

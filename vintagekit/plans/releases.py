@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagekit.config import (
-    MAX_NAME_LENGTH, NAME_CELL, NEW_FTE_CELL, NEW_HEADCOUNT_CELL, PERIOD_ROW, PREV_FTE_CELL,
-    PREV_HEADCOUNT_CELL, TOTAL_NAME,
+    MAX_NAME_LENGTH, NAME_CELL, NEW_FTE_CELL, NEW_HEADCOUNT_CELL, PREV_FTE_CELL, PREV_HEADCOUNT_CELL,
+    TOTAL_NAME,
 )
 from vintagekit.functions import (
     apply_replacements, parse_period, remove_qualifiers, strip_footnote, strip_text, to_int_truncated,
@@ -17,6 +17,7 @@ from vintagekit.operators import checks
 from vintagekit.operators.joins import is_bounded
 from vintagekit.operators.temporal import resolve_entity_ids
 from vintagekit.operators.vintages import unpivot_vintages
+from vintagekit.runtime import cut_lineage
 from vintagekit.sources.grid import cell, distinct_rows, null_markers
 from vintagekit.sources.tables import Tables
 
@@ -25,8 +26,11 @@ class ReleaseInputs:
     """The inputs of a release load, with each derived table built once and reused."""
 
     def __init__(self, manifest: DataFrame, grid: DataFrame, organisation: DataFrame | None = None,
-                 store: DataFrame | None = None):
-        self.manifest = manifest
+                 store: DataFrame | None = None, materialise: bool = True):
+        self.materialise = materialise
+        # The manifest has one row per release: broadcast it to every join once its size is proven.
+        self.manifest = F.broadcast(manifest) if is_bounded(manifest) else manifest
+        self.raw_grid = grid
         self.grid = distinct_rows(grid)
         self.organisation = organisation
         self.store = store
@@ -37,23 +41,40 @@ class ReleaseInputs:
         t = Tables(spark, tables_dir)
         return cls(t.release_manifest, t.release_grid, t.organisation, t.staff_figures)
 
-    def _memo(self, key, build):
+    def _memo(self, key, build, keep: bool = False):
+        """Build a derived table once; ``keep`` checkpoints it into the shared folder, so the many
+        checks that read it neither recompute it nor depend on a long lineage."""
         if key not in self._cache:
-            self._cache[key] = build()
+            df = build()
+            self._cache[key] = cut_lineage(df) if keep and self.materialise else df
         return self._cache[key]
 
     @property
     def rules(self) -> DataFrame:
-        m = self.manifest.select("release_id", "na_values", "qualifiers", "replacements")
-        return F.broadcast(m) if is_bounded(m) else m
+        return self.manifest.select("release_id", "na_values", "qualifiers", "replacements")
+
+    def batch_years(self) -> list[int]:
+        """Years the releases' periods fall in; one small row per release is read."""
+        p = self.periods
+        ys = p.select(F.col("new_year").alias("y")).union(p.select(F.col("prev_year").alias("y")))
+        return sorted(r.y for r in ys.distinct().collect() if r.y is not None)
 
     @property
     def data_rows(self) -> DataFrame:
-        return self._memo("data_rows", lambda: data_rows(self.grid, self.rules))
+        return self._memo("data_rows", lambda: data_rows(self.grid, self.rules), keep=True)
+
+    @property
+    def summary(self) -> DataFrame:
+        """Per-release summary of the raw sheet (title, heading, period and header cells, markers)."""
+        return self._memo("summary", lambda: checks.grid_summary(self.raw_grid, self.manifest), keep=True)
+
+    @property
+    def row_summary(self) -> DataFrame:
+        return self._memo("row_summary", lambda: checks.row_summary(self.data_rows, self.manifest))
 
     @property
     def periods(self) -> DataFrame:
-        return self._memo("periods", lambda: periods(self.grid, self.manifest))
+        return self._memo("periods", lambda: periods(self.summary, self.manifest), keep=True)
 
     @property
     def figures(self) -> DataFrame:
@@ -62,18 +83,18 @@ class ReleaseInputs:
     @property
     def resolved(self) -> DataFrame:
         return self._memo("resolved", lambda: resolve_entity_ids(
-            self.figures, self.organisation, count_col="match_count"))
+            self.figures, self.organisation, count_col="match_count"), keep=True)
 
     def violations(self, reload_check: bool = True) -> DataFrame:
         """Every violation of every manifest release; a release without rows only misses its sheet."""
-        v = (checks.missing_sheet(self.manifest, self.grid)
-             .unionByName(checks.structure(self.manifest, self.grid, self.data_rows, self.periods))
-             .unionByName(checks.rules(self.manifest, self.grid, self.data_rows))
+        v = (checks.missing_sheet(self.manifest, self.summary)
+             .unionByName(checks.structure(self.manifest, self.summary, self.row_summary, self.periods))
+             .unionByName(checks.rules(self.manifest, self.summary, self.row_summary))
              .unionByName(checks.measures(self.figures))
              .unionByName(checks.name_lengths(self.data_rows, MAX_NAME_LENGTH))
              .unionByName(checks.unresolved(self.resolved)))
         if reload_check:
-            v = v.unionByName(checks.reload_conflicts(self.figures, self.store))
+            v = v.unionByName(checks.reload_conflicts(self.figures, self.store, self.batch_years()))
         return v
 
 
@@ -98,14 +119,14 @@ def data_rows(grid: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def periods(grid: DataFrame, manifest: DataFrame) -> DataFrame:
-    """New and previous period labels of each release's header row, parsed to year and quarter."""
-    has_rows = manifest.select("release_id").join(grid.select("release_id").distinct(),
-                                                  "release_id", "left_semi")
-    labels = grid.filter(F.col("row_idx") == PERIOD_ROW).select(
-        "release_id", strip_text(cell(NEW_HEADCOUNT_CELL)).alias("new_label"),
-        strip_text(cell(PREV_HEADCOUNT_CELL)).alias("prev_label"))
-    j = has_rows.join(labels, "release_id", "left")
+def periods(summary: DataFrame, manifest: DataFrame) -> DataFrame:
+    """New and previous period labels of each release's period row, parsed to year and quarter.
+
+    ``summary`` is the per-release sheet summary, so this is one small row per release.
+    """
+    j = manifest.select("release_id").join(summary, "release_id").select(
+        "release_id", strip_text(F.get("period_cells", NEW_HEADCOUNT_CELL)).alias("new_label"),
+        strip_text(F.get("period_cells", PREV_HEADCOUNT_CELL)).alias("prev_label"))
     new, prev = parse_period("new_label"), parse_period("prev_label")
     return j.select("release_id", "new_label", new["year"].alias("new_year"),
                     new["quarter"].alias("new_quarter"), "prev_label",
@@ -148,14 +169,14 @@ def check_release_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Releases whose sheet layout departs from the expected title, heading, period, headers,
     data block or closing total (and manifest entries with no sheet)."""
     r = ReleaseInputs.from_tables(spark, tables_dir)
-    return checks.missing_sheet(r.manifest, r.grid).unionByName(
-        checks.structure(r.manifest, r.grid, r.data_rows, r.periods))
+    return checks.missing_sheet(r.manifest, r.summary).unionByName(
+        checks.structure(r.manifest, r.summary, r.row_summary, r.periods))
 
 
 def check_release_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replacement keys, qualifiers and null markers listed for a release that never occur in it."""
     r = ReleaseInputs.from_tables(spark, tables_dir)
-    return checks.rules(r.manifest, r.grid, r.data_rows)
+    return checks.rules(r.manifest, r.summary, r.row_summary)
 
 
 def check_release_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +192,7 @@ def check_name_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_reload_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Releases whose figures are already stored or claimed by another release of the batch."""
     r = ReleaseInputs.from_tables(spark, tables_dir)
-    return checks.reload_conflicts(r.figures, r.store)
+    return checks.reload_conflicts(r.figures, r.store, r.batch_years())
 
 
 def unresolved_release_names(spark: SparkSession, tables_dir: str) -> DataFrame:
