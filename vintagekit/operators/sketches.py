@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+# Functions of this module run inside Python tasks; ship them by value so executors do not need
+# this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_SCHEMA = StructType([StructField("value", StringType()), StructField("count", LongType())])
 
 

@@ -9,6 +9,8 @@ the sheet's width, so positions match what a spreadsheet reader sees.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 import io
 import posixpath
@@ -18,9 +20,14 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python tasks; ship them by value so executors do not need
+# this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GRID_SCHEMA = "release_id string, row_idx int, cells array<string>"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
