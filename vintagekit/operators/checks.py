@@ -186,7 +186,9 @@ def reload_conflicts(figures: DataFrame, store: DataFrame, years: list[int] | No
                  F.col("quarter").cast("int").alias("_s_quarter"), F.col("original").alias("_s_orig")))
     on = ((F.col("_s_name") == F.col("organisation_name")) & (F.col("_s_year") == F.col("year"))
           & (F.col("_s_quarter") == F.col("quarter")))
-    hits = (s.join(keys, on)
+    # The release keys are the small side (bounded by the batch); the store streams past them.
+    small_keys = F.broadcast(keys) if is_bounded(keys) else keys
+    hits = (s.join(small_keys, on)
             .filter((F.col("original") == ORIGINAL)
                     | ((F.col("original") == RESTATED) & (F.col("_s_orig") == RESTATED)))
             .groupBy("release_id", "original").agg(F.count(F.lit(1)).alias("_n")))

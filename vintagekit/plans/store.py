@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vintagekit.config import ORIGINAL, RESTATED, TOTAL_NAME
 from vintagekit.functions import period_index, period_quarter, period_year
 from vintagekit.operators.vintages import prefer_vintage
-from vintagekit.runtime import scratch_dir
+from vintagekit.runtime import cut_lineage, scratch_dir
 from vintagekit.sources.sinks import read_current, replace_table
 from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
 
@@ -240,11 +240,12 @@ def fte_exceeds_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_counts(figures: DataFrame) -> DataFrame:
     """Rows of either vintage and restated rows for every quarter of the span, zeros included."""
     p = _period()
-    counts = figures.groupBy(p.alias("period")).agg(
+    # One row per stored quarter: written once, so the store is scanned once for counts and span.
+    counts = cut_lineage(figures.groupBy(p.alias("period")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("original") == ORIGINAL).alias("n_original"),
         F.count_if(F.col("original") == RESTATED).alias("n_restated"),
-    )
+    ), "period-counts")
     span = counts.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
     periods = span.select(F.explode(F.sequence("lo", "hi")).alias("period"))
     j = periods.join(counts, "period", "left")
