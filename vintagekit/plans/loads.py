@@ -144,3 +144,24 @@ def upsert_release_figures(spark: SparkSession, tables_dir: str, store_root: str
     counts = spark.createDataFrame([(inserted, replaced)], "inserted long, replaced long")
     sinks.write_table(counts, f"{store_root}/_upsert_counts/{version}")
     return published
+
+
+def release_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per manifest release: its error and warning counts, the checks it fails, whether a
+    load would append it, and how many rows it would append (nothing is written)."""
+    inputs = ReleaseInputs.from_tables(spark, tables_dir)
+    violations = inputs.violations()
+    per = violations.groupBy("release_id").agg(
+        F.count_if(F.col("severity") == ERROR).alias("n_errors"),
+        F.count_if(F.col("severity") != ERROR).alias("n_warnings"),
+        F.array_sort(F.collect_set(F.when(F.col("severity") == ERROR, F.col("check")))).alias("failed_checks"))
+    rows = batch_rows(inputs, violations).groupBy("release_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    out = (inputs.manifest.select("release_id", "seq").join(per, "release_id", "left")
+           .join(rows, "release_id", "left"))
+    return out.select(
+        "release_id", "seq",
+        F.coalesce("n_errors", F.lit(0)).cast("bigint").alias("n_errors"),
+        F.coalesce("n_warnings", F.lit(0)).cast("bigint").alias("n_warnings"),
+        F.coalesce("failed_checks", F.array().cast("array<string>")).alias("failed_checks"),
+        (F.coalesce("n_errors", F.lit(0)) == 0).alias("loads"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
