@@ -5,7 +5,7 @@ from __future__ import annotations
 from importlib import resources
 
 from vintagekit.plans import (
-    approx, history, loads, reference_sql, register, releases, reports, store,
+    approx, history, loads, expected_sql, register, releases, reports, store,
 )
 from vintagekit.streaming import figures as streaming_figures
 
@@ -36,4 +36,4 @@ def checked_jobs() -> list[tuple[str, str]]:
 
 
 def statement(name: str) -> str:
-    return reference_sql(name)
+    return expected_sql(name)
