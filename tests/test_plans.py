@@ -8,7 +8,9 @@ def plan_text(df) -> str:
 
 
 def test_export_report_plan(spark, sf001):
-    p = plan_text(reports.export_report(spark, sf001))
+    from vintagekit.sources.tables import Tables
+    t = Tables(spark, sf001)
+    p = plan_text(reports.order_report(reports.export_rows(t.staff_figures, t)))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
                 "SinglePartition"):
         assert bad not in p, bad
