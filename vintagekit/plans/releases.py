@@ -74,7 +74,7 @@ class ReleaseInputs:
 
     @property
     def periods(self) -> DataFrame:
-        return self._memo("periods", lambda: periods(self.summary, self.manifest), keep=True)
+        return self._memo("periods", lambda: periods(self.summary, self.manifest))
 
     @property
     def figures(self) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from vintagekit.sources import files
 
 BATCH_COLUMN = "batch"
+PUBLISH_THREADS = 16
 
 
 def stage_releases(batch: DataFrame, staging: str, key: str = "release_id") -> None:
@@ -35,16 +37,18 @@ def publish_releases(spark: SparkSession, staging: str, figures_root: str,
     Releases already committed are left alone. Returns the ids published by this call.
     """
     prefix = key + "="
-    published = []
-    for name in files.list_names(spark, staging):
-        if not name.startswith(prefix):
-            continue
-        value = name[len(prefix):]
-        if release_ids is not None and unquote(value) not in release_ids:
-            continue
-        if files.rename(spark, f"{staging}/{name}", f"{figures_root}/{BATCH_COLUMN}={value}"):
-            published.append(unquote(value))
-    return published
+    wanted = None if release_ids is None else set(release_ids)
+    todo = [n[len(prefix):] for n in files.list_names(spark, staging)
+            if n.startswith(prefix) and (wanted is None or unquote(n[len(prefix):]) in wanted)]
+    files.mkdirs(spark, figures_root)
+
+    def publish(value: str) -> str | None:
+        moved = files.rename(spark, f"{staging}/{prefix}{value}", f"{figures_root}/{BATCH_COLUMN}={value}")
+        return unquote(value) if moved else None
+
+    # Renames are metadata calls; a few in flight at once keep large batches from queueing.
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        return sorted(v for v in pool.map(publish, todo) if v is not None)
 
 
 def committed_releases(spark: SparkSession, figures_root: str) -> list[str]:
@@ -55,14 +59,12 @@ def committed_releases(spark: SparkSession, figures_root: str) -> list[str]:
 def read_batches(spark: SparkSession, figures_root: str, schema: StructType,
                  release_ids: list[str] | None = None) -> DataFrame:
     """Committed release rows (all, or only ``release_ids``) with ``release_id`` restored."""
-    ids = committed_releases(spark, figures_root) if release_ids is None else release_ids
     full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, StringType())])
-    if not ids:
+    if not committed_releases(spark, figures_root) or (release_ids is not None and not release_ids):
         return spark.createDataFrame([], full).withColumnRenamed(BATCH_COLUMN, "release_id")
-    by_value = {unquote(n.split("=", 1)[1]): n for n in files.list_names(spark, figures_root)
-                if n.startswith(BATCH_COLUMN + "=")}
-    paths = [f"{figures_root}/{by_value[i]}" for i in ids if i in by_value]
-    df = spark.read.schema(full).option("basePath", figures_root).parquet(*paths)
+    df = spark.read.schema(full).parquet(figures_root)
+    if release_ids is not None:
+        df = df.filter(F.col(BATCH_COLUMN).isin(list(release_ids)))
     return df.withColumnRenamed(BATCH_COLUMN, "release_id")
 
 
