@@ -256,6 +256,17 @@ def period_counts(figures: DataFrame) -> DataFrame:
     )
 
 
+def count_period_rows(figures: DataFrame, periods: DataFrame) -> DataFrame:
+    """Stored rows of either vintage and restated rows for each ``(year, quarter)`` in
+    ``periods``; 0 where the store has none. Used to refuse loading a quarter twice."""
+    counts = figures.groupBy(F.col("year").cast("int").alias("_y"), F.col("quarter").cast("int").alias("_q")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("original") == RESTATED).alias("n_restated"))
+    p = periods.select(F.col("year").cast("int").alias("year"), F.col("quarter").cast("int").alias("quarter")).distinct()
+    j = p.join(counts, (F.col("year") == F.col("_y")) & (F.col("quarter") == F.col("_q")), "left")
+    return j.select("year", "quarter", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+                    F.coalesce("n_restated", F.lit(0)).alias("n_restated"))
+
+
 def period_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows (either vintage) and restated rows per quarter over the store's whole span."""
     f = Tables(spark, tables_dir).staff_figures.filter(
