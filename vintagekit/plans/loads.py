@@ -27,7 +27,7 @@ from vintagekit.operators.joins import left_join_lookup
 from vintagekit.plans.releases import ReleaseInputs
 from vintagekit.runtime import cut_lineage, scratch_dir
 from vintagekit.sources import sinks
-from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
+from vintagekit.sources.tables import FIGURES_SCHEMA
 
 BATCH_COLUMNS = ["release_id", "row_idx", "id", "year", "quarter", "organisation_id",
                  "organisation_name", "headcount", "fte", "original"]
@@ -137,8 +137,8 @@ def upsert_release_figures(spark: SparkSession, tables_dir: str, store_root: str
     batch = cut_lineage(batch_rows(inputs, inputs.violations(reload_check=False)))
     new = upsert_batch(inputs.store, batch, inputs.manifest)
     store_root = store_root or scratch_dir(spark, "figure-store")
-    version = sinks.replace_table(new, store_root)
-    published = sinks.read_current(spark, store_root)
+    version = sinks.replace_figures(new, store_root)
+    published = sinks.read_current(spark, store_root, FIGURES_SCHEMA)
     inserted = published.join(batch.select("id"), "id", "left_semi").count()
     replaced = inputs.store.count() - (published.count() - inserted)
     counts = spark.createDataFrame([(inserted, replaced)], "inserted long, replaced long")

@@ -9,7 +9,7 @@ from vintagekit.config import ORIGINAL, RESTATED, TOTAL_NAME
 from vintagekit.functions import period_index, period_quarter, period_year
 from vintagekit.operators.vintages import prefer_vintage
 from vintagekit.runtime import cut_lineage, scratch_dir
-from vintagekit.sources.sinks import read_current, replace_table
+from vintagekit.sources.sinks import read_current, replace_figures
 from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
 
 FIGURE_COLUMNS = [f.name for f in FIGURES_SCHEMA.fields]
@@ -158,8 +158,8 @@ def dedupe_stored_figures(spark: SparkSession, tables_dir: str, store_root: str
     """
     deduped = dedupe_figures(Tables(spark, tables_dir).staff_figures)
     store_root = store_root or scratch_dir(spark, "figure-store")
-    replace_table(deduped, store_root)
-    return read_current(spark, store_root)
+    replace_figures(deduped, store_root)
+    return read_current(spark, store_root, FIGURES_SCHEMA)
 
 
 def unresolved_stored_names(spark: SparkSession, tables_dir: str) -> DataFrame:

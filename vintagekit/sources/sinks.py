@@ -68,11 +68,11 @@ def read_batches(spark: SparkSession, figures_root: str, schema: StructType,
     return df.withColumnRenamed(BATCH_COLUMN, "release_id")
 
 
-def publish_snapshot(df: DataFrame, root: str) -> str:
+def publish_snapshot(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current atomically."""
     spark = df.sparkSession
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("error").parquet(f"{root}/data/{version}")
+    df.write.mode("error").partitionBy(*partition_by).parquet(f"{root}/data/{version}")
     files.write_marker(spark, f"{root}/_commits/{version}")
     return version
 
@@ -83,12 +83,14 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return max(versions) if versions else None
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version of the table at ``root``."""
+def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """The newest committed version of the table at ``root`` (columns in ``schema``'s order)."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root}/data/{version}")
+    if schema is None:
+        return spark.read.parquet(f"{root}/data/{version}")
+    return spark.read.schema(schema).parquet(f"{root}/data/{version}").select(*schema.fieldNames())
 
 
 def replace_table(df: DataFrame, root: str) -> str:
@@ -96,6 +98,18 @@ def replace_table(df: DataFrame, root: str) -> str:
     return publish_snapshot(df, root)
 
 
+def replace_figures(df: DataFrame, root: str) -> str:
+    """Replace a figure table, clustered for quarter-bounded reads.
+
+    Rows are range-partitioned on (year, quarter, organisation_id, id), so each task writes a
+    contiguous slice (the unique id splits even the largest organisation-quarter) and files are
+    written per ``year`` folder: a reader filtering on years skips the other folders entirely,
+    and within a folder the Parquet statistics on quarter and organisation stay tight.
+    """
+    clustered = df.repartitionByRange("year", "quarter", "organisation_id", "id")
+    return publish_snapshot(clustered, root, partition_by=("year",))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a small report table (violations, counts) and return it read back."""
     df.write.mode("overwrite").parquet(path)
