@@ -203,11 +203,11 @@ def unresolved_release_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_releases(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Every structural and quality violation of every manifest release; no figures are written.
 
-    With ``out_path`` the violations are written there as a table and read back.
+    With ``out_path`` (a new path) the violations are written there as a table and read back.
     """
     v = ReleaseInputs.from_tables(spark, tables_dir).violations()
     if out_path:
-        v.write.mode("overwrite").parquet(out_path)
+        v.write.mode("error").parquet(out_path)
         return spark.read.parquet(out_path)
     return v
 

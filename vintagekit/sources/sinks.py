@@ -111,8 +111,9 @@ def replace_figures(df: DataFrame, root: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a small report table (violations, counts) and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a report table (violations, counts) to a new path and return it read back; an
+    existing path is an error, never overwritten."""
+    df.write.mode("error").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

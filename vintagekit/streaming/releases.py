@@ -2,14 +2,16 @@
 complete, valid release is appended exactly once.
 
 A grid carries no end-of-sheet marker, so a release can only be judged once its rows have all
-arrived. Every micro-batch is therefore first made durable in the shared folder (idempotently:
-a re-run epoch overwrites its own folder), and releases are validated and published when the
-stream is drained. Publication reuses the batch loader with ``resume=True``, so releases already
+arrived. Every micro-batch is therefore first made durable in the shared folder (each attempt in
+its own folder; a re-run epoch only repeats identical rows, which the loader de-duplicates by
+release and row), and releases are validated and published when the stream is drained. Publication reuses the batch loader with ``resume=True``, so releases already
 committed by an earlier run or a restart are skipped and none is appended twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,17 +24,17 @@ from vintagekit.streaming.figures import _run, table_stream
 
 def start_grid_capture(grid: DataFrame, out_root: str, available_now: bool = True,
                        trigger_seconds: int = 60) -> StreamingQuery:
-    """Persist each micro-batch of grid rows under ``out_root/grid/epoch=<n>``."""
+    """Persist each micro-batch of grid rows under ``out_root/grid/epoch=<n>-<attempt>``."""
 
     def capture(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root}/grid/epoch={epoch}")
+        batch.write.mode("error").parquet(f"{out_root}/grid/epoch={epoch}-{uuid.uuid4().hex[:8]}")
 
     return _run(grid.writeStream.foreachBatch(capture), available_now,
                 f"{out_root}/_checkpoint", trigger_seconds)
 
 
 def captured_grid(spark: SparkSession, out_root: str) -> DataFrame:
-    return (spark.read.schema(SCHEMAS["release_grid"]).option("basePath", f"{out_root}/grid")
+    return (spark.read.schema(SCHEMAS["release_grid"])
             .parquet(f"{out_root}/grid/epoch=*").select("release_id", "row_idx", "cells"))
 
 
