@@ -23,7 +23,9 @@ from pyspark.sql.types import (
 )
 
 from vintagekit.operators.checks import ERROR
+from vintagekit.config import MAX_NAME_LENGTH
 from vintagekit.operators.joins import left_join_lookup
+from vintagekit.operators.shaping import add_row_ids, conform_schema
 from vintagekit.plans.releases import ReleaseInputs
 from vintagekit.runtime import cut_lineage, scratch_dir
 from vintagekit.sources import sinks
@@ -39,6 +41,9 @@ BATCH_FILE_SCHEMA = StructType([
     StructField("original", StringType()),
 ])
 FIGURE_COLUMNS = [f.name for f in FIGURES_SCHEMA.fields]
+# Stored figure types, led by the release and sheet row each figure came from.
+BATCH_SCHEMA = StructType([StructField("release_id", StringType()), StructField("row_idx", IntegerType())]
+                          + list(FIGURES_SCHEMA.fields))
 
 
 def error_releases(violations: DataFrame) -> DataFrame:
@@ -51,10 +56,7 @@ def batch_rows(inputs: ReleaseInputs, violations: DataFrame) -> DataFrame:
     rows = inputs.resolved.filter(F.col("_new_headcount").isNotNull())
     ok = left_join_lookup(rows, error_releases(violations).withColumnRenamed("release_id", "_bad"),
                           [("release_id", "_bad")], how="left_anti", check_size=False)
-    return ok.select(
-        "release_id", "row_idx", F.expr("uuid()").alias("id"),
-        F.col("year").cast("smallint").alias("year"), F.col("quarter").cast("tinyint").alias("quarter"),
-        "organisation_id", "organisation_name", "headcount", "fte", "original")
+    return conform_schema(add_row_ids(ok), BATCH_SCHEMA, {"organisation_name": MAX_NAME_LENGTH})
 
 
 def summarise_load(batch: DataFrame) -> DataFrame:
