@@ -45,3 +45,15 @@ def test_count_period_rows_gives_zero_for_empty_quarters(spark):
     periods = spark.createDataFrame([(2026, 1), (2025, 4), (2024, 1)], "year int, quarter int")
     got = {(r.year, r.quarter): (r.n_rows, r.n_restated) for r in count_period_rows(figures, periods).collect()}
     assert got == {(2026, 1): (1, 0), (2025, 4): (2, 1), (2024, 1): (0, 0)}
+
+
+def test_select_releases_and_promote_header(spark):
+    from vintagekit.sources.grid import promote_header, select_releases
+    manifest = spark.createDataFrame([("a", 0), ("b", 2), ("c", 1)], "release_id string, seq long")
+    assert [r.release_id for r in select_releases(manifest, "last").collect()] == ["b"]
+    assert select_releases(manifest).count() == 3
+    grid = spark.createDataFrame([("s", 0, ["Year", "Name"]), ("s", 1, ["2024", "A"]), ("s", 2, ["2025", None])],
+                                 "sheet_id string, row_idx int, cells array<string>")
+    table = promote_header(grid, "sheet_id")
+    assert table.columns == ["sheet_id", "row_idx", "Year", "Name"]
+    assert sorted(tuple(r)[2:] for r in table.collect()) == [("2024", "A"), ("2025", None)]

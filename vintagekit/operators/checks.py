@@ -33,10 +33,6 @@ def missing_sheet(manifest: DataFrame, summary: DataFrame) -> DataFrame:
     return violation(gone, "missing_sheet", F.lit(""))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if is_bounded(df) else df
-
-
 def grid_summary(grid: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per release with grid rows, from one aggregation over its sheet: the title, first
     heading, period and header cells, and the release's null markers found anywhere on it.

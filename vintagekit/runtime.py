@@ -1,13 +1,10 @@
-"""Cluster-facing helpers: shared scratch folders, size-checked broadcasts, lineage cuts."""
+"""Cluster-facing helpers: the shared checkpoint folder, fresh scratch folders, lineage cuts."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from vintagekit.config import BROADCAST_MAX_ROWS
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,13 +41,3 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = scratch_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger sides are returned unchanged, so the join
-    falls back to a shuffled sort-merge join (with adaptive skew handling).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -67,6 +67,3 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         fs.delete(tmp, False)
         raise FileExistsError(path)
 
-
-def read_text(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path).collect())

@@ -115,7 +115,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     existing path is an error, never overwritten."""
     df.write.mode("error").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def add_run_columns(df: DataFrame, run_id: str) -> DataFrame:
-    return df.withColumn("run_id", F.lit(run_id))
