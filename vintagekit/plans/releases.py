@@ -37,9 +37,11 @@ class ReleaseInputs:
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str) -> ReleaseInputs:
+    def from_tables(cls, spark: SparkSession, tables_dir: str, materialise: bool = True) -> ReleaseInputs:
+        """Inputs read from a tables folder; ``materialise=False`` suits a job that reads each
+        derived table only once, where writing it first would only add work."""
         t = Tables(spark, tables_dir)
-        return cls(t.release_manifest, t.release_grid, t.organisation, t.staff_figures)
+        return cls(t.release_manifest, t.release_grid, t.organisation, t.staff_figures, materialise)
 
     def _memo(self, key, build, keep: bool = False):
         """Build a derived table once; ``keep`` checkpoints it into the shared folder, so the many
@@ -145,22 +147,22 @@ def long_figures(rows: DataFrame, release_periods: DataFrame) -> DataFrame:
 
 def release_data_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned data rows of every release sheet, measures as integers."""
-    return ReleaseInputs.from_tables(spark, tables_dir).data_rows
+    return ReleaseInputs.from_tables(spark, tables_dir, materialise=False).data_rows
 
 
 def release_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each release's new and previous period labels parsed into year and quarter."""
-    return ReleaseInputs.from_tables(spark, tables_dir).periods
+    return ReleaseInputs.from_tables(spark, tables_dir, materialise=False).periods
 
 
 def release_long_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each release data row as an Original (new quarter) and a Restated (previous quarter) figure."""
-    return ReleaseInputs.from_tables(spark, tables_dir).figures.drop("_new_headcount")
+    return ReleaseInputs.from_tables(spark, tables_dir, materialise=False).figures.drop("_new_headcount")
 
 
 def resolve_release_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release figures with the id of the one organisation of that exact name valid at their period."""
-    r = ReleaseInputs.from_tables(spark, tables_dir).resolved
+    r = ReleaseInputs.from_tables(spark, tables_dir, materialise=False).resolved
     return r.select("release_id", "row_idx", "original", "organisation_name", "year", "quarter",
                     "organisation_id", "match_count")
 
@@ -181,12 +183,12 @@ def check_release_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_release_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New-quarter release figures with neither headcount nor FTE."""
-    return checks.measures(ReleaseInputs.from_tables(spark, tables_dir).figures)
+    return checks.measures(ReleaseInputs.from_tables(spark, tables_dir, materialise=False).figures)
 
 
 def check_name_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release names longer than the store's name column allows."""
-    return checks.name_lengths(ReleaseInputs.from_tables(spark, tables_dir).data_rows, MAX_NAME_LENGTH)
+    return checks.name_lengths(ReleaseInputs.from_tables(spark, tables_dir, materialise=False).data_rows, MAX_NAME_LENGTH)
 
 
 def check_reload_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +199,7 @@ def check_reload_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unresolved_release_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New-quarter release names that match no organisation (warnings)."""
-    return checks.unresolved(ReleaseInputs.from_tables(spark, tables_dir).resolved)
+    return checks.unresolved(ReleaseInputs.from_tables(spark, tables_dir, materialise=False).resolved)
 
 
 def validate_releases(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -230,4 +232,4 @@ def total_check(rows: DataFrame) -> DataFrame:
 
 def release_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare each release's published total with the sum of its organisation rows."""
-    return total_check(ReleaseInputs.from_tables(spark, tables_dir).data_rows)
+    return total_check(ReleaseInputs.from_tables(spark, tables_dir, materialise=False).data_rows)
