@@ -31,9 +31,13 @@ def test_dedupe_stream_equals_batch_dedupe(spark, odd, tmp_path):
     stream = sf.table_stream(spark, str(tmp_path), "staff_figures", "staff_figures-*.parquet",
                              max_files_per_trigger=1)
     sf.start_figure_dedupe(stream, out).awaitTermination()
-    got = sorted(tuple(r) for r in sf.sinks.read_current(spark, f"{out}/table").select(*sf.FIGURE_COLUMNS).collect())
+    got = sorted(tuple(r) for r in sf.read_deduplicated(spark, out).collect())
     want = sorted(tuple(r) for r in store.dedupe_figures(figures).collect())
     assert got == want
+    # Restarting from the checkpoint finds no new files and leaves the result unchanged.
+    sf.start_figure_dedupe(sf.table_stream(spark, str(tmp_path), "staff_figures", "staff_figures-*.parquet"),
+                           out).awaitTermination()
+    assert sorted(tuple(r) for r in sf.read_deduplicated(spark, out).collect()) == want
 
 
 def test_period_count_stream_equals_batch_counts(spark, odd, tmp_path):

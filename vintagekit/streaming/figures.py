@@ -2,16 +2,19 @@
 
 Sources are folders into which new Parquet files land; ``file_glob`` picks the table's files.
 Every job keeps its checkpoint in the shared folder, so a restarted query resumes where the last
-committed micro-batch ended, and each sink write is an atomic snapshot switch, so a re-run
-micro-batch replaces what it wrote instead of adding to it.
+committed micro-batch ended, and every sink write is either an atomic snapshot switch or an
+append whose repetition the reader absorbs, so a re-run micro-batch never double counts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vintagekit.plans.store import dedupe_figures
 from vintagekit.runtime import scratch_dir
 from vintagekit.sources import sinks
 from vintagekit.sources.tables import FIGURES_SCHEMA, SCHEMAS
@@ -66,36 +69,33 @@ def start_figure_dedupe(figures: DataFrame, out_root: str, available_now: bool =
     """Maintain one row per (organisation_id with NULLs equal, name, quarter, vintage): the row
     with the smallest id, whatever the arrival order.
 
-    The streaming aggregate keeps the current minimum per key in the state store; each
-    micro-batch emits only the keys it changed, and these replace their rows in the published
-    table (keys compared NULL-safe).
+    The streaming aggregate keeps each key's current minimum in the state store and each
+    micro-batch emits only the keys it changed. Those rows are appended under
+    ``out_root/changes`` (every attempt in its own folder), so a micro-batch costs in proportion
+    to its own size, never to the table. A key's minimum only decreases, so the table is the
+    smallest-id row per key over all appended changes (see ``read_deduplicated``); a repeated
+    micro-batch only repeats rows that this reduction absorbs.
     """
     others = [c for c in FIGURE_COLUMNS if c not in DEDUPE_KEYS and c != "id"]
     best = figures.groupBy(*DEDUPE_KEYS).agg(F.min(F.struct("id", *others)).alias("_m"))
-    root = f"{out_root}/table"
 
-    def merge(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
+    def record(batch: DataFrame, epoch: int) -> None:
         changed = batch.select(*DEDUPE_KEYS, "_m.*").select(*FIGURE_COLUMNS)
-        if sinks.current_version(spark, root) is None:
-            sinks.publish_snapshot(changed, root)
-            return
-        current = sinks.read_current(spark, root)
-        keys = changed.select(*[F.col(k).alias("_k_" + k) for k in DEDUPE_KEYS])
-        on = None
-        for k in DEDUPE_KEYS:
-            c = F.col(k).eqNullSafe(F.col("_k_" + k))
-            on = c if on is None else on & c
-        kept = current.join(keys, on, "left_anti")
-        sinks.publish_snapshot(kept.unionByName(changed), root)
-
-    return _run(best.writeStream.outputMode("update").foreachBatch(merge), available_now,
+        changed.write.mode("error").parquet(f"{out_root}/changes/epoch={epoch}-{uuid.uuid4().hex[:8]}")
+
+    return _run(best.writeStream.outputMode("update").foreachBatch(record), available_now,
                 f"{out_root}/_checkpoint", trigger_seconds)
 
 
+def read_deduplicated(spark: SparkSession, out_root: str) -> DataFrame:
+    """The deduplicated figures: the smallest-id row per key over every appended change."""
+    changes = spark.read.schema(FIGURES_SCHEMA).parquet(f"{out_root}/changes/epoch=*")
+    return dedupe_figures(changes)
+
+
 def stream_figure_dedupe(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """A deduplicated copy of the streamed store, equal to the batch dedupe once drained."""
     out_root = out_root or scratch_dir(spark, "figure-dedupe")
     q = start_figure_dedupe(table_stream(spark, tables_dir, "staff_figures"), out_root)
     q.awaitTermination()
-    return sinks.read_current(spark, f"{out_root}/table")
+    return read_deduplicated(spark, out_root)
