@@ -57,3 +57,21 @@ def test_select_releases_and_promote_header(spark):
     table = promote_header(grid, "sheet_id")
     assert table.columns == ["sheet_id", "row_idx", "Year", "Name"]
     assert sorted(tuple(r)[2:] for r in table.collect()) == [("2024", "A"), ("2025", None)]
+
+
+def test_report_order_with_a_case_insensitive_collation(spark):
+    from vintagekit.plans.reports import order_report
+    df = spark.createDataFrame([(2025, 1, "beta"), (2025, 1, "Alpha"), (2025, 1, "alpha2")],
+                               "year int, quarter int, organisation string")
+    assert [r.organisation for r in order_report(df).collect()] == ["Alpha", "alpha2", "beta"]
+    assert [r.organisation for r in order_report(df, "UTF8_LCASE").collect()][0].lower() == "alpha"
+
+
+def test_unresolved_names_can_cover_both_vintages_and_fail(spark):
+    from vintagekit.operators import checks
+    resolved = spark.createDataFrame([("r", "Original", "A", None), ("r", "Restated", "B", None),
+                                      ("r", "Original", "C", "c")],
+                                     "release_id string, original string, organisation_name string, organisation_id string")
+    assert [r.detail for r in checks.unresolved(resolved).collect()] == ["A"]
+    both = checks.unresolved(resolved, ("Original", "Restated"), severity="error").collect()
+    assert sorted((r.detail, r.severity) for r in both) == [("A", "error"), ("B", "error")]

@@ -151,11 +151,17 @@ def name_lengths(data_rows: DataFrame, max_length: int) -> DataFrame:
                      "name_too_long", F.col("row_idx"))
 
 
-def unresolved(resolved: DataFrame) -> DataFrame:
-    """New-quarter names matching no organisation (or several): a warning, not an error."""
-    u = (resolved.filter((F.col("original") == ORIGINAL) & F.col("organisation_id").isNull())
+def unresolved(resolved: DataFrame, vintages: tuple[str, ...] = (ORIGINAL,),
+               severity: str = WARNING) -> DataFrame:
+    """Names matching no organisation (or several) among the given vintages' figures.
+
+    By default only new-quarter names are reported, as warnings: they are still loaded. Pass
+    ``vintages=(ORIGINAL, RESTATED)`` to cover restated names too, and ``severity="error"`` to
+    refuse releases until the register knows every name.
+    """
+    u = (resolved.filter(F.col("original").isin(list(vintages)) & F.col("organisation_id").isNull())
          .select("release_id", "organisation_name").distinct())
-    return violation(u, "unresolved", F.col("organisation_name"), severity=WARNING)
+    return violation(u, "unresolved", F.col("organisation_name"), severity=severity)
 
 
 def _release_keys(figures: DataFrame) -> DataFrame:

@@ -100,11 +100,13 @@ def read_store(base: DataFrame, out_root: str) -> DataFrame:
     return base.select(*FIGURE_COLUMNS).unionByName(batches.select(*FIGURE_COLUMNS))
 
 
-def ingest_releases(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Load every manifest release: validate, clean names, split new and restated figures, resolve
-    ids, and append each valid release's rows; failing releases are quarantined."""
+def ingest_releases(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                    which: str = "all") -> DataFrame:
+    """Load every manifest release (or, with ``which="last"``, only the last one): validate, clean
+    names, split new and restated figures, resolve ids, and append each valid release's rows;
+    failing releases are quarantined."""
     out_root = out_root or scratch_dir(spark, "release-load")
-    return load_releases(ReleaseInputs.from_tables(spark, tables_dir), out_root)
+    return load_releases(ReleaseInputs.from_tables(spark, tables_dir, which=which), out_root)
 
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from vintagekit.operators.joins import is_bounded
 from vintagekit.operators.temporal import resolve_entity_ids
 from vintagekit.operators.vintages import unpivot_vintages
 from vintagekit.runtime import cut_lineage
-from vintagekit.sources.grid import cell, distinct_rows, null_markers
+from vintagekit.sources.grid import cell, distinct_rows, null_markers, select_releases
 from vintagekit.sources.tables import Tables
 
 
@@ -37,11 +37,14 @@ class ReleaseInputs:
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str, materialise: bool = True) -> ReleaseInputs:
-        """Inputs read from a tables folder; ``materialise=False`` suits a job that reads each
-        derived table only once, where writing it first would only add work."""
+    def from_tables(cls, spark: SparkSession, tables_dir: str, materialise: bool = True,
+                    which: str = "all") -> ReleaseInputs:
+        """Inputs read from a tables folder. ``which="last"`` takes only the manifest's last
+        release (by position); ``materialise=False`` suits a job that reads each derived table
+        only once, where writing it first would only add work."""
         t = Tables(spark, tables_dir)
-        return cls(t.release_manifest, t.release_grid, t.organisation, t.staff_figures, materialise)
+        manifest = select_releases(t.release_manifest, which)
+        return cls(manifest, t.release_grid, t.organisation, t.staff_figures, materialise)
 
     def _memo(self, key, build, keep: bool = False):
         """Build a derived table once; ``keep`` checkpoints it into the shared folder, so the many
