@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagekit.functions.periods import period_index, validity_bounds
-from vintagekit.operators.joins import left_join_lookup
+from vintagekit.operators.joins import is_bounded, left_join_lookup
 
 
 def organisation_ranges(organisation: DataFrame) -> DataFrame:
@@ -47,6 +47,8 @@ def resolve_entity_ids(df: DataFrame, organisation: DataFrame, name: str = "orga
     ranges = organisation_ranges(organisation).select(
         F.col("id").alias("_org_id"), F.col("name").alias("_org_name"),
         F.col("start_period").alias("_org_lo"), F.col("end_period").alias("_org_hi"))
+    # The register is a dimension: broadcast once its row count is proven small.
+    ranges = F.broadcast(ranges) if is_bounded(ranges) else ranges
     cand = keys.join(ranges, (F.col("_rk_name") == F.col("_org_name"))
                      & F.col("_rk_period").between(F.col("_org_lo"), F.col("_org_hi")))
     lookup = (cand.groupBy("_rk_name", "_rk_period")
