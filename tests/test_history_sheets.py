@@ -28,3 +28,13 @@ def test_backfill_requires_derived_columns_on_every_sheet(spark):
     assert backfill(spark.createDataFrame(full, SCHEMAS["history_cells"]), org).count() == 4
     with pytest.raises(ValueError, match="derived columns"):
         backfill(spark.createDataFrame(full + partial, SCHEMAS["history_cells"]), org)
+
+
+def test_name_lineage_with_a_range_that_ends_before_it_starts(spark, tmp_path):
+    from vintagekit.plans.register import name_lineage
+    # Made-up register: B's range ends before it starts, so it must not succeed itself.
+    org = [("A", "N", "Agency", None, None, 2000, 1), ("B", "N", "Agency", 2025, 1, 2012, 2),
+           ("C", "N", "Agency", 2050, 1, None, None), ("D", "Other", "Agency", None, None, None, None)]
+    spark.createDataFrame(org, SCHEMAS["organisation"]).write.parquet(str(tmp_path / "organisation.parquet"))
+    got = {r.id: (r.lineage_root, r.position) for r in name_lineage(spark, str(tmp_path)).collect()}
+    assert got == {"A": ("A", 0), "B": ("A", 1), "C": ("A", 2), "D": ("D", 0)}
