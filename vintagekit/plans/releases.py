@@ -26,8 +26,11 @@ class ReleaseInputs:
     """The inputs of a release load, with each derived table built once and reused."""
 
     def __init__(self, manifest: DataFrame, grid: DataFrame, organisation: DataFrame | None = None,
-                 store: DataFrame | None = None, materialise: bool = True):
+                 store: DataFrame | None = None, materialise: bool = True,
+                 keep_resolved: bool = True):
         self.materialise = materialise
+        # Loads read the resolved figures twice (checks and batch); validation alone reads them once.
+        self.keep_resolved = keep_resolved
         # The manifest has one row per release: broadcast it to every join once its size is proven.
         self.manifest = F.broadcast(manifest) if is_bounded(manifest) else manifest
         self.raw_grid = grid
@@ -88,7 +91,7 @@ class ReleaseInputs:
     @property
     def resolved(self) -> DataFrame:
         return self._memo("resolved", lambda: resolve_entity_ids(
-            self.figures, self.organisation, count_col="match_count"), keep=True)
+            self.figures, self.organisation, count_col="match_count"), keep=self.keep_resolved)
 
     def violations(self, reload_check: bool = True) -> DataFrame:
         """Every violation of every manifest release; a release without rows only misses its sheet."""
@@ -210,7 +213,9 @@ def validate_releases(spark: SparkSession, tables_dir: str, out_path: str | None
 
     With ``out_path`` (a new path) the violations are written there as a table and read back.
     """
-    v = ReleaseInputs.from_tables(spark, tables_dir).violations()
+    inputs = ReleaseInputs.from_tables(spark, tables_dir)
+    inputs.keep_resolved = False
+    v = inputs.violations()
     if out_path:
         v.write.mode("error").parquet(out_path)
         return spark.read.parquet(out_path)
