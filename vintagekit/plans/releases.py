@@ -82,7 +82,8 @@ class ReleaseInputs:
 
     @property
     def periods(self) -> DataFrame:
-        return self._memo("periods", lambda: periods(self.summary, self.manifest))
+        # Parsed once: three checks and the figures read it, and its label parser is a large expression.
+        return self._memo("periods", lambda: periods(self.summary, self.manifest), keep=True)
 
     @property
     def figures(self) -> DataFrame:
