@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -61,7 +62,8 @@ class WordBpe:
         self.piece_ids = Memo(self._encode_piece)
         written = {**{i: t for t, i in model["vocab"].items()}, **{i: t for t, i in self.special.items()}}
         shown = [written.get(i, "").encode() + b" " for i in range(max(written) + 1)]
-        self.offsets = np.cumsum([0, *map(len, shown)])
+        self.sizes = np.array([len(t) for t in shown], np.int32)
+        self.offsets = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
         self.token_bytes = np.frombuffer(b"".join(shown), np.uint8)
 
     def encode(self, text: str) -> bytes:
@@ -71,19 +73,31 @@ class WordBpe:
 
     def _encode_piece(self, piece: str) -> bytes:
         """Ids of text without white space: special tokens as written, the rest word by word."""
+        if piece.isascii() and piece.isalpha():
+            return self.word_ids[piece.lower()]
         ids, at = [], 0
         for found in [*self.specials_of.finditer(piece), None]:
             plain = unicodedata.normalize("NFC", piece[at: found.start() if found else None])
             lower = "".join(c.lower() for c in plain) if "Σ" in plain else plain.lower()
-            for word in self.words_of(lower):
-                ids += self.word_ids[word]
+            ids += map(self.word_ids.__getitem__, self.words_of(lower))
             if found:
-                ids.append(self.special[found[0]])
+                ids.append(struct.pack("<i", self.special[found[0]]))
                 at = found.end()
-        return np.array(ids, "<i4").tobytes()
+        return b"".join(ids)
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> bytes:
         word = "".join(map(self.characters.__getitem__, word.encode())) + END
+        tokens = self._longest_matches(word) or self._backtrack(word)
+        return struct.pack(f"<{len(tokens)}i", *tokens)
+
+    def _longest_matches(self, word: str) -> list[int]:
+        """The longest token at each place, one after the other, if merging would give them too."""
+        found = [match for _, match in self.automaton.iter_long(word)]
+        tokens = [token for _, token in found]
+        whole = sum(length for length, _ in found) == len(word)
+        return tokens if whole and all(map(self.compatible.__getitem__, zip(tokens, tokens[1:]))) else []
+
+    def _backtrack(self, word: str) -> list[int]:
         fits: list[list] = [[] for _ in word]
         for last, (length, token) in self.automaton.iter(word):
             fits[last + 1 - length].append((last + 1, token))       # the longest comes last
@@ -116,22 +130,15 @@ class WordBpe:
             parts[i: i + 2] = [parts[i] + parts[i + 1]]
         return parts == [left, right] and (left, right) not in self.merge_order
 
-    def decode(self, ids: np.ndarray, starts: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """Texts of many id lists at once: all their bytes, and where each text starts and ends.
-
-        ``ids[starts[i]:starts[i + 1]]`` is list i. Tokens are joined by one space.
-        """
-        begins, sizes = self.offsets[ids], np.diff(self.offsets)[ids]
-        ends = np.r_[0, np.cumsum(sizes)]
-        steps = np.ones(ends[-1], np.int64)
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The text of a list of ids in UTF-8: the tokens as the vocabulary writes them, joined by spaces."""
+        begins, sizes = self.offsets[ids], self.sizes[ids]
+        ends = np.cumsum(sizes)
+        steps = np.ones(ends[-1] if len(ids) else 0, np.int32)      # from each byte to the next in the table
         if len(ids):
             steps[0] = begins[0]
-            steps[ends[1:-1]] = begins[1:] - (begins[:-1] + sizes[:-1]) + 1
-        joined = self.token_bytes[np.cumsum(steps)]
-        bounds = ends[starts]
-        keep = np.ones(len(joined), bool)
-        keep[bounds[1:][np.diff(bounds) > 0] - 1] = False           # no space after a text's last token
-        return joined[keep].tobytes(), bounds - np.r_[0, np.cumsum(np.diff(bounds) > 0)]
+            steps[ends[:-1]] += begins[1:] - begins[:-1] - sizes[:-1]
+        return self.token_bytes[np.cumsum(steps, dtype=np.int32)].tobytes()[:-1]
 
 
 @lru_cache(maxsize=2)
@@ -154,8 +161,6 @@ def decode_column(ids: Column, vocabulary_json: str) -> Column:
     """The text that each ``array<int>`` of token ids stands for; NULL gives an empty text."""
     @arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
-        starts = lists.offsets.to_numpy().astype(np.int64)
-        data, bounds = load(vocabulary_json).decode(lists.flatten().to_numpy(), starts - starts[0])
-        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-        return pa.StringArray.from_buffers(len(lists), buffers[1], buffers[2])
+        starts, ids, decode = lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().to_numpy(), load(vocabulary_json).decode
+        return pa.array([decode(ids[a:b]) for a, b in zip(starts, starts[1:])], pa.binary()).cast(pa.string())
     return run(F.coalesce(ids, F.array().cast("array<int>")))

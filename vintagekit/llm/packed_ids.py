@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import zlib
 from functools import lru_cache
 
@@ -20,11 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vintagekit.llm.bpe import byte_characters
 from vintagekit.llm.common import Memo, file_system, id_splits, map_in_arrow, new_folder, one_task_each, range_number, unique_file
 from vintagekit.runtime import cut_lineage
 
 BLOCK_IDS = 1 << 16
-SEVERAL_WHITE = re.compile(r"\s\s|\A\s|\s\Z")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -138,13 +139,30 @@ class CachedEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.size = tokenizer.get_vocab_size()
-        encode = lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        self.first, self.later = Memo(encode, 50_000), Memo(lambda piece: encode(" " + piece))
+        self.size, self.model, characters = tokenizer.get_vocab_size(), tokenizer.model, byte_characters()
+        self.letters = {b: characters[b] for b in range(256)}
+        self.encode = lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        self.first, self.later = Memo(self.encode, 50_000), Memo(self._after_space)
+        self.marks = {mark: self.encode(mark) for mark in ".,"}
+
+    def _after_space(self, piece: str) -> bytes | None:
+        """Ids of a piece and the space before it; ``None`` if the space may not be a lone one."""
+        if piece.isalpha():             # one word for the tokenizer, so its model can have it directly
+            tokens = self.model.tokenize("".join(map(self.letters.__getitem__, b" " + piece.encode())))
+            return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            return None
+        if piece[-1] in self.marks and piece[:-1].isalpha():        # letters and marks are never one token
+            return self.later[piece[:-1]] + self.marks[piece[-1]]
+        return self.encode(" " + piece)
 
     def ids(self, text: str) -> np.ndarray:
-        first, *later = text.split(" ") if not SEVERAL_WHITE.search(text) else LONE_SPACE.split(text)
-        return np.frombuffer(self.first[first] + b"".join(map(self.later.__getitem__, later)), "<u4")
+        first, *later = text.split(" ")
+        found = [self.first[first], *map(self.later.__getitem__, later)]
+        if None in found or first[-1:].isspace() or not first:
+            first, *later = LONE_SPACE.split(text)
+            found = [self.encode(first), *(self.encode(" " + piece) for piece in later)]
+        return np.frombuffer(b"".join(found), "<u4")
 
 
 @lru_cache(maxsize=2)
