@@ -146,14 +146,23 @@ def load(vocabulary_json: str) -> WordBpe:
     return WordBpe(vocabulary_json)
 
 
+def encoded(texts: pa.Array, coder: WordBpe) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Ids of each text as a list array, and its values and bounds."""
+    found = [coder.encode(t) for t in texts.to_pylist()]
+    bounds = np.cumsum([0, *map(len, found)]) // 4
+    ids = np.frombuffer(b"".join(found), "<i4")
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), ids, bounds
+
+
+def decoded(ids: np.ndarray, bounds: np.ndarray, coder: WordBpe) -> pa.Array:
+    return pa.array([coder.decode(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary()).cast(pa.string())
+
+
 def encode_column(text: Column, vocabulary_json: str) -> Column:
     """Token ids of each text as ``array<int>``; NULL and empty texts give an empty array."""
     @arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        encode = load(vocabulary_json).encode
-        found = [encode(t) for t in texts.to_pylist()]
-        starts = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        return encoded(texts, load(vocabulary_json))[0]
     return run(F.coalesce(text.cast("string"), F.lit("")))
 
 
@@ -161,6 +170,15 @@ def decode_column(ids: Column, vocabulary_json: str) -> Column:
     """The text that each ``array<int>`` of token ids stands for; NULL gives an empty text."""
     @arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
-        starts, ids, decode = lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().to_numpy(), load(vocabulary_json).decode
-        return pa.array([decode(ids[a:b]) for a, b in zip(starts, starts[1:])], pa.binary()).cast(pa.string())
+        return decoded(lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py(), load(vocabulary_json))
     return run(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip_column(text: Column, vocabulary_json: str) -> Column:
+    """``(ids, decoded)``: what ``encode_column`` and ``decode_column`` give, from one Python worker."""
+    @arrow_udf("struct<ids:array<int>,decoded:string>")
+    def run(texts: pa.Array) -> pa.Array:
+        coder = load(vocabulary_json)
+        lists, ids, bounds = encoded(texts, coder)
+        return pa.StructArray.from_arrays([lists, decoded(ids, bounds, coder)], ["ids", "decoded"])
+    return run(F.coalesce(text.cast("string"), F.lit("")))
