@@ -62,6 +62,3 @@ HISTORY_DERIVED_COLUMNS = (
 )
 # Column renames applied after snake-casing the history header.
 HISTORY_RENAMES = (("organisation", "organisation_name"),)
-
-# Default row bound under which a dimension-sized side is broadcast.
-BROADCAST_MAX_ROWS = 2_000_000

@@ -49,12 +49,12 @@ def parse_period(label: Column | str) -> Column:
 
     Accepts, ignoring case and surrounding whitespace: ``2026 Q1``, ``Q1 2026``, a month name or its
     three-letter abbreviation followed by the year (``March 2026``, ``Mar 2026``) and an ISO date
-    ``2026-03-31``. Months map to the quarter containing them. Anything else gives NULL fields.
+    ``2026-03-31``, with one space between the parts. Months map to the quarter containing them. Anything else gives NULL fields.
     """
     s = F.lower(F.regexp_replace(_col(label), r"(?U)^\s+|\s+$", ""))
-    yq = r"^(\d{4})\s*q([1-4])$"
-    qy = r"^q([1-4])\s*(\d{4})$"
-    my = r"^([a-z]+)\s+(\d{4})$"
+    yq = r"^(\d{4}) q([1-4])$"
+    qy = r"^q([1-4]) (\d{4})$"
+    my = r"^([a-z]+) (\d{4})$"
     iso = r"^(\d{4})-(\d{2})-(\d{2})$"
     token = F.regexp_extract(s, my, 1)
     full = F.array(*[F.lit(m) for m in _MONTHS])

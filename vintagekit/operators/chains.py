@@ -38,12 +38,13 @@ def follow_pointers(edges: DataFrame, node: str = "node", parent: str = "parent"
         nxt = state.select(F.col("node").alias("_n_node"), F.col("ptr").alias("_n_ptr"),
                            F.col("dist").alias("_n_dist"))
         j = left_join_lookup(state, nxt, [("ptr", "_n_node")])
-        unsettled = j.filter(F.col("_n_ptr") != F.col("ptr")).limit(1).count()
+        # Only a root has distance 0; a pointer that came round a cycle to itself has not.
+        settled = F.col("_n_dist") == 0
+        unsettled = j.filter(~settled).limit(1).count()
         if unsettled == 0 or reach > n_nodes:
             break
         state = cut_lineage(j.select(
             "node", F.col("_n_ptr").alias("ptr"), (F.col("dist") + F.col("_n_dist")).alias("dist")))
         reach *= 2
-    settled = F.col("_n_ptr") == F.col("ptr")
     return j.select("node", F.when(settled, F.col("ptr")).alias("root"),
                     F.when(settled, F.col("dist")).cast("int").alias("steps"))

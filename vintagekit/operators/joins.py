@@ -1,4 +1,4 @@
-"""Join helpers that keep a size check in front of every broadcast and keep NULL keys off one reducer."""
+"""Left joins to lookups that keep NULL keys off one reducer."""
 
 from __future__ import annotations
 
@@ -7,37 +7,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagekit.config import BROADCAST_MAX_ROWS
-
-
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def left_join_lookup(big: DataFrame, small: DataFrame, keys: list[tuple[str, str]],
-                     residual: Column | None = None, max_rows: int = BROADCAST_MAX_ROWS,
-                     how: str = "left", check_size: bool = True) -> DataFrame:
+                     residual: Column | None = None, how: str = "left") -> DataFrame:
     """Left (or anti/semi) join ``big`` to a lookup ``small`` on equal ``(big_col, small_col)`` keys.
 
-    Column names of the two sides must not overlap. With ``check_size`` the lookup is counted
-    (at most ``max_rows + 1`` rows read) and broadcast when it is proven small; use it for
-    dimension tables that are cheap to count. Otherwise the join is left to the planner, whose
-    adaptive execution broadcasts a side only after measuring it at runtime, and falls back to a
-    sort-merge join with skew splitting.
-
-    On the shuffled path, rows of ``big`` whose first key is NULL can never match; their key is
-    replaced by a unique non-matching value derived from the row, so they spread over all
-    reducers instead of piling onto the one that NULL hashes to.
+    Column names of the two sides must not overlap. Spark chooses the join from the sizes it knows
+    or measures. Rows of ``big`` whose first key is NULL can never match; their key is replaced by a
+    value derived from the row that matches nothing, so a shuffle spreads them over all reducers
+    instead of piling them onto the one that NULL hashes to.
     """
     if how not in ("left", "left_anti", "left_semi"):
         raise ValueError("how must be left, left_anti or left_semi")
     rest = [F.col(bk) == F.col(sk) for bk, sk in keys[1:]]
     if residual is not None:
         rest.append(residual)
-    if check_size and is_bounded(small, max_rows):
-        cond = reduce(lambda a, b: a & b, [F.col(keys[0][0]) == F.col(keys[0][1])] + rest)
-        return big.join(F.broadcast(small), cond, how)
     first_big, first_small = keys[0]
     salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in big.columns]).cast("string"))
     b = big.withColumn("_jk", F.coalesce(F.col(first_big).cast("string"), salt))

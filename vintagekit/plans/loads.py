@@ -55,7 +55,7 @@ def batch_rows(inputs: ReleaseInputs, violations: DataFrame) -> DataFrame:
     errors; each row gets a fresh UUID."""
     rows = inputs.resolved.filter(F.col("_new_headcount").isNotNull())
     ok = left_join_lookup(rows, error_releases(violations).withColumnRenamed("release_id", "_bad"),
-                          [("release_id", "_bad")], how="left_anti", check_size=False)
+                          [("release_id", "_bad")], how="left_anti")
     return conform_schema(add_row_ids(ok), BATCH_SCHEMA, {"organisation_name": MAX_NAME_LENGTH})
 
 
@@ -70,6 +70,9 @@ def load_releases(inputs: ReleaseInputs, out_root: str, resume: bool = False) ->
     """Validate every release, write the violations and quarantine, and append each valid
     release's rows atomically. Returns the rows this run appended.
 
+    Releases are checked against the store and everything loaded under ``out_root`` before, so the
+    same figures are refused under any release id.
+
     With ``resume=True`` releases already committed under ``out_root`` (by a run that stopped part
     way) are skipped, and the checks still run against ``inputs.store`` as it was before that
     load, so the store ends exactly as after one uninterrupted run.
@@ -77,6 +80,8 @@ def load_releases(inputs: ReleaseInputs, out_root: str, resume: bool = False) ->
     spark = inputs.manifest.sparkSession
     run = f"run={uuid.uuid4().hex[:16]}"
     figures_root = f"{out_root}/figures"
+    if not resume:
+        inputs.store = read_store(inputs.store, out_root)
     violations = sinks.write_table(inputs.violations(), f"{out_root}/violations/{run}")
     quarantine = (violations.filter(F.col("severity") == ERROR).groupBy("release_id")
                   .agg(F.array_sort(F.collect_set("check")).alias("checks")))
@@ -124,27 +129,30 @@ def upsert_batch(store: DataFrame, batch: DataFrame, manifest: DataFrame) -> Dat
     """
     key = ["organisation_name", "year", "quarter", "original"]
     seq = manifest.select("release_id", "seq")
-    b = batch.join(F.broadcast(seq), "release_id", "left")
+    b = batch.join(seq, "release_id", "left")
     w = Window.partitionBy(*key).orderBy(F.col("seq").desc(), F.col("row_idx").desc())
     b = b.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*FIGURE_COLUMNS)
     keys = b.select(*[F.col(k).alias("_b_" + k) for k in key]).distinct()
     kept = left_join_lookup(store.select(*FIGURE_COLUMNS), keys,
-                            [(k, "_b_" + k) for k in key], how="left_anti", check_size=False)
+                            [(k, "_b_" + k) for k in key], how="left_anti")
     return kept.unionByName(b)
 
 
 def upsert_release_figures(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge corrected release figures into the store instead of refusing the reload; releases
-    with other errors are still excluded. The new table replaces the store atomically, and the
+    with other errors are still excluded. The merge starts from the current version under
+    ``store_root``, or from the stored table if there is none yet. The new table replaces the store atomically, and the
     numbers of inserted and replaced rows are written beside it."""
     inputs = ReleaseInputs.from_tables(spark, tables_dir)
     batch = cut_lineage(batch_rows(inputs, inputs.violations(reload_check=False)))
-    new = upsert_batch(inputs.store, batch, inputs.manifest)
     store_root = store_root or scratch_dir(spark, "figure-store")
+    stored = (sinks.read_current(spark, store_root, FIGURES_SCHEMA) if sinks.current_version(spark, store_root)
+              else inputs.store)
+    new = upsert_batch(stored, batch, inputs.manifest)
     version = sinks.replace_figures(new, store_root)
     published = sinks.read_current(spark, store_root, FIGURES_SCHEMA)
     inserted = published.join(batch.select("id"), "id", "left_semi").count()
-    replaced = inputs.store.count() - (published.count() - inserted)
+    replaced = stored.count() - (published.count() - inserted)
     counts = spark.createDataFrame([(inserted, replaced)], "inserted long, replaced long")
     sinks.write_table(counts, f"{store_root}/_upsert_counts/{version}")
     return published

@@ -11,4 +11,4 @@ WITH m AS (
 SELECT a.organisation_id, a.departmental_group_id AS left_group_id, b.departmental_group_id AS right_group_id,
        greatest(a.start_period, b.start_period) AS overlap_start, least(a.end_period, b.end_period) AS overlap_end
 FROM o a JOIN o b ON a.organisation_id = b.organisation_id AND a.k < b.k
-WHERE a.start_period <= b.end_period AND b.start_period <= a.end_period
+WHERE greatest(a.start_period, b.start_period) <= least(a.end_period, b.end_period)

@@ -7,4 +7,4 @@ WITH r AS (
 SELECT a.name, a.id AS left_id, b.id AS right_id, greatest(a.start_period, b.start_period) AS overlap_start,
        least(a.end_period, b.end_period) AS overlap_end
 FROM r a JOIN r b ON a.name = b.name AND a.id < b.id
-WHERE a.start_period <= b.end_period AND b.start_period <= a.end_period
+WHERE greatest(a.start_period, b.start_period) <= least(a.end_period, b.end_period)

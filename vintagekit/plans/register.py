@@ -68,7 +68,8 @@ def _overlap_candidates(df: DataFrame, group: str, order: list[str]) -> DataFram
 
 
 def _overlap_pairs(df: DataFrame, group: str, order: list[str]) -> DataFrame:
-    c = _overlap_candidates(df, group, order)
+    """Pairs of one group that share a period; ranges that end before they start hold none."""
+    c = _overlap_candidates(df.filter("start_period <= end_period"), group, order)
     left = c.filter(F.coalesce(F.col("_later"), F.lit(False)))
     right = c.filter(F.coalesce(F.col("_earlier"), F.lit(False)))
     l_cols = [F.col(x).alias("l_" + x) for x in df.columns + ["_ord"]]

@@ -14,10 +14,9 @@ from vintagekit.functions import (
     apply_replacements, parse_period, remove_qualifiers, strip_footnote, strip_text, to_int_truncated,
 )
 from vintagekit.operators import checks
-from vintagekit.operators.joins import is_bounded
 from vintagekit.operators.temporal import resolve_entity_ids
 from vintagekit.operators.vintages import unpivot_vintages
-from vintagekit.runtime import cut_lineage
+from vintagekit.runtime import cut_lineage, scratch_dir
 from vintagekit.sources.grid import cell, distinct_rows, null_markers, select_releases
 from vintagekit.sources.tables import Tables
 
@@ -31,8 +30,7 @@ class ReleaseInputs:
         self.materialise = materialise
         # Loads read the resolved figures twice (checks and batch); validation alone reads them once.
         self.keep_resolved = keep_resolved
-        # The manifest has one row per release: broadcast it to every join once its size is proven.
-        self.manifest = F.broadcast(manifest) if is_bounded(manifest) else manifest
+        self.manifest = manifest
         self.raw_grid = grid
         self.grid = distinct_rows(grid)
         self.organisation = organisation
@@ -212,15 +210,14 @@ def unresolved_release_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_releases(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Every structural and quality violation of every manifest release; no figures are written.
 
-    With ``out_path`` (a new path) the violations are written there as a table and read back.
+    They are written as a table to ``out_path``, a new path, by default one in the shared folder.
     """
     inputs = ReleaseInputs.from_tables(spark, tables_dir)
     inputs.keep_resolved = False
     v = inputs.violations()
-    if out_path:
-        v.write.mode("error").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return v
+    out_path = out_path or scratch_dir(spark, "violations")
+    v.write.mode("error").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def total_check(rows: DataFrame) -> DataFrame:

@@ -134,7 +134,10 @@ def read_sheet(content: bytes, sheet: str | None = None) -> list[list[str | None
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         for release_id, content, sheet in zip(b["release_id"], b["content"], b["sheet"]):
-            rows = read_sheet(content, sheet if isinstance(sheet, str) else None)
+            try:
+                rows = read_sheet(content, sheet if isinstance(sheet, str) else None)
+            except (KeyError, zipfile.BadZipFile):      # no such sheet, or a broken-off file
+                continue
             yield pd.DataFrame({"release_id": [release_id] * len(rows),
                                 "row_idx": list(range(len(rows))), "cells": rows})
 
@@ -144,18 +147,15 @@ def decode_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
     """Grid rows ``(release_id, row_idx, cells)`` of every workbook under ``folder``.
 
     ``release_id`` is the file name without extension. The sheet is ``sheet``, or, with a
-    ``manifest``, each release's ``sheet_name``; with neither, the first sheet. Work is spread one
-    file per task at most, so it scales with the number of workbooks.
+    ``manifest``, each release's ``sheet_name``; with neither, the first sheet. Files
+    that the manifest does not list, lack the sheet or are broken give no rows.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder)
              .select(F.regexp_extract("path", r"([^/]+)\.[^./]+$", 1).alias("release_id"), "content"))
     if manifest is not None:
         files = files.join(manifest.select("release_id", F.col("sheet_name").alias("sheet")),
-                           "release_id", "left")
+                           "release_id")
     else:
         files = files.withColumn("sheet", F.lit(sheet).cast("string"))
-    # Spread workbooks over tasks (file listing packs many small files into one split).
-    n = files.select("release_id").count()
-    parts = max(1, min(n, spark.sparkContext.defaultParallelism * 8))
-    return files.repartition(parts).mapInPandas(_decode_batches, GRID_SCHEMA)
+    return files.mapInPandas(_decode_batches, GRID_SCHEMA)

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vintagekit.plans.store import dedupe_figures
 from vintagekit.runtime import scratch_dir
-from vintagekit.sources import sinks
-from vintagekit.sources.tables import FIGURES_SCHEMA, SCHEMAS
+from vintagekit.sources import files, sinks
+from vintagekit.sources.tables import FIGURES_SCHEMA, SCHEMAS, table_path
 
 DEDUPE_KEYS = ["organisation_id", "organisation_name", "year", "quarter", "original"]
 FIGURE_COLUMNS = [f.name for f in FIGURES_SCHEMA.fields]
@@ -25,7 +25,14 @@ FIGURE_COLUMNS = [f.name for f in FIGURES_SCHEMA.fields]
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` landing in ``source_dir`` with the declared schema."""
+    """Stream ``table`` from ``source_dir`` with the declared schema.
+
+    Without ``file_glob`` the table is what batch jobs read: one file, or a folder of part files.
+    With it, the files of that name landing in ``source_dir``.
+    """
+    folder = table_path(source_dir, table)
+    if file_glob is None and files.is_folder(spark, folder):
+        source_dir, file_glob = folder, "*.parquet"
     r = (spark.readStream.schema(SCHEMAS[table])
          .option("pathGlobFilter", file_glob or f"{table}.parquet"))
     if max_files_per_trigger:
