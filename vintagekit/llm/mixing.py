@@ -24,6 +24,8 @@ FEATURES = 1024              # hashed byte pairs
 ROWS_PER_DOMAIN = 400        # labelled rows of each domain that the classifier is fitted on, about
 MOST_STEPS = 40
 TOLERANCE = 1e-3             # largest miss of a domain's target, as a share of it
+SLOWEST = 0.98               # steps end when one leaves more than this of the largest miss
+ROOM = 1.05                  # tokens beyond the least that a lower bound on rates asks for
 PAIR_FEATURE = (np.arange(1 << 16, dtype=np.uint32) * np.uint32(2654435761) >> np.uint32(22)).astype(np.int64)
 
 
@@ -112,18 +114,22 @@ def fit_rates(posteriors: DataFrame, shares: list[float], least: float = 0.0, to
     Misses count against a domain's present size, which gives rare domains equal weight and makes
     a full step safe. Targets that can't be met with these texts are met as closely as possible.
     """
-    mass = lambda rate: [F.sum(rate * F.col("tokens") * F.col("p")[k]) for k in range(len(shares))]
-    size = [float(v or 0) for v in posteriors.agg(*mass(F.lit(1.0))).first()]
+    def present(steps: list[list[float]]) -> list[float]:
+        rated = posteriors.select((rate_column(F.col("p"), steps, least) * F.col("tokens")).alias("weight"), "p")
+        return [float(v or 0) for v in rated.agg(*[F.sum(F.col("weight") * F.col("p")[k]) for k in range(len(shares))]).first()]
+
+    size = now = present([])
     if total is None:
-        total = max([sum(size), *(least * s / w for s, w in zip(size, shares) if least and w)])
+        total = max([sum(size), *(ROOM * least * s / w for s, w in zip(size, shares) if least and w)])
     steps: list[list[float]] = []
-    now = size
+    worst = float("inf")
     while len(steps) < MOST_STEPS and sum(size):
         miss = [n - w * total for n, w in zip(now, shares)]
-        if all(abs(m) <= TOLERANCE * max(w * total, 1.0) for m, w in zip(miss, shares)):
+        before, worst = worst, max(abs(m) / max(w * total, 1.0) for m, w in zip(miss, shares))
+        if worst <= TOLERANCE or worst > SLOWEST * before:
             break
         steps.append([m / s if s else 0.0 for m, s in zip(miss, size)])
-        now = [float(v or 0) for v in posteriors.agg(*mass(rate_column(F.col("p"), steps, least))).first()]
+        now = present(steps)
     return steps
 
 
