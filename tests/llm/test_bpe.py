@@ -1,5 +1,6 @@
 """Ids and texts against the tokenizers library."""
 
+import hashlib
 import os
 import random
 
@@ -26,7 +27,7 @@ def test_round_trip_matches_the_library(spark, path):
     texts = ODD_TEXTS + ["<|startoftext|>a<|endoftext|> <|endof", "ab" * 3000] + random_texts(2000)
     with open(path, encoding="utf-8") as f:
         vocabulary = f.read()
-    both = documents(spark, texts).select("doc_id", bpe.round_trip_column(F.col("text"), vocabulary).alias("b")).select("doc_id", "b.*")
+    both = documents(spark, texts).select("doc_id", bpe.digest_column(F.col("text"), vocabulary).alias("b")).select("doc_id", "b.*")
     ids = documents(spark, texts).select("doc_id", bpe.encode_column(F.col("text"), vocabulary).alias("ids"))
     rows = ids.select("doc_id", "ids", bpe.decode_column(F.col("ids"), vocabulary).alias("text")).collect()
     library = Tokenizer.from_file(path)
@@ -35,5 +36,6 @@ def test_round_trip_matches_the_library(spark, path):
         assert row.ids == want, texts[row.doc_id]
         assert row.text == library.decode(want, skip_special_tokens=False)
     assert len(rows) == len(texts)
-    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, rows))
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sorted(map(tuple, both.collect())) == sorted((r.doc_id, len(r.ids), sha(" ".join(map(str, r.ids))), sha(r.text)) for r in rows)
     assert ids.limit(0).select(bpe.decode_column(F.col("ids"), vocabulary)).count() == 0

@@ -9,11 +9,11 @@ time in proportion to its length.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import struct
 import unicodedata
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vintagekit.llm.common import Memo, arrow_udf
+from vintagekit.llm.common import Memo, arrow_udf, resident
 
 END = "\ue000"    # stands for the end-of-word suffix, as one character
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -141,28 +141,14 @@ class WordBpe:
         return self.token_bytes[np.cumsum(steps, dtype=np.int32)].tobytes()[:-1]
 
 
-@lru_cache(maxsize=2)
-def load(vocabulary_json: str) -> WordBpe:
-    return WordBpe(vocabulary_json)
-
-
-def encoded(texts: pa.Array, coder: WordBpe) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Ids of each text as a list array, and its values and bounds."""
-    found = [coder.encode(t) for t in texts.to_pylist()]
-    bounds = np.cumsum([0, *map(len, found)]) // 4
-    ids = np.frombuffer(b"".join(found), "<i4")
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), ids, bounds
-
-
-def decoded(ids: np.ndarray, bounds: np.ndarray, coder: WordBpe) -> pa.Array:
-    return pa.array([coder.decode(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary()).cast(pa.string())
-
-
 def encode_column(text: Column, vocabulary_json: str) -> Column:
     """Token ids of each text as ``array<int>``; NULL and empty texts give an empty array."""
     @arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        return encoded(texts, load(vocabulary_json))[0]
+        encode = resident(WordBpe, vocabulary_json).encode
+        found = [encode(t) for t in texts.to_pylist()]
+        bounds = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
     return run(F.coalesce(text.cast("string"), F.lit("")))
 
 
@@ -170,15 +156,23 @@ def decode_column(ids: Column, vocabulary_json: str) -> Column:
     """The text that each ``array<int>`` of token ids stands for; NULL gives an empty text."""
     @arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
-        return decoded(lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py(), load(vocabulary_json))
+        decode, values = resident(WordBpe, vocabulary_json).decode, lists.flatten().to_numpy()
+        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        return pa.array([decode(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary()).cast(pa.string())
     return run(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def round_trip_column(text: Column, vocabulary_json: str) -> Column:
-    """``(ids, decoded)``: what ``encode_column`` and ``decode_column`` give, from one Python worker."""
-    @arrow_udf("struct<ids:array<int>,decoded:string>")
+def digest_column(text: Column, vocabulary_json: str) -> Column:
+    """``(n_tokens, ids_sha256, decoded_sha256)`` of each text's ids, written as decimals with spaces
+    between, and of the text they decode to. Ids and texts stay in the Python worker, one document
+    at a time, which takes far less memory than columns of both."""
+    @arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
     def run(texts: pa.Array) -> pa.Array:
-        coder = load(vocabulary_json)
-        lists, ids, bounds = encoded(texts, coder)
-        return pa.StructArray.from_arrays([lists, decoded(ids, bounds, coder)], ["ids", "decoded"])
+        coder, decimal, rows = resident(WordBpe, vocabulary_json), Memo(str), []
+        for text in texts:
+            ids = np.frombuffer(coder.encode(text.as_py()), "<i4")
+            written = " ".join(map(decimal.__getitem__, ids.tolist())).encode()
+            rows.append((len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()))
+        kinds, names = (pa.int64(), pa.string(), pa.string()), ["n_tokens", "ids_sha256", "decoded_sha256"]
+        return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
     return run(F.coalesce(text.cast("string"), F.lit("")))

@@ -58,6 +58,20 @@ class Memo(dict):
         return value
 
 
+_resident: dict = {}
+
+
+def resident(build: Callable, *args):
+    """``build(*args)``, kept by this process until another call asks for something else.
+
+    Python workers outlive tasks, so a model is loaded once, and only the latest one takes memory.
+    """
+    if (build, args) not in _resident:
+        _resident.clear()
+        _resident[build, args] = build(*args)
+    return _resident[build, args]
+
+
 def utf8(text: Column) -> Column:
     """Text as UTF-8 bytes, NULL as no bytes."""
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")

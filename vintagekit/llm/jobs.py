@@ -111,10 +111,7 @@ def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Token count of each document, and digests of its ids and of the text they decode to."""
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
-    found = docs.select("doc_id", bpe.round_trip_column(F.col("text"), vocabulary).alias("found")).select("doc_id", "found.*")
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return docs.select("doc_id", bpe.digest_column(F.col("text"), vocabulary).alias("found")).select("doc_id", "found.*")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

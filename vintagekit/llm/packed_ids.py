@@ -12,7 +12,6 @@ import json
 import re
 import struct
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vintagekit.llm.bpe import byte_characters
-from vintagekit.llm.common import Memo, file_system, id_splits, map_in_arrow, new_folder, one_task_each, range_number, unique_file
+from vintagekit.llm.common import Memo, file_system, id_splits, map_in_arrow, new_folder, one_task_each, range_number, resident, unique_file
 from vintagekit.runtime import cut_lineage
 
 BLOCK_IDS = 1 << 16
@@ -165,11 +164,6 @@ class CachedEncoder:
         return np.frombuffer(b"".join(found), "<u4")
 
 
-@lru_cache(maxsize=2)
-def load(tokenizer_json: str) -> CachedEncoder:
-    return CachedEncoder(tokenizer_json)
-
-
 def write_packed(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write the ids of all texts, each closed by ``end_id``, to files in ascending id order.
@@ -182,14 +176,14 @@ def write_packed(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str
     folder = folder or new_folder(docs.sparkSession, "packed-ids")
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    bits = max(1, (max(load(tokenizer_json).size - 1, end_id)).bit_length())
+    bits = max(1, (max(Tokenizer.from_str(tokenizer_json).get_vocab_size() - 1, end_id)).bit_length())
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     splits = id_splits(rows, "id")
     rows = (rows.withColumn("range", range_number(F.col("id"), splits))
             .repartitionById(len(splits) + 1, F.col("range")).sortWithinPartitions(F.col("id").asc_nulls_first(), "text"))
 
     def write(batches):
-        encoder, out = load(tokenizer_json), None
+        encoder, out = resident(CachedEncoder, tokenizer_json), None
         for batch in batches:
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if out is None:

@@ -11,14 +11,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagekit.llm.common import Memo, arrow_udf, utf8
+from vintagekit.llm.common import Memo, arrow_udf, resident, utf8
 
 TOXIC_ROWS, ORDINARY_ROWS = 2_000, 4_000     # labelled texts that a model is fitted on, about
 DICTIONARY_BYTES = 8_192
@@ -134,16 +133,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return ToxicityModel(model.ordinary, model.toxic, calibrate([distance(t) for t, _ in rows], [y for _, y in rows]))
 
 
-@lru_cache(maxsize=2)
-def load(ordinary: bytes, toxic: bytes) -> Distance:
-    return Distance(ordinary, toxic)
-
-
 def toxicity_column(text: Column, model: ToxicityModel) -> Column:
     """Probability that each text is toxic; NULL and empty texts get that of a text without any
     toxic wording."""
     @arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
-        distance = load(model.ordinary, model.toxic)
+        distance = resident(Distance, model.ordinary, model.toxic)
         return pa.array([model.scores[round(distance(t) * STEPS)] for t in texts.to_pylist()], pa.float64())
     return run(utf8(text))
