@@ -74,7 +74,7 @@ class WordBpe:
     def _encode_piece(self, piece: str) -> bytes:
         """Ids of text without white space: special tokens as written, the rest word by word."""
         if piece.isascii() and piece.isalpha():
-            return self.word_ids[piece.lower()]
+            return self._encode_word(piece.lower())
         ids, at = [], 0
         for found in [*self.specials_of.finditer(piece), None]:
             plain = unicodedata.normalize("NFC", piece[at: found.start() if found else None])
