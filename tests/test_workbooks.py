@@ -4,7 +4,10 @@ import io
 import os
 import zipfile
 
-from vintagekit.sources.workbooks import decode_workbooks, read_sheet
+from vintagekit.plans.loads import ingest_workbooks
+from vintagekit.runtime import scratch_dir
+from vintagekit.sources.tables import Tables
+from vintagekit.sources.workbooks import decode_folder, decode_listed, read_sheet
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -63,8 +66,28 @@ def test_decode_a_folder_on_executors(spark, tmp_path):
     for rid in ("r1", "r2"):
         with open(os.path.join(tmp_path, f"{rid}.xlsx"), "wb") as f:
             f.write(workbook({"Table 9": SHEET}, ["Title " + rid], STYLES))
-    grid = decode_workbooks(spark, str(tmp_path), sheet="Table 9")
+    grid = decode_folder(spark, str(tmp_path), sheet="Table 9")
     got = sorted((r.release_id, r.row_idx, tuple(r.cells)) for r in grid.collect())
     assert len(got) == 12
     assert got[0] == ("r1", 0, ("Title r1", None, None, None, None, None))
     assert got[6][0] == "r2" and got[9][2][0] == "TRUE"
+
+
+def test_one_bad_file_stops_no_other(spark):
+    good = workbook({"Other": "", "Table 9": SHEET}, ["Title here"], STYLES)
+    files = [("a.xlsx", good), ("b.xlsx", good[:300]), ("c.xlsx", workbook({"Other": SHEET}, ["Title here"], STYLES)), ("unlisted.xlsx", good)]
+    listed = [("a", "a.xlsx", "Table 9"), ("b", "b.xlsx", "Table 9"), ("c", "c.xlsx", "Table 9"), ("absent", "d.xlsx", "Table 9")]
+    grid = decode_listed(spark.createDataFrame(files, "source_file string, content binary"),
+                         spark.createDataFrame(listed, "release_id string, source_file string, sheet_name string"))
+    assert sorted((r.release_id, r.row_idx) for r in grid.collect()) == [("a", i) for i in range(6)]
+
+
+def test_workbook_loads_report_files_without_a_sheet(spark, sf0001):
+    root = scratch_dir(spark, "workbooks")
+    rows = ingest_workbooks(spark, sf0001, root)
+    t = Tables(spark, sf0001)
+    decoded = {r.release_id for r in decode_listed(t.release_workbooks, t.workbook_manifest).select("release_id").distinct().collect()}
+    listed = {r.release_id for r in t.workbook_manifest.select("release_id").collect()}
+    found = spark.read.parquet(f"{root}/violations").where("check = 'missing_sheet'")
+    assert {r.release_id for r in found.collect()} == listed - decoded
+    assert {r.release_id for r in rows.select("release_id").distinct().collect()} <= decoded and rows.count() > 0

@@ -60,5 +60,17 @@ HISTORY_DERIVED_COLUMNS = (
     "Latest organisation",
     "Latest departmental group",
 )
+# The collated sheet's names for bodies that reuse a name: name, first and last year, suffix.
+SHEET_SUFFIX_RULES = (
+    ("Department for Culture, Media and Sport", None, 2017, " - 2017 iteration"),
+    ("Department for Culture, Media and Sport", 2023, None, " - 2023 iteration"),
+    ("Ministry of Housing, Communities & Local Government", 2018, 2021, " - 2018 iteration"),
+    ("Ministry of Housing, Communities & Local Government", 2024, None, " - 2024 iteration"),
+)
+# The same bodies' names where the sheet gives an organisation's present-day successor.
+SHEET_LATEST_NAMES = {
+    "Department for Culture, Media and Sport": "Department for Culture, Media and Sport - 2023 iteration",
+    "Ministry of Housing, Communities & Local Government": "Ministry of Housing, Communities & Local Government - 2024 iteration",
+}
 # Column renames applied after snake-casing the history header.
 HISTORY_RENAMES = (("organisation", "organisation_name"),)

@@ -21,8 +21,8 @@ def vintage_rank(original: Column | str = "original", priority: Sequence[str] =
 
 def prefer_vintage(df: DataFrame, null_keys: str = "collapse",
                    priority: Sequence[str] = (RESTATED,),
-                   ties: Sequence[str] = ("organisation_name", "id")) -> DataFrame:
-    """Keep one whole row per organisation and quarter: restated first, then ``ties`` ascending.
+                   ties: Sequence[Column | str] = ("organisation_name", "id")) -> DataFrame:
+    """Keep one whole row per organisation and quarter: restated first, then in the order of ``ties``.
 
     ``null_keys="collapse"`` puts all rows with a NULL ``organisation_id`` of a quarter in one
     group (the stored-report convention); ``"by_name"`` keeps them apart by organisation name.
@@ -36,7 +36,7 @@ def prefer_vintage(df: DataFrame, null_keys: str = "collapse",
     part = [F.col("organisation_id"), F.col("year"), F.col("quarter")]
     if null_keys == "by_name":
         part.append(F.when(F.col("organisation_id").isNull(), F.col("organisation_name")))
-    w = Window.partitionBy(*part).orderBy(vintage_rank("original", priority), *[F.col(t) for t in ties])
+    w = Window.partitionBy(*part).orderBy(vintage_rank("original", priority), *ties)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

@@ -27,9 +27,11 @@ from vintagekit.config import MAX_NAME_LENGTH
 from vintagekit.operators.joins import left_join_lookup
 from vintagekit.operators.shaping import add_row_ids, conform_schema
 from vintagekit.plans.releases import ReleaseInputs
+from vintagekit.plans.reports import export_rows, write_report
 from vintagekit.runtime import cut_lineage, scratch_dir
 from vintagekit.sources import sinks
-from vintagekit.sources.tables import FIGURES_SCHEMA
+from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
+from vintagekit.sources.workbooks import decode_listed
 
 BATCH_COLUMNS = ["release_id", "row_idx", "id", "year", "quarter", "organisation_id",
                  "organisation_name", "headcount", "fte", "original"]
@@ -114,6 +116,33 @@ def ingest_releases(spark: SparkSession, tables_dir: str, out_root: str | None =
     return load_releases(ReleaseInputs.from_tables(spark, tables_dir, which=which), out_root)
 
 
+def ingest_workbooks(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load releases straight from workbook files: each listed sheet is decoded, validated, cleaned,
+    resolved and appended. A file that is absent, broken or lacks the sheet is reported as
+    ``missing_sheet`` and stops no other release."""
+    t = Tables(spark, tables_dir)
+    grid = cut_lineage(decode_listed(t.release_workbooks, t.workbook_manifest), "workbook-grid")
+    inputs = ReleaseInputs(t.workbook_manifest, grid, t.organisation, t.staff_figures)
+    return load_releases(inputs, out_root or scratch_dir(spark, "workbook-load"))
+
+
+def refresh_report(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                   report_path: str | None = None, **elsewhere: DataFrame | str) -> DataFrame:
+    """The quarterly cycle: load the listed releases, then export the report from the same store.
+
+    The store is ``staff_figures`` and all that was loaded under ``out_root``, so a second cycle there
+    appends nothing and reports the same. Tables outside ``tables_dir`` are given by keyword, as
+    DataFrames or catalog names. Figures of one organisation and quarter that are equally good are
+    told apart by their values, as ids differ from load to load.
+    """
+    t = Tables(spark, tables_dir, **elsewhere)
+    out_root = out_root or scratch_dir(spark, "quarterly-cycle")
+    load_releases(ReleaseInputs(t.release_manifest, t.release_grid, t.organisation, t.staff_figures), out_root)
+    by_value = ["organisation_name", F.desc_nulls_last("headcount"), F.desc_nulls_last("fte"), "original"]
+    rows = export_rows(read_store(t.staff_figures, out_root), t, ties=by_value).drop("id")
+    return write_report(rows, report_path or scratch_dir(spark, "export-report"))
+
+
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows a release load would append, per release, period and vintage (nothing is written)."""
     inputs = ReleaseInputs.from_tables(spark, tables_dir)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from vintagekit.config import ORIGINAL, RESTATED, TOTAL_NAME
 from vintagekit.functions import period_index, period_quarter, period_year
+from vintagekit.operators.temporal import resolve_entity_ids
 from vintagekit.operators.vintages import prefer_vintage
 from vintagekit.runtime import cut_lineage, scratch_dir
-from vintagekit.sources.sinks import read_current, replace_figures
+from vintagekit.sources.sinks import current_version, read_current, replace_figures, write_table
 from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
 
 FIGURE_COLUMNS = [f.name for f in FIGURES_SCHEMA.fields]
@@ -162,6 +163,34 @@ def dedupe_stored_figures(spark: SparkSession, tables_dir: str, store_root: str
     return read_current(spark, store_root, FIGURES_SCHEMA)
 
 
+def fill_missing_ids(figures: DataFrame, organisation: DataFrame) -> DataFrame:
+    """``figures`` with the ids the register now gives to rows without one; other rows are unchanged.
+
+    ``was_missing`` marks the rows that had no id.
+    """
+    missing = F.col("organisation_id").isNull()
+    asked = figures.select("*", missing.alias("was_missing"), F.when(missing, F.col("organisation_name")).alias("_asked"))
+    found = resolve_entity_ids(asked, organisation, name="_asked", id_col="_found")
+    return found.withColumn("organisation_id", F.coalesce("organisation_id", "_found")).select(*FIGURE_COLUMNS, "was_missing")
+
+
+def reresolve_stored_figures(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Give stored figures without an organisation id the one that the extended register now has.
+
+    Starts from the current version at ``store_root``, or from the stored table if there is none,
+    and replaces it atomically. Rows resolved and still unresolved are counted per name beside it.
+    """
+    t = Tables(spark, tables_dir)
+    store_root = store_root or scratch_dir(spark, "figure-store")
+    stored = read_current(spark, store_root, FIGURES_SCHEMA) if current_version(spark, store_root) else t.staff_figures
+    filled = cut_lineage(fill_missing_ids(stored, t.organisation), "filled-ids")
+    version = replace_figures(filled.drop("was_missing"), store_root)
+    counts = filled.where("was_missing").groupBy("organisation_name").agg(
+        F.count("organisation_id").alias("resolved"), F.count_if(F.col("organisation_id").isNull()).alias("unresolved"))
+    write_table(counts, f"{store_root}/_resolved_counts/{version}")
+    return read_current(spark, store_root, FIGURES_SCHEMA)
+
+
 def unresolved_stored_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored names without an organisation id, with row counts by vintage and the quarters seen."""
     f = Tables(spark, tables_dir).staff_figures.filter(F.col("organisation_id").isNull())

@@ -7,8 +7,9 @@ instead of changing types downstream. Column selection and filters reach the Par
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, ByteType, IntegerType, LongType, ShortType, StringType, StructField, StructType,
+    ArrayType, BinaryType, ByteType, IntegerType, LongType, ShortType, StringType, StructField, StructType,
 )
 
 
@@ -49,10 +50,13 @@ SCHEMAS: dict[str, StructType] = {
         ("replacements", ArrayType(_s(("old", STR), ("new", STR)))),
         ("qualifiers", ArrayType(STR)),
     ),
+    "release_workbooks": _s(("source_file", STR), ("content", BinaryType())),
     "release_grid": _s(("release_id", STR), ("row_idx", IntegerType()), ("cells", ArrayType(STR))),
     "history_cells": _s(("sheet_id", STR), ("row_idx", IntegerType()), ("cells", ArrayType(STR))),
 }
 
+SCHEMAS["workbook_manifest"] = SCHEMAS["release_manifest"]
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -64,13 +68,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the tables of one folder: ``Tables(spark, d).staff_figures``."""
+    """Lazy accessors for the tables of one folder: ``Tables(spark, d).staff_figures``.
+
+    Tables kept elsewhere are given by keyword, as a DataFrame or as the name of a catalog table:
+    ``Tables(spark, d, staff_figures="statistics.staff_figures")``.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, **elsewhere: DataFrame | str):
+        unknown = set(elsewhere) - set(SCHEMAS)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
         self.spark = spark
         self.tables_dir = tables_dir
+        self.elsewhere = elsewhere
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.tables_dir, name)
+            given = self.elsewhere.get(name)
+            if given is None:
+                return read_table(self.spark, self.tables_dir, name)
+            rows = self.spark.table(given) if isinstance(given, str) else given
+            return rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
         raise AttributeError(name)

@@ -16,6 +16,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -24,6 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vintagekit.sources.tables import Tables
+
 # Functions of this module run inside Python tasks; ship them by value so executors do not need
 # this package installed or on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -136,13 +139,14 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for release_id, content, sheet in zip(b["release_id"], b["content"], b["sheet"]):
             try:
                 rows = read_sheet(content, sheet if isinstance(sheet, str) else None)
-            except (KeyError, zipfile.BadZipFile):      # no such sheet, or a broken-off file
+            except (KeyError, StopIteration, EOFError, zipfile.BadZipFile, zlib.error, ET.ParseError):
+                # no such sheet, or a broken-off file
                 continue
             yield pd.DataFrame({"release_id": [release_id] * len(rows),
                                 "row_idx": list(range(len(rows))), "cells": rows})
 
 
-def decode_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
+def decode_folder(spark: SparkSession, folder: str, sheet: str | None = None,
                      manifest: DataFrame | None = None, pattern: str = "*.xlsx") -> DataFrame:
     """Grid rows ``(release_id, row_idx, cells)`` of every workbook under ``folder``.
 
@@ -159,3 +163,16 @@ def decode_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
     else:
         files = files.withColumn("sheet", F.lit(sheet).cast("string"))
     return files.mapInPandas(_decode_batches, GRID_SCHEMA)
+
+
+def decode_listed(workbooks: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Grid rows of the sheet that each manifest release names, from a table of files
+    (``source_file``, ``content``). Unlisted, broken and absent files give no rows."""
+    listed = manifest.select("release_id", "source_file", F.col("sheet_name").alias("sheet"))
+    return workbooks.join(listed, "source_file").select("release_id", "content", "sheet").mapInPandas(_decode_batches, GRID_SCHEMA)
+
+
+def decode_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The release sheets of all workbook files as a grid, one row per sheet row, all cells as text."""
+    t = Tables(spark, tables_dir)
+    return decode_listed(t.release_workbooks, t.workbook_manifest)
