@@ -6,7 +6,7 @@ from vintagekit.config import SHEET_LATEST_NAMES, SHEET_SUFFIX_RULES
 from vintagekit.plans.history import adjust_to_sheet, iteration_spans, name_by_iteration
 from vintagekit.plans.loads import read_store, refresh_report
 from vintagekit.plans.reports import split_group_change
-from vintagekit.plans.store import fill_missing_ids
+from vintagekit.plans.store import dedupe_stored_figures, fill_missing_ids, reresolve_stored_figures
 from vintagekit.runtime import scratch_dir
 from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
 
@@ -54,3 +54,12 @@ def test_reused_names_follow_the_sheet(spark):
         (2005, "Body - 2005 iteration", "Body - 2005 iteration"), (2001, "Other", "Other")}
     ready = adjust_to_sheet(report.withColumn("organisation", F.lit(SHEET_SUFFIX_RULES[0][0])), SHEET_SUFFIX_RULES, SHEET_LATEST_NAMES)
     assert {r.organisation for r in ready.collect()} == {SHEET_SUFFIX_RULES[0][0] + " - 2017 iteration"}
+
+
+def test_store_jobs_build_on_each_other(spark, sf0001):
+    root = scratch_dir(spark, "chain")
+    filled = reresolve_stored_figures(spark, sf0001, root)
+    assert filled.count() == Tables(spark, sf0001).staff_figures.count()
+    deduped = dedupe_stored_figures(spark, sf0001, root)
+    assert 0 < deduped.count() < filled.count()
+    assert reresolve_stored_figures(spark, sf0001, root).count() == deduped.count()

@@ -151,15 +151,22 @@ def dedupe_figures(figures: DataFrame) -> DataFrame:
             .select(*FIGURE_COLUMNS))
 
 
+def _stored(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
+    """The current version at ``store_root``, or the stored table if there is none yet."""
+    if current_version(spark, store_root):
+        return read_current(spark, store_root, FIGURES_SCHEMA)
+    return Tables(spark, tables_dir).staff_figures
+
+
 def dedupe_stored_figures(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Rewrite the store with copies left by repeated loads removed (idempotent, a subset).
 
-    The result replaces the table at ``store_root`` (a fresh folder under the checkpoint root by
-    default) as one atomic version switch, and the published version is returned.
+    Starts from the current version at ``store_root`` (a fresh folder under the checkpoint root by
+    default), or from the stored table if there is none. The result replaces it as one atomic
+    version switch, and the published version is returned.
     """
-    deduped = dedupe_figures(Tables(spark, tables_dir).staff_figures)
     store_root = store_root or scratch_dir(spark, "figure-store")
-    replace_figures(deduped, store_root)
+    replace_figures(cut_lineage(dedupe_figures(_stored(spark, tables_dir, store_root))), store_root)
     return read_current(spark, store_root, FIGURES_SCHEMA)
 
 
@@ -180,10 +187,9 @@ def reresolve_stored_figures(spark: SparkSession, tables_dir: str, store_root: s
     Starts from the current version at ``store_root``, or from the stored table if there is none,
     and replaces it atomically. Rows resolved and still unresolved are counted per name beside it.
     """
-    t = Tables(spark, tables_dir)
     store_root = store_root or scratch_dir(spark, "figure-store")
-    stored = read_current(spark, store_root, FIGURES_SCHEMA) if current_version(spark, store_root) else t.staff_figures
-    filled = cut_lineage(fill_missing_ids(stored, t.organisation), "filled-ids")
+    stored = _stored(spark, tables_dir, store_root)
+    filled = cut_lineage(fill_missing_ids(stored, Tables(spark, tables_dir).organisation), "filled-ids")
     version = replace_figures(filled.drop("was_missing"), store_root)
     counts = filled.where("was_missing").groupBy("organisation_name").agg(
         F.count("organisation_id").alias("resolved"), F.count_if(F.col("organisation_id").isNull()).alias("unresolved"))
