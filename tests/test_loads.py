@@ -3,11 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
+
 from vintagekit.plans import loads, store
 from vintagekit.plans.releases import ReleaseInputs
 from vintagekit.runtime import scratch_dir
-from vintagekit.sources import files, sinks
-from vintagekit.sources.tables import Tables
+from vintagekit.sources import sinks
+from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
 
 FIGURES = ["year", "quarter", "organisation_id", "organisation_name", "headcount", "fte", "original"]
 
@@ -16,6 +18,13 @@ def rows_without_id(df):
     return Counter(tuple(r) for r in df.select(*FIGURES).collect())
 
 
+def stop_after(spark, tables, root, release_ids):
+    """Load like a run that stops once ``release_ids`` are committed."""
+    inputs = ReleaseInputs.from_tables(spark, tables)
+    batch = loads.batch_rows(inputs, inputs.violations()).where(F.col("release_id").isin(list(release_ids)))
+    sinks.commit_batch(spark, f"{root}/figures", sinks.stage_batch(batch, f"{root}/figures"))
+
+
 @pytest.mark.parametrize("dataset", ["sf0001", "sf001"])
 def test_resume_after_a_stop_ends_as_one_clean_run(spark, request, dataset):
     tables = request.getfixturevalue(dataset)
@@ -25,19 +34,15 @@ def test_resume_after_a_stop_ends_as_one_clean_run(spark, request, dataset):
     assert clean.count() > 0
 
     root = scratch_dir(spark, "test-stopped")
-    inputs = ReleaseInputs.from_tables(spark, tables)
-    staging = f"{root}/_staging/run=stopped"
-    sinks.stage_releases(loads.batch_rows(inputs, inputs.violations()), staging)
-    staged = sorted(files.partition_values(spark, staging, "release_id"))
-    committed = sinks.publish_releases(spark, staging, f"{root}/figures", release_ids=staged[:len(staged) // 2])
-    assert len(committed) == len(staged) // 2
+    committed = {r.release_id for r in clean.where(F.xxhash64("release_id") % 2 == 0).select("release_id").distinct().collect()}
+    stop_after(spark, tables, root, committed)
 
     resumed = loads.load_releases(ReleaseInputs.from_tables(spark, tables), root, resume=True)
-    assert set(r.release_id for r in resumed.select("release_id").distinct().collect()).isdisjoint(committed)
+    assert {r.release_id for r in resumed.select("release_id").distinct().collect()}.isdisjoint(committed)
     assert rows_without_id(loads.read_store(base, root)) == rows_without_id(loads.read_store(base, clean_root))
 
     def per_release(r):
-        b = sinks.read_batches(spark, f"{r}/figures", loads.BATCH_FILE_SCHEMA)
+        b = sinks.read_batches(spark, f"{r}/figures", loads.BATCH_SCHEMA)
         return sorted(tuple(x) for x in b.groupBy("release_id").count().collect())
     assert per_release(root) == per_release(clean_root)
 
@@ -46,13 +51,22 @@ def test_staged_rows_stay_invisible_and_publish_is_once(spark, sf0001):
     base = Tables(spark, sf0001).staff_figures
     root = scratch_dir(spark, "test-stage")
     inputs = ReleaseInputs.from_tables(spark, sf0001)
-    staging = f"{root}/_staging/run=a"
-    sinks.stage_releases(loads.batch_rows(inputs, inputs.violations()), staging)
+    run = sinks.stage_batch(loads.batch_rows(inputs, inputs.violations()), f"{root}/figures")
     assert loads.read_store(base, root).count() == base.count()
-    first = sinks.publish_releases(spark, staging, f"{root}/figures")
-    assert first and sinks.committed_releases(spark, f"{root}/figures") == sorted(first)
-    sinks.stage_releases(loads.batch_rows(inputs, inputs.violations()), f"{root}/_staging/run=b")
-    assert sinks.publish_releases(spark, f"{root}/_staging/run=b", f"{root}/figures") == []
+    sinks.commit_batch(spark, f"{root}/figures", run)
+    stored = loads.read_store(base, root).count()
+    assert stored > base.count()
+    assert loads.load_releases(ReleaseInputs.from_tables(spark, sf0001), root, resume=True).count() == 0
+    assert loads.read_store(base, root).count() == stored
+
+
+def test_a_copy_of_a_release_committed_earlier_in_the_load_is_refused(spark, sf0001):
+    root = scratch_dir(spark, "test-late-copy")
+    first = loads.ingest_releases(spark, sf0001, root)
+    t = Tables(spark, sf0001)
+    both = [d.unionByName(d.withColumn("release_id", F.concat("release_id", F.lit("-copy")))) for d in (t.release_manifest, t.release_grid)]
+    assert first.count() > 0
+    assert loads.load_releases(ReleaseInputs(*both, t.organisation, t.staff_figures), root, resume=True).count() == 0
 
 
 def test_second_ingest_on_the_new_store_adds_nothing(spark, sf0001):
@@ -95,8 +109,21 @@ def test_dedupe_is_idempotent_and_a_subset(spark, odd):
 
 def test_snapshot_switch_is_atomic(spark):
     root = scratch_dir(spark, "test-snapshot")
-    sinks.publish_snapshot(spark.range(3), root)
-    spark.range(10).write.parquet(f"{root}/data/99999999999999999999-uncommitted")
+    first = sinks.publish_snapshot(spark.range(3), root, after=None)
+    spark.range(10).write.parquet(f"{root}/data/version=9999999999-uncommitted")
     assert sinks.read_current(spark, root).count() == 3
-    sinks.replace_table(spark.range(5), root)
+    sinks.publish_snapshot(spark.range(5), root, after=first)
+    assert sinks.read_current(spark, root).columns == ["id"] and sinks.read_current(spark, root).count() == 5
+    with pytest.raises(Exception, match="exists"):           # made from a version that is no longer current
+        sinks.publish_snapshot(spark.range(7), root, after=first)
     assert sinks.read_current(spark, root).count() == 5
+
+
+def test_later_merges_rewrite_only_the_years_they_touch(spark):
+    root = scratch_dir(spark, "test-years")
+    rows = [("a", 2000, 1, None, "A", 1, 1, "Original"), ("b", 2001, 1, None, "B", 1, 1, "Original"), ("c", None, 1, None, "C", 1, 1, "Original")]
+    first = sinks.replace_figures(spark.createDataFrame(rows, FIGURES_SCHEMA), root, None)
+    changed = spark.createDataFrame([("d", 2001, 2, None, "B", 2, 2, "Original")], FIGURES_SCHEMA)
+    second = sinks.replace_years(changed, root, first, [2001])
+    assert {(r.id, r.year) for r in sinks.read_current(spark, root, FIGURES_SCHEMA).collect()} == {("a", 2000), ("c", None), ("d", 2001)}
+    assert len(set(sinks.current_folders(spark, root, first)) & set(sinks.current_folders(spark, root, second))) == 2

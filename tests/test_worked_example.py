@@ -114,8 +114,8 @@ VARIANTS = [
     ({"manifest": [wx.manifest_row(na_values=["..", "-"])]}, ("unused_marker", "-")),
     ({"manifest": [wx.manifest_row(na_values=["..", "N/A"])],
       "grid": wx.grid_with([((11, 3), "N/A")])}, ("unused_marker", "N/A")),
-    ({"manifest": [wx.manifest_row(qualifiers=["(excluding agencies)", "(excluding trading funds)"])]},
-     ("unused_qualifier", "(excluding trading funds)")),
+    ({"manifest": [wx.manifest_row(qualifiers=["(without branches)", "(without depots)"])]},
+     ("unused_qualifier", "(without depots)")),
     ({"manifest": [wx.manifest_row(replacements=[{"old": HOUSING_OLD, "new": "H"} for HOUSING_OLD in
                                                  ["Nowhere Agency"]])]},
      ("unused_replacement", "Nowhere Agency")),

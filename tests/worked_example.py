@@ -11,9 +11,9 @@ import os
 
 from vintagekit.sources.tables import SCHEMAS
 
-TITLE = "Civil Service employment by department and agency"
-HEADING = "Attorney General's departments"
-HOUSING_OLD = "Ministry of Housing, Communities and Local Government"
+TITLE = "Staff in post by office and branch"
+HEADING = "Offices of record"
+HOUSING_OLD = "Department for Homes and Places"
 HOUSING = "HOUSING"
 
 GRID = [
@@ -26,7 +26,7 @@ GRID = [
     ["Alpha Office 2", None, "100", "90", "98", "88"],
     [None] * 6,
     ["Other departments", None, None, None, None, None],
-    ["Beta Department (excluding agencies) 3", None, "200", "180", "210", "190"],
+    ["Beta Department (without branches) 3", None, "200", "180", "210", "190"],
     [HOUSING_OLD, None, "300", "280", "290", "270"],
     ["New Agency", None, "40", "..", "..", ".."],
     ["Closed Agency", None, "..", "..", "30", "25"],
@@ -39,7 +39,7 @@ GRID = [
 def manifest_row(**changes):
     row = dict(release_id="r1", seq=0, year=2026, quarter=1, source_file="r1.xlsx", sheet_name="Table 9",
                expected_title=TITLE, first_heading=HEADING, na_values=[".."],
-               replacements=[{"old": HOUSING_OLD, "new": HOUSING}], qualifiers=["(excluding agencies)"])
+               replacements=[{"old": HOUSING_OLD, "new": HOUSING}], qualifiers=["(without branches)"])
     row.update(changes)
     return row
 

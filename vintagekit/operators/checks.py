@@ -169,13 +169,15 @@ def _release_keys(figures: DataFrame) -> DataFrame:
             .select("release_id", "original", "year", "quarter", "organisation_name").distinct())
 
 
-def reload_conflicts(figures: DataFrame, store: DataFrame, years: list[int] | None = None) -> DataFrame:
+def reload_conflicts(figures: DataFrame, store: DataFrame, years: list[int] | None = None,
+                     committed: DataFrame | None = None) -> DataFrame:
     """Refuse figures already in the store, or claimed by two releases of one batch.
 
     ``already_loaded``: stored rows of either vintage at a release's new period, or restated rows
     at its previous period, under the release's own names (the store mixes publishers, and the
     shared total row is left out). ``duplicate_in_batch``: another release has a figure with the
-    same name, period and vintage.
+    same name, period and vintage. Figures in ``committed``, from releases of this batch that are stored
+    already, count for the second check only.
     """
     keys = _release_keys(figures)
     # A batch covers few quarters: with ``years`` (the batch's years, one entry per distinct
@@ -196,11 +198,16 @@ def reload_conflicts(figures: DataFrame, store: DataFrame, years: list[int] | No
         F.col("_n").cast("string")))
     # Releases sharing a key: collapse keys to their distinct release sets first, so pairs are
     # emitted once per distinct set rather than once per shared figure.
-    sets = (keys.groupBy("organisation_name", "year", "quarter", "original")
+    batch = keys
+    if committed is not None:
+        batch = keys.unionByName(_release_keys(committed if years is None else committed.filter(F.col("year").isin(years))))
+    sets = (batch.groupBy("organisation_name", "year", "quarter", "original")
             .agg(F.array_sort(F.collect_set("release_id")).alias("_rs"))
             .filter(F.size("_rs") > 1).select("_rs").distinct())
     pairs = (sets.select(F.explode("_rs").alias("release_id"), "_rs")
              .select("release_id", F.explode("_rs").alias("_other"))
              .filter(F.col("_other") != F.col("release_id")).distinct())
+    if committed is not None:
+        pairs = pairs.join(keys.select("release_id").distinct(), "release_id", "left_semi")
     dup = violation(pairs, "duplicate_in_batch", F.col("_other"))
     return loaded.unionByName(dup)

@@ -3,13 +3,13 @@ merge corrected figures, and summarise what a load appends.
 
 Store layout under ``out_root``::
 
-    figures/batch=<release_id>/   committed rows of one release (the folder is the commit record)
-    violations/run=<run_id>/      every violation found by the run
-    quarantine/run=<run_id>/      releases refused by the run, with the failed checks
-    load_summary/run=<run_id>/    appended rows per release, period and vintage
-    _staging/run=<run_id>/        rows written before publication (never read as the store)
+    figures/run=<id>/             committed rows of one load, which also tell which releases are loaded
+    figures/_staging/             rows written before their load is committed (never read as the store)
+    violations/run=<id>/          every violation found by the load
+    quarantine/run=<id>/          releases refused by the load, with the failed checks
+    load_summary/run=<id>/        appended rows per release, period and vintage
 
-The store as a whole is the base table plus every committed ``batch=`` folder.
+The store as a whole is the base table plus the rows of every committed load.
 """
 
 from __future__ import annotations
@@ -18,9 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ByteType, IntegerType, ShortType, StringType, StructField, StructType,
-)
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from vintagekit.operators.checks import ERROR
 from vintagekit.config import MAX_NAME_LENGTH
@@ -35,14 +33,8 @@ from vintagekit.sources.workbooks import decode_listed
 
 BATCH_COLUMNS = ["release_id", "row_idx", "id", "year", "quarter", "organisation_id",
                  "organisation_name", "headcount", "fte", "original"]
-BATCH_FILE_SCHEMA = StructType([
-    StructField("row_idx", IntegerType()), StructField("id", StringType()),
-    StructField("year", ShortType()), StructField("quarter", ByteType()),
-    StructField("organisation_id", StringType()), StructField("organisation_name", StringType()),
-    StructField("headcount", IntegerType()), StructField("fte", IntegerType()),
-    StructField("original", StringType()),
-])
 FIGURE_COLUMNS = [f.name for f in FIGURES_SCHEMA.fields]
+MERGE_KEY = ["organisation_name", "year", "quarter", "original"]
 # Stored figure types, led by the release and sheet row each figure came from.
 BATCH_SCHEMA = StructType([StructField("release_id", StringType()), StructField("row_idx", IntegerType())]
                           + list(FIGURES_SCHEMA.fields))
@@ -69,41 +61,38 @@ def summarise_load(batch: DataFrame) -> DataFrame:
 
 
 def load_releases(inputs: ReleaseInputs, out_root: str, resume: bool = False) -> DataFrame:
-    """Validate every release, write the violations and quarantine, and append each valid
-    release's rows atomically. Returns the rows this run appended.
+    """Validate every release, write the violations and quarantine, and append the valid releases'
+    rows atomically. Returns the rows this run appended.
 
     Releases are checked against the store and everything loaded under ``out_root`` before, so the
     same figures are refused under any release id.
 
-    With ``resume=True`` releases already committed under ``out_root`` (by a run that stopped part
-    way) are skipped, and the checks still run against ``inputs.store`` as it was before that
-    load, so the store ends exactly as after one uninterrupted run.
+    With ``resume=True`` the releases committed under ``out_root`` count as part of this load: their
+    sheets are not processed again, and the others are checked against ``inputs.store`` and for
+    figures they share with them, so the store ends exactly as after one uninterrupted run.
     """
     spark = inputs.manifest.sparkSession
     run = f"run={uuid.uuid4().hex[:16]}"
     figures_root = f"{out_root}/figures"
-    if not resume:
+    loaded = sinks.read_batches(spark, figures_root, BATCH_SCHEMA)
+    if resume:
+        inputs = inputs.after(loaded)
+    else:
         inputs.store = read_store(inputs.store, out_root)
     violations = sinks.write_table(inputs.violations(), f"{out_root}/violations/{run}")
     quarantine = (violations.filter(F.col("severity") == ERROR).groupBy("release_id")
                   .agg(F.array_sort(F.collect_set("check")).alias("checks")))
     sinks.write_table(quarantine, f"{out_root}/quarantine/{run}")
-    batch = batch_rows(inputs, violations)
-    done = sinks.committed_releases(spark, figures_root) if resume else []
-    if done:
-        batch = batch.filter(~F.col("release_id").isin(done))
-    staging = f"{out_root}/_staging/{run}"
-    sinks.stage_releases(batch, staging)
-    published = sinks.publish_releases(spark, staging, figures_root)
-    appended = sinks.read_batches(spark, figures_root, BATCH_FILE_SCHEMA, published)
+    batch = batch_rows(inputs, violations).join(loaded.select("release_id").distinct(), "release_id", "left_anti")
+    folder = sinks.commit_batch(spark, figures_root, sinks.stage_batch(batch, figures_root))
+    appended = spark.read.schema(BATCH_SCHEMA).parquet(folder)
     sinks.write_table(summarise_load(appended), f"{out_root}/load_summary/{run}")
     return appended.select(*BATCH_COLUMNS)
 
 
 def read_store(base: DataFrame, out_root: str) -> DataFrame:
-    """The store after loads into ``out_root``: base rows plus every committed release."""
-    spark = base.sparkSession
-    batches = sinks.read_batches(spark, f"{out_root}/figures", BATCH_FILE_SCHEMA)
+    """The store after loads into ``out_root``: base rows plus those of every committed load."""
+    batches = sinks.read_batches(base.sparkSession, f"{out_root}/figures", BATCH_SCHEMA)
     return base.select(*FIGURE_COLUMNS).unionByName(batches.select(*FIGURE_COLUMNS))
 
 
@@ -156,7 +145,7 @@ def upsert_batch(store: DataFrame, batch: DataFrame, manifest: DataFrame) -> Dat
     release (larger ``seq``, then larger ``row_idx``) wins. Stored rows with a NULL name never
     match. The batch is small next to the store, so its keys are a lookup for an anti join.
     """
-    key = ["organisation_name", "year", "quarter", "original"]
+    key = MERGE_KEY
     seq = manifest.select("release_id", "seq")
     b = batch.join(seq, "release_id", "left")
     w = Window.partitionBy(*key).orderBy(F.col("seq").desc(), F.col("row_idx").desc())
@@ -169,19 +158,27 @@ def upsert_batch(store: DataFrame, batch: DataFrame, manifest: DataFrame) -> Dat
 
 def upsert_release_figures(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge corrected release figures into the store instead of refusing the reload; releases
-    with other errors are still excluded. The merge starts from the current version under
-    ``store_root``, or from the stored table if there is none yet. The new table replaces the store atomically, and the
-    numbers of inserted and replaced rows are written beside it."""
+    with other errors are still excluded.
+
+    The first merge under ``store_root`` starts from the stored table and writes all of it. Later ones
+    start from the current version and rewrite only the years that the releases touch. The new
+    version replaces the old one atomically, and the numbers of inserted and replaced rows are
+    written beside it."""
     inputs = ReleaseInputs.from_tables(spark, tables_dir)
     batch = cut_lineage(batch_rows(inputs, inputs.violations(reload_check=False)))
     store_root = store_root or scratch_dir(spark, "figure-store")
-    stored = (sinks.read_current(spark, store_root, FIGURES_SCHEMA) if sinks.current_version(spark, store_root)
-              else inputs.store)
-    new = upsert_batch(stored, batch, inputs.manifest)
-    version = sinks.replace_figures(new, store_root)
+    before = sinks.current_version(spark, store_root)
+    if before:
+        stored = sinks.read_current(spark, store_root, FIGURES_SCHEMA)
+        years = [r.year for r in batch.select("year").distinct().collect() if r.year is not None]
+        new = upsert_batch(stored.where(F.col("year").isin(years)), batch, inputs.manifest)
+        version = sinks.replace_years(new, store_root, before, years)
+    else:
+        stored = inputs.store
+        version = sinks.replace_figures(upsert_batch(stored, batch, inputs.manifest), store_root, before)
     published = sinks.read_current(spark, store_root, FIGURES_SCHEMA)
-    inserted = published.join(batch.select("id"), "id", "left_semi").count()
-    replaced = stored.count() - (published.count() - inserted)
+    inserted = batch.select(*MERGE_KEY).distinct().count()
+    replaced = stored.count() + inserted - published.count()
     counts = spark.createDataFrame([(inserted, replaced)], "inserted long, replaced long")
     sinks.write_table(counts, f"{store_root}/_upsert_counts/{version}")
     return published

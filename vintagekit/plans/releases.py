@@ -35,6 +35,7 @@ class ReleaseInputs:
         self.grid = distinct_rows(grid)
         self.organisation = organisation
         self.store = store
+        self.loaded: DataFrame | None = None
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
@@ -47,6 +48,14 @@ class ReleaseInputs:
         manifest = select_releases(t.release_manifest, which)
         return cls(manifest, t.release_grid, t.organisation, t.staff_figures, materialise)
 
+    def after(self, loaded: DataFrame) -> ReleaseInputs:
+        """The inputs of the rest of a load, of which the releases in ``loaded`` are done."""
+        done = loaded.select("release_id").distinct()
+        rest = ReleaseInputs(self.manifest.join(done, "release_id", "left_anti"), self.raw_grid.join(done, "release_id", "left_anti"),
+                             self.organisation, self.store, self.materialise, self.keep_resolved)
+        rest.loaded = loaded
+        return rest
+
     def _memo(self, key, build, keep: bool = False):
         """Build a derived table once; ``keep`` checkpoints it into the shared folder, so the many
         checks that read it neither recompute it nor depend on a long lineage."""
@@ -101,7 +110,7 @@ class ReleaseInputs:
              .unionByName(checks.name_lengths(self.data_rows, MAX_NAME_LENGTH))
              .unionByName(checks.unresolved(self.resolved)))
         if reload_check:
-            v = v.unionByName(checks.reload_conflicts(self.figures, self.store, self.batch_years()))
+            v = v.unionByName(checks.reload_conflicts(self.figures, self.store, self.batch_years(), self.loaded))
         return v
 
 

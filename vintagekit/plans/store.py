@@ -166,7 +166,8 @@ def dedupe_stored_figures(spark: SparkSession, tables_dir: str, store_root: str
     version switch, and the published version is returned.
     """
     store_root = store_root or scratch_dir(spark, "figure-store")
-    replace_figures(cut_lineage(dedupe_figures(_stored(spark, tables_dir, store_root))), store_root)
+    before = current_version(spark, store_root)
+    replace_figures(dedupe_figures(_stored(spark, tables_dir, store_root)), store_root, before)
     return read_current(spark, store_root, FIGURES_SCHEMA)
 
 
@@ -188,9 +189,10 @@ def reresolve_stored_figures(spark: SparkSession, tables_dir: str, store_root: s
     and replaces it atomically. Rows resolved and still unresolved are counted per name beside it.
     """
     store_root = store_root or scratch_dir(spark, "figure-store")
+    before = current_version(spark, store_root)
     stored = _stored(spark, tables_dir, store_root)
     filled = cut_lineage(fill_missing_ids(stored, Tables(spark, tables_dir).organisation), "filled-ids")
-    version = replace_figures(filled.drop("was_missing"), store_root)
+    version = replace_figures(filled.drop("was_missing"), store_root, before)
     counts = filled.where("was_missing").groupBy("organisation_name").agg(
         F.count("organisation_id").alias("resolved"), F.count_if(F.col("organisation_id").isNull()).alias("unresolved"))
     write_table(counts, f"{store_root}/_resolved_counts/{version}")

@@ -6,7 +6,7 @@ namespace). Object stores without atomic rename (plain S3) need a table format i
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,35 +40,30 @@ def list_names(spark: SparkSession, path: str, directories: bool = True) -> list
                   if bool(s.isDirectory()) == directories)
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of ``column=value`` folders under ``path``, unescaped."""
-    prefix = column + "="
-    return [unquote(n[len(prefix):]) for n in list_names(spark, path) if n.startswith(prefix)]
-
-
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.mkdirs(p)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically move ``src`` to a new name ``dst``; refuses when ``dst`` exists."""
-    fs, s = _fs(spark, src)
-    d = _path(spark, dst)
-    if fs.exists(d):
-        return False
-    fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Atomically move ``src`` to the new name ``dst``; fails if ``dst`` exists."""
+    jvm, source, target = spark.sparkContext._jvm, _path(spark, src), _path(spark, dst)
+    hadoop = jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target.getParent())
+    context.rename(source, target, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file at ``path`` atomically: write a hidden temporary file, then rename it."""
+    """Create a small file at ``path`` with all its text at once; fails if the file exists."""
     fs, p = _fs(spark, path)
-    tmp = _path(spark, f"{p.getParent().toString()}/_tmp.{p.getName()}")
-    out = fs.create(tmp, False)
+    draft = f"{p.getParent().toString()}/_{uuid.uuid4().hex}"
+    out = fs.create(_path(spark, draft), False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if not fs.rename(tmp, p):
-        fs.delete(tmp, False)
-        raise FileExistsError(path)
+    rename(spark, draft, path)
+
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()

@@ -1,86 +1,74 @@
 """Atomic writes for the figure store.
 
-* ``stage_releases`` + ``publish_releases``: one folder per release, written under a staging
-  folder and then renamed to ``batch=<release_id>``. A release's rows become visible all at once,
-  and an existing ``batch=`` folder is the durable record that the release is committed.
-* ``publish_snapshot`` / ``read_current``: whole-table replacement. Each version is written to
-  its own folder and becomes current when its commit marker appears; readers take the newest
-  committed version, so they never see a partial table.
+* ``stage_batch`` + ``commit_batch``: the rows of one load, written out of readers' sight and then
+  renamed into place. One rename makes all its releases visible at once, and the committed rows
+  themselves are the durable record of which releases are loaded.
+* ``publish_snapshot`` / ``read_current``: whole-table replacement. Versions are numbered; one becomes
+  current when its commit file appears, which lists the folders that make up the table. Readers never
+  see a partial table, and of two writers that started from one version only the first succeeds.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from vintagekit.sources import files
 
-BATCH_COLUMN = "batch"
-PUBLISH_THREADS = 16
 
+def stage_batch(batch: DataFrame, root: str, key: str = "release_id") -> str:
+    """Write a batch where readers of ``root`` don't see it; returns the name to commit it by.
 
-def stage_releases(batch: DataFrame, staging: str, key: str = "release_id") -> None:
-    """Write a batch under ``staging``, one folder per release (invisible to store readers)."""
-    batch.write.mode("error").partitionBy(key).parquet(staging)
-
-
-def publish_releases(spark: SparkSession, staging: str, figures_root: str,
-                     release_ids: list[str] | None = None, key: str = "release_id") -> list[str]:
-    """Rename each staged release folder to ``figures_root/batch=<id>``; one rename per release.
-
-    Releases already committed are left alone. Returns the ids published by this call.
+    Rows of one release lie together, while Spark splits a release too large for one task.
     """
-    prefix = key + "="
-    wanted = None if release_ids is None else set(release_ids)
-    todo = [n[len(prefix):] for n in files.list_names(spark, staging)
-            if n.startswith(prefix) and (wanted is None or unquote(n[len(prefix):]) in wanted)]
-    files.mkdirs(spark, figures_root)
+    run = f"run={uuid.uuid4().hex}"
+    batch.hint("rebalance", key).write.mode("error").parquet(f"{root}/_staging/{run}")
+    return run
 
-    def publish(value: str) -> str | None:
-        moved = files.rename(spark, f"{staging}/{prefix}{value}", f"{figures_root}/{BATCH_COLUMN}={value}")
-        return unquote(value) if moved else None
 
-    # Renames are metadata calls; a few in flight at once keep large batches from queueing.
-    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
-        return sorted(v for v in pool.map(publish, todo) if v is not None)
+def commit_batch(spark: SparkSession, root: str, run: str) -> str:
+    """Make a staged batch visible, all of it at once; returns its folder."""
+    files.rename(spark, f"{root}/_staging/{run}", f"{root}/{run}")
+    return f"{root}/{run}"
 
 
-def committed_releases(spark: SparkSession, figures_root: str) -> list[str]:
-    """Ids of the releases whose rows are committed under ``figures_root``."""
-    return files.partition_values(spark, figures_root, BATCH_COLUMN)
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of every batch committed under ``root``."""
+    if not any(n.startswith("run=") for n in files.list_names(spark, root)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/run=*")
 
 
-def read_batches(spark: SparkSession, figures_root: str, schema: StructType,
-                 release_ids: list[str] | None = None) -> DataFrame:
-    """Committed release rows (all, or only ``release_ids``) with ``release_id`` restored."""
-    full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, StringType())])
-    if not committed_releases(spark, figures_root) or (release_ids is not None and not release_ids):
-        return spark.createDataFrame([], full).withColumnRenamed(BATCH_COLUMN, "release_id")
-    df = spark.read.schema(full).parquet(figures_root)
-    if release_ids is not None:
-        df = df.filter(F.col(BATCH_COLUMN).isin(list(release_ids)))
-    return df.withColumnRenamed(BATCH_COLUMN, "release_id")
+def publish_snapshot(df: DataFrame, root: str, after: str | None, partition_by: str | None = None,
+                     kept: Iterable[str] = ()) -> str:
+    """Write ``df`` as the version of the table at ``root`` that follows ``after``, and make it current.
 
-
-def publish_snapshot(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and make it current atomically."""
+    ``after`` is the version that ``df`` was made from, None for none. If another writer has published
+    a version since, this fails and changes nothing. ``kept`` names folders of earlier versions that
+    stay part of the table, as ``current_folders`` lists them.
+    """
     spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("error").partitionBy(*partition_by).parquet(f"{root}/data/{version}")
-    files.write_marker(spark, f"{root}/_commits/{version}")
+    version = f"{int(after or 0) + 1:010d}"
+    folder = f"version={version}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("error")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{root}/data/{folder}")
+    written = [folder]
+    if partition_by:
+        written = [f"{folder}/{n}" for n in files.list_names(spark, f"{root}/data/{folder}") if n.startswith(f"{partition_by}=")]
+    files.write_marker(spark, f"{root}/_commits/{version}", "\n".join([*kept, *written]))
     return version
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    versions = [n for n in files.list_names(spark, f"{root}/_commits", directories=False)
-                if not n.startswith("_")]
-    return max(versions) if versions else None
+    return max((n for n in files.list_names(spark, f"{root}/_commits", directories=False) if n.isdigit()), default=None)
+
+
+def current_folders(spark: SparkSession, root: str, version: str) -> list[str]:
+    """The folders that make up a version of the table; a partitioned one has some for each value."""
+    return files.read_text(spark, f"{root}/_commits/{version}").split()
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
@@ -88,26 +76,30 @@ def read_current(spark: SparkSession, root: str, schema: StructType | None = Non
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
+    paths = [f"{root}/data/{n}" for n in current_folders(spark, root, version)]
     if schema is None:
-        return spark.read.parquet(f"{root}/data/{version}")
-    return spark.read.schema(schema).parquet(f"{root}/data/{version}").select(*schema.fieldNames())
-
-
-def replace_table(df: DataFrame, root: str) -> str:
-    """Replace the whole table at ``root``: readers see the old or the new version, never a mix."""
-    return publish_snapshot(df, root)
+        return spark.read.option("basePath", f"{root}/data").parquet(*paths).drop("version")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*paths).select(*schema.fieldNames())
 
 
-def replace_figures(df: DataFrame, root: str) -> str:
+def replace_figures(df: DataFrame, root: str, after: str | None, kept: Iterable[str] = ()) -> str:
     """Replace a figure table, clustered for quarter-bounded reads.
 
-    Rows are range-partitioned on (year, quarter, organisation_id, id), so each task writes a
-    contiguous slice (the unique id splits even the largest organisation-quarter) and files are
-    written per ``year`` folder: a reader filtering on years skips the other folders entirely,
-    and within a folder the Parquet statistics on quarter and organisation stay tight.
+    Each quarter's rows lie together, sorted by organisation, in files per ``year`` folder: a reader
+    filtering on years skips the other folders entirely, and Parquet statistics skip other quarters.
+    ``df`` is evaluated once, and Spark splits quarters too large for one task.
     """
-    clustered = df.repartitionByRange("year", "quarter", "organisation_id", "id")
-    return publish_snapshot(clustered, root, partition_by=("year",))
+    clustered = df.hint("rebalance", "year", "quarter").sortWithinPartitions("year", "quarter", "organisation_id")
+    return publish_snapshot(clustered, root, after, "year", kept)
+
+
+def replace_years(df: DataFrame, root: str, after: str, years: Iterable[int]) -> str:
+    """Replace the given years of a figure table by ``df``; files of other years are kept as they are."""
+    replaced = {f"year={y}" for y in years}
+    kept = [n for n in current_folders(df.sparkSession, root, after) if n.rsplit("/", 1)[-1] not in replaced]
+    return replace_figures(df, root, after, kept)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

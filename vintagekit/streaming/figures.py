@@ -56,7 +56,8 @@ def start_period_counts(figures: DataFrame, out_root: str, available_now: bool =
     counts = figures.groupBy("year", "quarter", "original").agg(F.count(F.lit(1)).alias("n_rows"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        sinks.publish_snapshot(batch, f"{out_root}/table")
+        table = f"{out_root}/table"
+        sinks.publish_snapshot(batch, table, sinks.current_version(batch.sparkSession, table))
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(publish), available_now,
                 f"{out_root}/_checkpoint", trigger_seconds)
