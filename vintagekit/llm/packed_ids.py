@@ -25,6 +25,7 @@ from vintagekit.llm.common import Memo, file_system, id_splits, map_in_arrow, ne
 from vintagekit.runtime import cut_lineage
 
 BLOCK_IDS = 1 << 16
+WORDS_KEPT = 800_000          # distinct words whose ids a worker remembers, about 150 bytes each
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -141,27 +142,36 @@ class CachedEncoder:
         self.size, self.model, characters = tokenizer.get_vocab_size(), tokenizer.model, byte_characters()
         self.letters = {b: characters[b] for b in range(256)}
         self.encode = lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        self.first, self.later = Memo(self.encode, 50_000), Memo(self._after_space)
+        self.first = Memo(lambda piece: self._encode_piece(piece, ""), WORDS_KEPT // 4)
+        self.later = Memo(lambda piece: self._encode_piece(piece, " "), WORDS_KEPT)
         self.marks = {mark: self.encode(mark) for mark in ".,"}
+        self.line_end = self.encode("\n")
 
-    def _after_space(self, piece: str) -> bytes | None:
-        """Ids of a piece and the space before it; ``None`` if the space may not be a lone one."""
+    def _encode_piece(self, piece: str, space: str) -> bytes | None:
+        """Ids of a piece and the space before it, if any; ``None`` if that may not be a lone one."""
         if piece.isalpha():             # one word for the tokenizer, so its model can have it directly
-            tokens = self.model.tokenize("".join(map(self.letters.__getitem__, b" " + piece.encode())))
+            tokens = self.model.tokenize("".join(map(self.letters.__getitem__, (space + piece).encode())))
             return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-        if not piece or piece[0].isspace() or piece[-1].isspace():
+        if space and (not piece or piece[0].isspace() or piece[-1].isspace()):
             return None
-        if piece[-1] in self.marks and piece[:-1].isalpha():        # letters and marks are never one token
-            return self.later[piece[:-1]] + self.marks[piece[-1]]
-        return self.encode(" " + piece)
+        known = self.later if space else self.first
+        if piece[-1:] in self.marks and piece[:-1].isalpha():       # letters and marks are never one token
+            return known[piece[:-1]] + self.marks[piece[-1]]
+        start, *lines = piece.split("\n")
+        if lines and all(p and not p[0].isspace() and not p[-1].isspace() for p in (start, *lines)):
+            return self.line_end.join([known[start], *map(self.first.__getitem__, lines)])   # a lone line end is a token
+        return self.encode(space + piece)
 
     def ids(self, text: str) -> np.ndarray:
         first, *later = text.split(" ")
-        found = [self.first[first], *map(self.later.__getitem__, later)]
-        if None in found or first[-1:].isspace() or not first:
+        try:
+            found = None if not first or first[-1].isspace() else b"".join([self.first[first], *map(self.later.__getitem__, later)])
+        except TypeError:                # a piece was None
+            found = None
+        if found is None:
             first, *later = LONE_SPACE.split(text)
-            found = [self.encode(first), *(self.encode(" " + piece) for piece in later)]
-        return np.frombuffer(b"".join(found), "<u4")
+            found = b"".join([self.encode(first), *(self.encode(" " + piece) for piece in later)])
+        return np.frombuffer(found, "<u4")
 
 
 def write_packed(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None,
