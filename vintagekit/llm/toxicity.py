@@ -3,13 +3,17 @@
 A compressor that has seen a word before stores it in fewer bytes. Two zstandard dictionaries are
 built from labelled texts: one of ordinary text, and one that also holds the wordings typical of
 toxic text. How many bytes the second saves on a window, against its length, tells how toxic the
-window is; a text is as toxic as its worst window. The saving is calibrated to a probability.
+window is. A window is a word or its beginning, as inflected and compound words share those. One
+whole word can make a text toxic, and so can two words that only begin alike: the largest saving on
+a whole word and the mean of the two largest on any windows are each calibrated to a probability,
+and the higher one counts.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,7 +25,9 @@ from vintagekit.llm.common import Memo, arrow_udf, resident, utf8
 
 TOXIC_ROWS, ORDINARY_ROWS = 2_000, 4_000     # labelled texts that a model is fitted on, about
 DICTIONARY_BYTES = 8_192
-TYPICAL_SHARE = 0.25      # evidence that a toxic wording needs, against the strongest one's
+LEAST_EXCESS = 10         # how many times as frequent a toxic wording is in toxic text as in ordinary text
+CHANCE = 0.05             # probability that chance alone makes any wording typical
+BEGINNINGS = range(4, 32) # lengths in bytes of the beginnings that words may share
 STEPS = 20                # savings are calibrated in steps of 1 / STEPS
 
 #: Letters, digits and bytes beyond ASCII as they are, with A-Z as a-z; others as spaces.
@@ -32,7 +38,7 @@ WORD_BYTES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 class ToxicityModel:
     ordinary: bytes               # dictionary contents
     toxic: bytes
-    scores: tuple[float, ...]     # probability at each calibrated saving
+    scores: tuple[tuple[float, ...], ...]     # probability at each step of each of a text's distances
 
 
 def window(word: bytes) -> bytes:
@@ -50,8 +56,13 @@ def compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
+def beginnings(word: bytes) -> list[bytes]:
+    return [word[:n] for n in BEGINNINGS if n < len(word)]
+
+
 class Distance:
-    """The largest share of a window that the toxic dictionary saves, from 0 to 1."""
+    """The largest share of a whole word that the toxic dictionary saves in a text, and the mean of the
+    two largest shares of windows in different words, each from 0 to 1."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
         plain, marked = compressor(ordinary), compressor(toxic)
@@ -60,18 +71,25 @@ class Distance:
             text = window(word)
             return (len(plain.compress(text)) - len(marked.compress(text))) / (len(word) + 1)
 
-        self.savings = Memo(saving)
+        def largest(word: bytes) -> tuple[float, float]:
+            whole = min(1.0, max(0.0, windows[word]))
+            return whole, min(1.0, max([whole, *map(windows.__getitem__, beginnings(word))])) if whole else 0.0
+
+        windows = Memo(saving)
+        self.savings = Memo(largest)
 
-    def __call__(self, text: bytes) -> float:
-        words = set(text.translate(WORD_BYTES).split())
-        return min(1.0, max(0.0, max(map(self.savings.__getitem__, words), default=0.0)))
+    def __call__(self, text: bytes) -> tuple[float, float]:
+        found = [s for s in map(self.savings.__getitem__, set(text.translate(WORD_BYTES).split())) if s[0]]
+        return max((whole for whole, _ in found), default=0.0), sum(heapq.nlargest(2, (s for _, s in found))) / 2
 
 
-def typical_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Words that mark toxic texts, the strongest last.
+def typical_wordings(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Words and beginnings of words that mark toxic texts, the strongest last.
 
     A word counts once for each word it follows, so many copies of one text carry no more weight
-    than the text. The log-likelihood ratio measures how far its share is above that in ordinary text.
+    than the text. The log-likelihood ratio tells whether a wording's share in toxic text is above
+    that in ordinary text by more than chance, whatever other wordings reach. The strongest wording
+    is taken first, and words that hold it no longer count for others.
     """
     def contexts(texts: list[bytes]) -> Counter:
         pairs = set()
@@ -80,12 +98,44 @@ def typical_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
             pairs.update(zip([b"", *words], words))
         return Counter(word for _, word in pairs)
 
-    here, there = contexts(toxic), contexts(ordinary)
-    n_here, n_there = sum(here.values()), max(1, sum(there.values()))
-    excess = {w: math.log(n / n_here) - math.log((there[w] + 0.5) / n_there) for w, n in here.items()}
-    evidence = {w: here[w] * e for w, e in excess.items() if e > math.log(10)}
-    least = TYPICAL_SHARE * max(evidence.values(), default=0)
-    return sorted((w for w, e in evidence.items() if e >= least), key=lambda w: (evidence[w], w))
+    words, others = contexts(toxic), contexts(ordinary)
+    n_here, n_there = sum(words.values()), max(1, sum(others.values()))
+    wordings = lambda word: [*beginnings(word), word + b" "]       # the space tells a word from a beginning
+    here, there, holders = Counter(), Counter(), defaultdict(list)
+    for word, n in words.items():
+        for w in wordings(word):
+            here[w] += n
+            holders[w].append(word)
+    for word, n in others.items():
+        for w in wordings(word):
+            if w in here:
+                there[w] += n
+
+    def evidence(w: bytes) -> float:
+        a, b = here[w], there[w]
+        if a * n_there <= LEAST_EXCESS * (b + 0.5) * n_here:
+            return 0.0
+        share = (a + b) / (n_here + n_there)
+        return 2 * (a * math.log(a / n_here / share) + (b * math.log(b / n_there / share) if b else 0.0))
+
+    least = 2 * math.log(max(1, len(here)) / CHANCE)
+    waiting = [(-e, -len(w), w) for w in here if (e := evidence(w)) > least]
+    heapq.heapify(waiting)
+    found, explained = [], set()
+    while waiting:
+        before, length, w = heapq.heappop(waiting)
+        now = evidence(w)
+        if now != -before:                       # some of its words have been explained since
+            if now > least:
+                heapq.heappush(waiting, (-now, length, w))
+            continue
+        found.append(w.strip())
+        for word in set(holders[w]) - explained:
+            explained.add(word)
+            for part in wordings(word):
+                here[part] -= words[word]
+                there[part] -= others[word]
+    return found[::-1]
 
 
 def ordinary_dictionary(texts: list[bytes]) -> bytes:
@@ -127,10 +177,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     rows = sorted((bytes(r.text).lower(), r.toxic) for r in found)
     toxic, ordinary = [t for t, y in rows if y], [t for t, y in rows if not y]
     common = b" " * 16 + ordinary_dictionary(ordinary)
-    typical = b"".join(map(window, typical_words(toxic, ordinary)))
+    typical = b"".join(map(window, typical_wordings(toxic, ordinary)))
     model = ToxicityModel(b" " * len(typical) + common, typical + common, ())
     distance = Distance(model.ordinary, model.toxic)
-    return ToxicityModel(model.ordinary, model.toxic, calibrate([distance(t) for t, _ in rows], [y for _, y in rows]))
+    labels_found, distances = [y for _, y in rows], [distance(t) for t, _ in rows]
+    return ToxicityModel(model.ordinary, model.toxic, tuple(calibrate([d[k] for d in distances], labels_found) for k in range(2)))
 
 
 def toxicity_column(text: Column, model: ToxicityModel) -> Column:
@@ -139,5 +190,6 @@ def toxicity_column(text: Column, model: ToxicityModel) -> Column:
     @arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
         distance = resident(Distance, model.ordinary, model.toxic)
-        return pa.array([model.scores[round(distance(t) * STEPS)] for t in texts.to_pylist()], pa.float64())
+        score = lambda text: max(s[round(d * STEPS)] for s, d in zip(model.scores, distance(text)))
+        return pa.array(map(score, texts.to_pylist()), pa.float64())
     return run(utf8(text))
