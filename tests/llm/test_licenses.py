@@ -33,3 +33,24 @@ def test_notices_need_their_key_phrase(spark):
     found = {r.id: r.labels for r in licenses.scan_licences(documents(spark, texts)).collect()}
     assert found == {0: "apache,apache-2.0", 1: "apache,apache-2.0", 2: "apache", 3: "cc-by,cc-by-nc"}
     assert licenses.scan_licences(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_full_texts_without_their_titles(spark):
+    texts = {
+        "mit": """Copyright (c) 2020 A. Holder
+            Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+            documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+            the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software""",
+        "bsd,bsd-3": """# Redistribution and use in source and binary forms, with or without
+            # modification, are permitted provided that the following conditions are met:
+            # 3. Neither the name of A. Holder nor the names of its contributors may be used to endorse or promote
+            # products derived from this software without specific prior written permission.""",
+        "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+            granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        "mpl-2.0": """Covered Software is provided under this License on an "as is" basis, without warranty of any kind, either
+            expressed, implied, or statutory, including, without limitation, warranties that it is free of defects""",
+        "": "Permission is hereby granted to any person to use this software, provided that the conditions are met.",
+    }
+    found = {r.id: r for r in licenses.scan_licences(documents(spark, list(texts.values()))).collect()}
+    assert [found[i].labels for i in range(len(texts))] == list(texts)
+    assert all((found[i].score > 0) == bool(label) and found[i].n_base == 0 for i, label in enumerate(texts))

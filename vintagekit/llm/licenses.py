@@ -1,14 +1,14 @@
 """License statements found through a positional index of rare words.
 
-Each template is a run of words. Its postings say at which offset each word stands, so a rare word
-found at some position proposes where the template would start; the proposals of its rarest words
-are put together and the words around them compared. A text carries a template's label if enough of
-its words stand in place and its key phrase is complete.
+Each template is a run of words: a phrase, a notice, or a passage of a licence's full text. Its
+postings say at which offset each word stands, so a rare word found at some position proposes where
+the template would start; the proposals of its key phrase's rarest words are put together and the
+words around them compared. A text carries a template's label if enough of its words stand in place
+and its key phrase is complete.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vintagekit.llm.common import arrow_udf, utf8
 from vintagekit.runtime import cut_lineage
 
-LOOKED_UP = 2            # rarest words of a template that propose a place for it
+LOOKED_UP = 2            # rarest words of a key phrase that propose a place for its template
 LEAST_COVERED = 0.8      # share of a template's words that must stand in place
 
 #: Label of each phrase that names a licence wherever it stands.
@@ -40,6 +40,48 @@ NOTICES = [
     ("mit", "released under the mit license", "mit license"),
 ]
 
+#: The same for passages of full texts and standard headers. Each lies between the places where
+#: names, numbers and lists differ from copy to copy, and only in the licence that it labels.
+PASSAGES = [
+    ("agpl-3", "gnu affero general public license as published by the free software foundation either version 3 of the license", "gnu affero general public license as published"),
+    ("agpl-3", "the gnu affero general public license is a free copyleft license for software and other kinds of works", "gnu affero general public license is a free copyleft license"),
+    ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0", "apache org licenses license 2 0"),
+    ("apache-2.0", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce prepare derivative works of", "each contributor hereby grants to you a perpetual worldwide"),
+    ("apache-2.0", "you must cause any modified files to carry prominent notices stating that you changed the files", "any modified files to carry prominent notices stating that you changed"),
+    ("artistic", "the intent of this document is to state the conditions under which a package may be copied", "conditions under which a package may be copied"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation", "redistributions in binary form must reproduce the above copyright notice this list"),
+    ("bsd-3", "contributors may be used to endorse or promote products derived from this software without specific prior written permission", "may be used to endorse or promote products derived from this software"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", "any person or organization obtaining a copy of the software"),
+    ("cc-by", "creative commons attribution 4 0 international", "creative commons attribution 4 0"),
+    ("cc-by", "creative commons attribution 3 0", "creative commons attribution 3 0"),
+    ("cc-by-nc", "creative commons attribution noncommercial", "creative commons attribution noncommercial"),
+    ("cc-by-nc", "creative commons attribution non commercial", "creative commons attribution non commercial"),
+    ("cc-by-sa", "creative commons attribution sharealike", "creative commons attribution sharealike"),
+    ("cc-by-sa", "creative commons attribution share alike", "creative commons attribution share alike"),
+    ("cc0", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders all of affirmer s copyright and related rights", "unconditionally waives abandons and surrenders"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license", "eclipse public license"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license", "gnu free documentation license"),
+    ("gpl-1", "a work based on the program means either the program or any work containing the program or a portion of it", "either the program or any work containing the program"),
+    ("gpl-2", "gnu general public license as published by the free software foundation either version 2 of the license", "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-2", "gnu general public license version 2 as published by the free software foundation", "general public license version 2"),
+    ("gpl-2", "the program below refers to any such program or work and a work based on the program means either the program or any derivative work under copyright law", "either the program or any derivative work under copyright law"),
+    ("gpl-3", "gnu general public license as published by the free software foundation either version 3 of the license", "gnu general public license as published by the free software foundation either version 3"),
+    ("gpl-3", "the gnu general public license is a free copyleft license for software and other kinds of works", "gnu general public license is a free copyleft license"),
+    ("gpl-3", "you have permission to link or combine any covered work with a work licensed under version 3 of the gnu affero general public license into a single combined work", "licensed under version 3 of the gnu affero general public license"),
+    ("isc", "distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("lgpl-2", "the library below refers to any such software library or work which has been distributed under these terms", "the library below refers to any such software library"),
+    ("lgpl-2", "lesser general public license as published by the free software foundation either version 2 1 of the license", "lesser general public license as published by the free software foundation either version 2"),
+    ("lgpl-3", "lesser general public license as published by the free software foundation either version 3 of the license", "lesser general public license as published by the free software foundation either version 3"),
+    ("lgpl-3", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license", "lesser general public license incorporates the terms and conditions of version 3"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction", "to deal in the software without restriction"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1", "mozilla public license version 1 1"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "covered software is provided under this license on an as is basis without warranty of any kind either expressed implied or statutory", "covered software is provided under this license on an as is basis"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely", "including commercial applications and to alter it and redistribute it freely"),
+]
+
 #: Bytes of words (digits, letters, all beyond ASCII) as they are with A-Z as a-z; others as spaces.
 WORD_BYTES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256)).lower()
 
@@ -57,15 +99,17 @@ class Template:
         return next(i for i in range(len(self.words)) if self.words[i: i + n] == self.key)
 
 
-def templates(phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str, str]] = NOTICES) -> list[Template]:
+def templates(phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str, str]] = NOTICES + PASSAGES) -> list[Template]:
     split = lambda text: tuple(text.encode().split())
     return ([Template(label, split(p), split(p), True) for p, label in phrases.items()]
             + [Template(label, split(w), split(key), False) for label, w, key in notices])
 
 
-def licence_words(text: Column, vocabulary: list[bytes]) -> Column:
+def licence_words(text: Column, vocabulary: list[bytes], keys: list[tuple[bytes, ...]]) -> Column:
     """``(n_words, words, positions)``: a text's length in words, and which words of the vocabulary
-    (by number) stand where."""
+    (by number) stand where. Texts without any complete key phrase match no template, so theirs are
+    left out."""
+    phrases = sorted({b" %b " % b" ".join(key) for key in keys})
     number = {w: i for i, w in enumerate(vocabulary)}
 
     @arrow_udf("struct<n_words:long,words:array<int>,positions:array<int>>")
@@ -73,7 +117,8 @@ def licence_words(text: Column, vocabulary: list[bytes]) -> Column:
         counts, found, places = [], [], []
         for text in texts.to_pylist():
             words = text.translate(WORD_BYTES).split()
-            at = [i for i, w in enumerate(words) if w in number]
+            spaced = b" %b " % b" ".join(words)
+            at = [i for i, w in enumerate(words) if w in number] if any(p in spaced for p in phrases) else []
             counts.append(len(words))
             places.append(at)
             found.append([number[words[i]] for i in at])
@@ -89,8 +134,8 @@ class LicenceIndex:
         number = {w: i for i, w in enumerate(vocabulary)}
         self.known = [(t, [number[w] for w in t.words], range(t.key_at, t.key_at + len(t.key))) for t in known]
         self.postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for n, (_, words, _) in enumerate(self.known):
-            rarest = sorted(set(words), key=lambda w: -rarity[w])[:LOOKED_UP]
+        for n, (_, words, key) in enumerate(self.known):
+            rarest = sorted({words[i] for i in key}, key=lambda w: -rarity[w])[:LOOKED_UP]
             for offset, word in enumerate(words):
                 if word in rarest:
                     self.postings[word].append((n, offset))
@@ -130,15 +175,14 @@ def scan_licences(docs: DataFrame, known: list[Template] | None = None, id_col:
     comma-joined. ``score`` is the length of the longest statement found, as a share of the longest
     known one. NULL texts count as empty; ids may be NULL or repeat.
 
-    Texts are read once; word frequencies over all of them decide which words are rare.
+    Texts are read once; word frequencies over those with a key phrase decide which words are rare.
     """
     known = templates() if known is None else known
     vocabulary = sorted({w for t in known for w in t.words})
-    words = cut_lineage(docs.select(F.col(id_col).alias("id"), licence_words(F.col(text_col), vocabulary).alias("w"))
+    words = cut_lineage(docs.select(F.col(id_col).alias("id"), licence_words(F.col(text_col), vocabulary, [t.key for t in known]).alias("w"))
                         .select("id", "w.*"), "licence-words")
-    total, *holders = words.agg(F.count("*"), *[F.count(F.when(F.array_contains("words", i), 1))
-                                                for i in range(len(vocabulary))]).first()
-    rarity = [math.log((total + 1) / (n + 1)) for n in holders]
+    holders = dict(words.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().collect())
+    rarity = [-float(holders.get(i, 0)) for i in range(len(vocabulary))]
     kinds = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.float64()]
     names = ["n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     result = pa.struct(list(zip(names, kinds)))
