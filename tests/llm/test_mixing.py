@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.llm.rows import ODD_TEXTS, documents
 from vintagekit.llm import mixing
 
@@ -40,3 +42,15 @@ def test_no_rows_and_no_labels(spark):
     assert mixing.mix(docs.limit(0), labels, {"x": 1, "y": 1}).count() == 0
     with pytest.raises(ValueError):
         mixing.mix(docs, labels.limit(0), {"x": 1})
+
+
+@pytest.mark.parametrize("p, shares, least, rates", [
+    ([[0.55, 0.45], [0.45, 0.55]], [0.54, 0.46], 0.0, [1.8, 0.2]),       # domains overlap, yet the targets can be met
+    ([[0.55, 0.45], [0.45, 0.55]], [0.60, 0.40], 0.0, [2.02, 0.0]),      # out of reach: least squares, 1.02 / 0.505
+    ([[1.0, 0.0], [0.0, 1.0]], [0.75, 0.25], 1.0, [3.15, 1.05]),
+])
+def test_rates_worked_by_hand(spark, p, shares, least, rates):
+    table = spark.createDataFrame([(i, 1000, x) for i, x in enumerate(p)], "i int, tokens long, p array<double>")
+    prices = mixing.fit_rates(table, shares, least)
+    found = [r.rate for r in table.select("i", mixing.rate_column(F.col("p"), prices, least).alias("rate")).orderBy("i").collect()]
+    assert found == pytest.approx(rates, abs=0.02)

@@ -2,10 +2,11 @@
 
 Domains are known for a labelled table only, and a text may lie between them. A classifier fitted
 on the labelled rows gives every document a probability for each domain. Each document then gets a
-rate, how often it should appear, such that the expected tokens of every domain match the targets:
-a least squares problem over as many unknowns as documents, solved by projected gradient steps.
-Every step needs the corpus only for one sum per domain, and a document's rate follows from its
-own probabilities and the steps so far, so rates are never stored or exchanged.
+rate, how often it should appear, such that the expected tokens of every domain match the targets
+and rates stay as close to 1 as they can: a least squares problem over as many unknowns as documents.
+Its solution follows from one price per domain, which Newton steps find. Every step needs the corpus
+only for one small matrix of sums, and a document's rate follows from its own probabilities and the
+prices, so rates are never stored or exchanged.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from vintagekit.runtime import cut_lineage
 
 FEATURES = 1024              # hashed byte pairs
 ROWS_PER_DOMAIN = 400        # labelled rows of each domain that the classifier is fitted on, about
-MOST_STEPS = 40
-TOLERANCE = 1e-3             # largest miss of a domain's target, as a share of it
-SLOWEST = 0.98               # steps end when one leaves more than this of the largest miss
+TOLERANCE = 1e-3             # how far from the optimum a domain may be, as a share of its target
+SOFTNESS = 1e-6              # share of all tokens that a target gives way by for each unit of its price
+SHORTEST = 1e-9              # part of a Newton step below which only rounding is left to gain
 ROOM = 1.05                  # tokens beyond the least that a lower bound on rates asks for
 PAIR_FEATURE = (np.arange(1 << 16, dtype=np.uint32) * np.uint32(2654435761) >> np.uint32(22)).astype(np.int64)
 
@@ -97,40 +98,67 @@ def posterior_column(text: Column, model: DomainModel) -> Column:
     return run(utf8(text))
 
 
-def rate_column(p: Column, steps: list[list[float]], least: float) -> Column:
-    """A document's rate after the given gradient steps: from 1, less its own share of each step's
-    misses, and never under ``least``."""
-    rate = F.lit(1.0)
-    for step in steps:
-        rate = F.greatest(F.lit(least), rate - sum((p[k] * F.lit(miss) for k, miss in enumerate(step)), F.lit(0.0)))
-    return rate
+def charge(p: Column, prices: list[float]) -> Column:
+    return sum((p[k] * F.lit(float(price)) for k, price in enumerate(prices)), F.lit(0.0))
 
 
-def fit_rates(posteriors: DataFrame, shares: list[float], least: float = 0.0, total: float | None = None) -> list[list[float]]:
-    """Gradient steps that bring ``sum(rate * tokens * p[k])`` to ``shares[k] * total`` for each domain.
+def rate_column(p: Column, prices: list[float], least: float) -> Column:
+    """A document's rate: 1, less the price of each domain by the document's share in it, and never
+    under ``least``."""
+    return F.greatest(F.lit(float(least)), 1 - charge(p, prices))
+
+
+def fit_rates(posteriors: DataFrame, shares: list[float], least: float = 0.0, total: float | None = None) -> list[float]:
+    """Prices that bring ``sum(rate * tokens * p[k])`` to ``shares[k] * total`` for each domain.
 
     ``posteriors`` has ``tokens`` and ``p``. ``total`` is by default what the table holds, or with
     ``least`` over 0 as much as leaves room for the rarest target without going below ``least``.
-    Misses count against a domain's present size, which gives rare domains equal weight and makes
-    a full step safe. Targets that can't be met with these texts are met as closely as possible.
+    Prices minimise a convex function whose slope is each domain's miss, so steps end where that
+    vanishes. Targets that can't be met with these texts are met as closely as possible.
     """
-    def present(steps: list[list[float]]) -> list[float]:
-        rated = posteriors.select((rate_column(F.col("p"), steps, least) * F.col("tokens")).alias("weight"), "p")
-        return [float(v or 0) for v in rated.agg(*[F.sum(F.col("weight") * F.col("p")[k]) for k in range(len(shares))]).first()]
-
-    size = now = present([])
+    n = len(shares)
+    pairs = [(i, j) for i in range(n) for j in range(i + 1)]
+
+    def look(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The function's part that depends on documents, the domains' tokens, and how these react to prices."""
+        due, t, p = F.col("due"), F.col("tokens"), F.col("p")
+        free = 1 - due >= least
+        cost = F.when(free, due * due / 2 - due).otherwise(-least * due - (1 - least) ** 2 / 2)
+        rated = (posteriors.select("tokens", "p", charge(p, prices).alias("due"))
+                 .select("p", (t * cost).alias("cost"), (t * F.greatest(F.lit(float(least)), 1 - due)).alias("weight"),
+                         F.when(free, t).otherwise(0).alias("free")))
+        sums = rated.agg(F.sum("cost"), *[F.sum(F.col("weight") * p[k]) for k in range(n)],
+                         *[F.sum(F.col("free") * p[i] * p[j]) for i, j in pairs]).first()
+        cost, *sums = [float(v or 0) for v in sums]
+        reaction = np.zeros((n, n))
+        for (i, j), v in zip(pairs, sums[n:]):
+            reaction[i, j] = reaction[j, i] = v
+        return cost, np.array(sums[:n]), reaction
+
+    prices = np.zeros(n)
+    cost, now, reaction = look(prices)
+    size = now / max(1.0, least)
+    if not size.sum():
+        return prices.tolist()
     if total is None:
-        total = max([sum(size), *(ROOM * least * s / w for s, w in zip(size, shares) if least and w)])
-    steps: list[list[float]] = []
-    worst = float("inf")
-    while len(steps) < MOST_STEPS and sum(size):
-        miss = [n - w * total for n, w in zip(now, shares)]
-        before, worst = worst, max(abs(m) / max(w * total, 1.0) for m, w in zip(miss, shares))
-        if worst <= TOLERANCE or worst > SLOWEST * before:
-            break
-        steps.append([m / s if s else 0.0 for m, s in zip(miss, size)])
-        now = present(steps)
-    return steps
+        total = max([size.sum(), *(ROOM * least * s / w for s, w in zip(size, shares) if least and w)])
+    wanted, soft = np.array(shares) * total, SOFTNESS * total
+    value = cost
+    while True:
+        miss = now - wanted - soft * prices
+        if (abs(miss) <= TOLERANCE * np.maximum(wanted, 1.0)).all():
+            return prices.tolist()
+        step, part = np.linalg.solve(reaction + soft * np.eye(n), miss), 1.0
+        while True:
+            ahead = prices + part * step
+            cost, now, reaction = look(ahead)
+            reached = cost + wanted @ ahead + soft * (ahead @ ahead) / 2
+            if reached <= value - 1e-4 * part * (miss @ step):
+                break
+            part /= 4
+            if part < SHORTEST:
+                return prices.tolist()
+        prices, value = ahead, reached
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least: float = 0.0,
@@ -145,11 +173,11 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least:
     weights = [targets[d] for d in model.domains]
     found = posterior_column(F.col(text_col), model)
     narrow = cut_lineage(docs.select(found.alias("f")).select("f.*"), "domain-posteriors")
-    steps = fit_rates(narrow, [w / sum(weights) for w in weights], least)
+    prices = fit_rates(narrow, [w / sum(weights) for w in weights], least)
     chance = F.pmod(F.xxhash64(F.col(f"row.{id_col}"), F.col(f"row.{text_col}")), F.lit(1_000_000)) / 1_000_000
     named = F.map_from_arrays(F.array(*[F.lit(d) for d in model.domains]), F.col("f.p"))
     return (docs.select(F.struct("*").alias("row"), found.alias("f"))
-            .select("row", F.col("f.tokens").alias("tokens"), named.alias("p"), rate_column(F.col("f.p"), steps, least).alias("rate"))
+            .select("row", F.col("f.tokens").alias("tokens"), named.alias("p"), rate_column(F.col("f.p"), prices, least).alias("rate"))
             .withColumn("copies", (F.floor("rate") + F.when(chance < F.col("rate") - F.floor("rate"), 1).otherwise(0)).cast("int")))
 
 
