@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -39,3 +40,13 @@ def test_round_trip_matches_the_library(spark, path):
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     assert sorted(map(tuple, both.collect())) == sorted((r.doc_id, len(r.ids), sha(" ".join(map(str, r.ids))), sha(r.text)) for r in rows)
     assert ids.limit(0).select(bpe.decode_column(F.col("ids"), vocabulary)).count() == 0
+
+
+def test_every_character_between_two_letters_matches_the_library(path):
+    with open(path, encoding="utf-8") as f:
+        coder = bpe.WordBpe(f.read())
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}b" for c in characters[i: i + 500]) for i in range(0, len(characters), 500)]
+    wrong = [t for t, want in zip(texts, Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False))
+             if np.frombuffer(coder.encode(t), "<i4").tolist() != want.ids]
+    assert not wrong

@@ -13,14 +13,13 @@ import hashlib
 import json
 import re
 import struct
-import unicodedata
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from vintagekit.llm.common import Memo, arrow_udf, resident
 
@@ -53,8 +52,8 @@ class WordBpe:
         for token, number in self.ids.items():
             self.automaton.add_word(token, (len(token), number))
         self.automaton.make_automaton()
-        pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words_of = regex.compile(pattern).findall
+        library = Tokenizer.from_str(vocabulary_json)
+        self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.specials_of = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.characters = byte_characters()
         self.compatible = Memo(self._stays_apart)
@@ -74,19 +73,19 @@ class WordBpe:
     def _encode_piece(self, piece: str) -> bytes:
         """Ids of text without white space: special tokens as written, the rest word by word."""
         if piece.isascii() and piece.isalpha():
-            return self._encode_word(piece.lower())
+            return self._encode_word("".join(map(self.characters.__getitem__, piece.lower().encode())))
         ids, at = [], 0
         for found in [*self.specials_of.finditer(piece), None]:
-            plain = unicodedata.normalize("NFC", piece[at: found.start() if found else None])
-            lower = "".join(c.lower() for c in plain) if "Σ" in plain else plain.lower()
-            ids += map(self.word_ids.__getitem__, self.words_of(lower))
+            plain = self.normalise(piece[at: found.start() if found else None])
+            ids += [self.word_ids[word] for word, _ in self.split(plain)]
             if found:
                 ids.append(struct.pack("<i", self.special[found[0]]))
                 at = found.end()
         return b"".join(ids)
 
     def _encode_word(self, word: str) -> bytes:
-        word = "".join(map(self.characters.__getitem__, word.encode())) + END
+        """Ids of a word whose bytes are written as the vocabulary writes them."""
+        word += END
         tokens = self._longest_matches(word) or self._backtrack(word)
         return struct.pack(f"<{len(tokens)}i", *tokens)
 
