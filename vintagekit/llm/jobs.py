@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagekit.llm import bpe, chunking, licenses, mixing, packed_ids, simhash, toxicity, url_rules, vector_links, warc
+from vintagekit.llm import bpe, chunking, licenses, mixing, packed_ids, ranked_search, secret_scan, simhash, toxicity, url_rules, vector_links, warc
 
 #: Weight of each domain in the training mix: languages, and text of low quality.
 MIX = {"en": 0.45, "de": 0.15, "fr": 0.15, "es": 0.10, "low": 0.15}
@@ -117,3 +117,21 @@ def encode_and_decode(docs: DataFrame) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again."""
     return encode_and_decode(table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, so that leaked items can be found."""
+    found = ranked_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), count=10)
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and other secrets in each document: counts, a digest of those of known forms, and
+    the places of all."""
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as f:
+        found = secret_scan.scan_secrets(table(spark, tables_dir, "documents").select("doc_id", "text"), f.read())
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(known), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))
