@@ -1,28 +1,31 @@
 """The quarterly cycle, late ids, group changes and the sheet's names. Rows are made up."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from vintagekit.config import SHEET_LATEST_NAMES, SHEET_SUFFIX_RULES
-from vintagekit.plans.history import adjust_to_sheet, iteration_spans, name_by_iteration
-from vintagekit.plans.loads import read_store, refresh_report
-from vintagekit.plans.reports import split_group_change
+from vintagekit.plans.history import adjust_to_sheet, backfill_history, iteration_spans, migrate_history, name_by_iteration
+from vintagekit.plans.loads import ingest_releases, refresh_report, upsert_release_figures
+from vintagekit.plans.reports import export_report, split_group_change
 from vintagekit.plans.store import dedupe_stored_figures, fill_missing_ids, reresolve_stored_figures
-from vintagekit.runtime import scratch_dir
+from vintagekit.plans.upkeep import correct_and_report, figure_changes, report_changes, withdraw_release
+from vintagekit.sources.figure_store import open_store, read_figures
 from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
 
 
 def test_report_shows_loaded_figures_and_a_second_cycle_changes_nothing(spark, sf0001):
-    t, root = Tables(spark, sf0001), scratch_dir(spark, "cycle")
+    t, name = Tables(spark, sf0001), "cycle_figures"
     t.staff_figures.createOrReplaceTempView("stored_figures")
-    first = [tuple(r) for r in refresh_report(spark, sf0001, root, staff_figures="stored_figures").collect()]
-    stored = read_store(t.staff_figures, root)
-    assert stored.count() > t.staff_figures.count()
-    quarters = stored.where("organisation_id is not null").select("year", "quarter").distinct().count()
+    first = [tuple(r) for r in refresh_report(spark, sf0001, name, staff_figures="stored_figures").collect()]
+    stored = read_figures(spark, name).count()
+    assert stored > t.staff_figures.count()
+    quarters = read_figures(spark, name).where("organisation_id is not null").select("year", "quarter").distinct().count()
     assert len({r[:2] for r in first}) >= quarters
     assert [r[:3] for r in first] == sorted(r[:3] for r in first)
     renamed = {n: getattr(t, n).withColumn("release_id", F.concat("release_id", F.lit("-again"))) for n in ("release_manifest", "release_grid")}
-    again = [tuple(r) for r in refresh_report(spark, sf0001, root, **renamed).collect()]
-    assert sorted(map(str, again)) == sorted(map(str, first)) and read_store(t.staff_figures, root).count() == stored.count()
+    again = [tuple(r) for r in refresh_report(spark, sf0001, name, **renamed).collect()]
+    assert sorted(map(str, again)) == sorted(map(str, first)) and read_figures(spark, name).count() == stored
 
 
 def test_missing_ids_are_filled_and_known_ones_kept(spark):
@@ -56,10 +59,70 @@ def test_reused_names_follow_the_sheet(spark):
     assert {r.organisation for r in ready.collect()} == {SHEET_SUFFIX_RULES[0][0] + " - 2017 iteration"}
 
 
-def test_store_jobs_build_on_each_other(spark, sf0001):
-    root = scratch_dir(spark, "chain")
-    filled = reresolve_stored_figures(spark, sf0001, root)
-    assert filled.count() == Tables(spark, sf0001).staff_figures.count()
-    deduped = dedupe_stored_figures(spark, sf0001, root)
-    assert 0 < deduped.count() < filled.count()
-    assert reresolve_stored_figures(spark, sf0001, root).count() == deduped.count()
+def figures(df):
+    return Counter(tuple(r) for r in df.drop("id").collect())
+
+
+def test_rewrites_keep_what_loads_stored(spark, sf0001):
+    t = Tables(spark, sf0001)
+    name = open_store(spark, None, t.staff_figures)
+    keys = ["organisation_name", "year", "quarter", "original"]
+    loaded = ingest_releases(spark, sf0001, name).select(*keys).distinct()
+    assert loaded.count() > 0
+    filled = reresolve_stored_figures(spark, sf0001, name).count()
+    assert filled > t.staff_figures.count()
+    assert dedupe_stored_figures(spark, sf0001, name).count() < filled
+    merged = upsert_release_figures(spark, sf0001, name)
+    assert loaded.join(merged.select(*keys), keys, "left_anti").count() == 0
+    at = Tables(spark, sf0001, staff_figures=name)
+    report = export_report(spark, at)
+    shown = report.select("year", "quarter").distinct().count()
+    assert shown == merged.select("year", "quarter").distinct().count()
+    backfill_history(spark, sf0001, name)
+    assert at.staff_figures.where("year > 2009").count() == 0 and at.staff_figures.count() > 0
+
+
+def test_upkeep_twice_gives_the_same_report(spark, sf0001):
+    name = open_store(spark, None, Tables(spark, sf0001).staff_figures)
+    first = [tuple(r) for r in correct_and_report(spark, sf0001, name).collect()]
+    assert [r[:3] for r in first] == sorted(r[:3] for r in first) and len(first) > 0
+    assert Counter(first) == Counter(tuple(r) for r in correct_and_report(spark, sf0001, name).collect())
+
+
+def test_withdrawn_releases_leave_no_trace_and_load_again(spark, sf001):
+    base = Tables(spark, sf001).staff_figures
+    name = open_store(spark, None, base)
+    batch = ingest_releases(spark, sf001, name)
+    stored = figures(read_figures(spark, name))
+    one = batch.agg(F.max("release_id")).first()[0]
+    left = withdraw_release(spark, sf001, [one, "unknown"], name)
+    assert figures(left) == stored - figures(batch.where(F.col("release_id") == one).drop("release_id", "row_idx").select(*left.columns))
+    assert left.join(base, "id", "left_semi").count() == base.count()
+    assert figures(withdraw_release(spark, sf001, [one], name)) == figures(left)
+    assert {r.release_id for r in ingest_releases(spark, sf001, name).select("release_id").distinct().collect()} == {one}
+    assert figures(read_figures(spark, name)) == stored
+
+
+def test_changes_before_a_load_are_those_after_it(spark, sf001):
+    name = open_store(spark, None, Tables(spark, sf001).staff_figures)
+    ingest_releases(spark, sf001, name)
+    want = figure_changes(Tables(spark, sf001).staff_figures, read_figures(spark, name))
+    got = Counter(tuple(r) for r in report_changes(spark, sf001).collect())
+    assert got == Counter(tuple(r) for r in want.collect()) and len(got) > 0
+
+
+def test_changed_and_added_figures(spark):
+    old = [("1", 2001, 1, "a", "A", 5, 5, "Original"), ("2", 2001, 1, None, "N", 1, None, "Original"), ("3", 2001, 1, "b", "B", 1, 1, "Original")]
+    new = [("4", 2001, 1, "a", "A", 6, 5, "Restated"), ("5", 2001, 1, None, "M", 1, 1, "Original"), ("6", 2001, 1, None, "N", None, None, "Original")]
+    before = spark.createDataFrame(old, FIGURES_SCHEMA)
+    found = figure_changes(before, before.unionByName(spark.createDataFrame(new, FIGURES_SCHEMA)))
+    assert {tuple(r) for r in found.collect()} == {("changed", "a", "A", 2001, 1, "Original", "Restated", 5, 6, 5, 5),
+                                                  ("added", None, "M", 2001, 1, None, "Original", None, 1, None, 1)}
+
+
+def test_migration_finds_no_differing_measures(spark, sf0001):
+    name = open_store(spark, None, Tables(spark, sf0001).staff_figures)
+    found = migrate_history(spark, sf0001, name)
+    assert found.where("status = 'changed' and column_name in ('headcount', 'fte')").count() == 0
+    first = figures(found.withColumn("id", F.lit(0)))
+    assert figures(migrate_history(spark, sf0001, name).withColumn("id", F.lit(0))) == first

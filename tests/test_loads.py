@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from vintagekit.plans import loads, store
 from vintagekit.plans.releases import ReleaseInputs
-from vintagekit.runtime import scratch_dir
-from vintagekit.sources import sinks
+from vintagekit.sources.figure_store import append_releases, open_store, read_figures, replace_years, stored_columns
 from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
 
 FIGURES = ["year", "quarter", "organisation_id", "organisation_name", "headcount", "fte", "original"]
@@ -18,67 +17,59 @@ def rows_without_id(df):
     return Counter(tuple(r) for r in df.select(*FIGURES).collect())
 
 
-def stop_after(spark, tables, root, release_ids):
-    """Load like a run that stops once ``release_ids`` are committed."""
+def stop_after(spark, tables, name, release_ids):
+    """Load like a run that stops once ``release_ids`` are stored."""
     inputs = ReleaseInputs.from_tables(spark, tables)
     batch = loads.batch_rows(inputs, inputs.violations()).where(F.col("release_id").isin(list(release_ids)))
-    sinks.commit_batch(spark, f"{root}/figures", sinks.stage_batch(batch, f"{root}/figures"))
+    append_releases(batch, name)
 
 
 @pytest.mark.parametrize("dataset", ["sf0001", "sf001"])
 def test_resume_after_a_stop_ends_as_one_clean_run(spark, request, dataset):
     tables = request.getfixturevalue(dataset)
     base = Tables(spark, tables).staff_figures
-    clean_root = scratch_dir(spark, "test-clean")
-    clean = loads.load_releases(ReleaseInputs.from_tables(spark, tables), clean_root)
+    clean_store, stopped = open_store(spark, None, base), open_store(spark, None, base)
+    clean = loads.load_releases(ReleaseInputs.from_tables(spark, tables), clean_store)
     assert clean.count() > 0
 
-    root = scratch_dir(spark, "test-stopped")
     committed = {r.release_id for r in clean.where(F.xxhash64("release_id") % 2 == 0).select("release_id").distinct().collect()}
-    stop_after(spark, tables, root, committed)
+    stop_after(spark, tables, stopped, committed)
 
-    resumed = loads.load_releases(ReleaseInputs.from_tables(spark, tables), root, resume=True)
+    resumed = loads.load_releases(ReleaseInputs.from_tables(spark, tables), stopped, resume=True)
     assert {r.release_id for r in resumed.select("release_id").distinct().collect()}.isdisjoint(committed)
-    assert rows_without_id(loads.read_store(base, root)) == rows_without_id(loads.read_store(base, clean_root))
+    assert rows_without_id(read_figures(spark, stopped)) == rows_without_id(read_figures(spark, clean_store))
 
-    def per_release(r):
-        b = sinks.read_batches(spark, f"{r}/figures", loads.BATCH_SCHEMA)
-        return sorted(tuple(x) for x in b.groupBy("release_id").count().collect())
-    assert per_release(root) == per_release(clean_root)
+    def per_release(name):
+        return sorted(tuple(x) for x in spark.table(name).where("release_id is not null").groupBy("release_id").count().collect())
+    assert per_release(stopped) == per_release(clean_store)
 
 
-def test_staged_rows_stay_invisible_and_publish_is_once(spark, sf0001):
-    base = Tables(spark, sf0001).staff_figures
-    root = scratch_dir(spark, "test-stage")
-    inputs = ReleaseInputs.from_tables(spark, sf0001)
-    run = sinks.stage_batch(loads.batch_rows(inputs, inputs.violations()), f"{root}/figures")
-    assert loads.read_store(base, root).count() == base.count()
-    sinks.commit_batch(spark, f"{root}/figures", run)
-    stored = loads.read_store(base, root).count()
-    assert stored > base.count()
-    assert loads.load_releases(ReleaseInputs.from_tables(spark, sf0001), root, resume=True).count() == 0
-    assert loads.read_store(base, root).count() == stored
+def test_each_release_lies_in_one_file(spark, sf001):
+    name = open_store(spark, None, Tables(spark, sf001).staff_figures)
+    assert loads.ingest_releases(spark, sf001, name).count() > 0
+    files = spark.table(name).where("release_id is not null").select("release_id", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("release_id").count().where("count > 1").count() == 0
+    assert loads.load_releases(ReleaseInputs.from_tables(spark, sf001), name, resume=True).count() == 0
 
 
 def test_a_copy_of_a_release_committed_earlier_in_the_load_is_refused(spark, sf0001):
-    root = scratch_dir(spark, "test-late-copy")
-    first = loads.ingest_releases(spark, sf0001, root)
     t = Tables(spark, sf0001)
+    name = open_store(spark, None, t.staff_figures)
+    first = loads.ingest_releases(spark, sf0001, name)
     both = [d.unionByName(d.withColumn("release_id", F.concat("release_id", F.lit("-copy")))) for d in (t.release_manifest, t.release_grid)]
     assert first.count() > 0
-    assert loads.load_releases(ReleaseInputs(*both, t.organisation, t.staff_figures), root, resume=True).count() == 0
+    assert loads.load_releases(ReleaseInputs(*both, t.organisation, t.staff_figures), name, resume=True).count() == 0
 
 
 def test_second_ingest_on_the_new_store_adds_nothing(spark, sf0001):
-    t = Tables(spark, sf0001)
-    root = scratch_dir(spark, "test-twice")
-    assert loads.ingest_releases(spark, sf0001, root).count() > 0
-    again = ReleaseInputs(t.release_manifest, t.release_grid, t.organisation, loads.read_store(t.staff_figures, root))
-    assert loads.load_releases(again, root).count() == 0
+    inputs = ReleaseInputs.from_tables(spark, sf0001)
+    name = open_store(spark, None, inputs.store)
+    assert loads.load_releases(inputs, name).count() > 0
+    assert loads.load_releases(inputs, name).count() == 0
 
 
 def test_ingest_counts_match_the_load_summary(spark, sf0001):
-    batch = loads.ingest_releases(spark, sf0001, scratch_dir(spark, "test-summary"))
+    batch = loads.ingest_releases(spark, sf0001)
     got = Counter(tuple(r) for r in loads.summarise_load(batch).collect())
     want = Counter(tuple(r) for r in loads.load_summary(spark, sf0001).collect())
     assert got == want
@@ -86,7 +77,7 @@ def test_ingest_counts_match_the_load_summary(spark, sf0001):
 
 
 def test_upsert_twice_gives_the_same_table_apart_from_ids(spark, sf0001, tmp_path):
-    first = loads.upsert_release_figures(spark, sf0001, scratch_dir(spark, "test-upsert"))
+    first = loads.upsert_release_figures(spark, sf0001)
     t = Tables(spark, sf0001)
     inputs = ReleaseInputs.from_tables(spark, sf0001)
     batch = loads.batch_rows(inputs, inputs.violations(reload_check=False))
@@ -107,23 +98,20 @@ def test_dedupe_is_idempotent_and_a_subset(spark, odd):
     assert once.join(f, "id", "left_anti").count() == 0
 
 
-def test_snapshot_switch_is_atomic(spark):
-    root = scratch_dir(spark, "test-snapshot")
-    first = sinks.publish_snapshot(spark.range(3), root, after=None)
-    spark.range(10).write.parquet(f"{root}/data/version=9999999999-uncommitted")
-    assert sinks.read_current(spark, root).count() == 3
-    sinks.publish_snapshot(spark.range(5), root, after=first)
-    assert sinks.read_current(spark, root).columns == ["id"] and sinks.read_current(spark, root).count() == 5
-    with pytest.raises(Exception, match="exists"):           # made from a version that is no longer current
-        sinks.publish_snapshot(spark.range(7), root, after=first)
-    assert sinks.read_current(spark, root).count() == 5
-
-
-def test_later_merges_rewrite_only_the_years_they_touch(spark):
-    root = scratch_dir(spark, "test-years")
+def test_rewrites_keep_other_years_and_readers_see_either_state(spark):
+    """Rows are made up."""
     rows = [("a", 2000, 1, None, "A", 1, 1, "Original"), ("b", 2001, 1, None, "B", 1, 1, "Original"), ("c", None, 1, None, "C", 1, 1, "Original")]
-    first = sinks.replace_figures(spark.createDataFrame(rows, FIGURES_SCHEMA), root, None)
-    changed = spark.createDataFrame([("d", 2001, 2, None, "B", 2, 2, "Original")], FIGURES_SCHEMA)
-    second = sinks.replace_years(changed, root, first, [2001])
-    assert {(r.id, r.year) for r in sinks.read_current(spark, root, FIGURES_SCHEMA).collect()} == {("a", 2000), ("c", None), ("d", 2001)}
-    assert len(set(sinks.current_folders(spark, root, first)) & set(sinks.current_folders(spark, root, second))) == 2
+    name = open_store(spark, None, spark.createDataFrame(rows, FIGURES_SCHEMA))
+    before = {r.f for r in spark.table(name).where("id = 'a'").select(F.input_file_name().alias("f")).collect()}
+    failing = spark.table(name).withColumn("id", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_years(failing, name)
+    assert read_figures(spark, name).count() == 3
+    changed = [("d", 2001, 2, None, "B", 2, 2, "Original"), ("e", 2001, 4, None, "B", 2, 2, "Restated")]
+    replace_years(stored_columns(spark.createDataFrame(changed, FIGURES_SCHEMA)), name, [2001, 2002])
+    assert {(r.id, r.year) for r in read_figures(spark, name).collect()} == {("a", 2000), ("c", None), ("d", 2001), ("e", 2001)}
+    assert {r.f for r in spark.table(name).where("id = 'a'").select(F.input_file_name().alias("f")).collect()} == before
+    replace_years(spark.table(name).where("release_year = 2000"), name)
+    assert [r.id for r in read_figures(spark, name).collect()] == ["a"]
+    append_releases(stored_columns(spark.createDataFrame(changed, FIGURES_SCHEMA)), name)
+    assert read_figures(spark, name).count() == 3

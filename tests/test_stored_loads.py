@@ -10,28 +10,30 @@ from vintagekit.plans import loads
 from vintagekit.plans.register import _overlap_pairs
 from vintagekit.plans.releases import ReleaseInputs
 from vintagekit.runtime import scratch_dir
+from vintagekit.sources.figure_store import open_store
 from vintagekit.sources.tables import SCHEMAS, Tables
 from vintagekit.streaming.figures import stream_period_counts
 
 
 def test_same_figures_under_a_new_release_id_are_refused(spark, sf0001):
-    t, root = Tables(spark, sf0001), scratch_dir(spark, "twice")
-    first = loads.load_releases(ReleaseInputs.from_tables(spark, sf0001), root)
+    t = Tables(spark, sf0001)
+    name = open_store(spark, None, t.staff_figures)
+    first = loads.load_releases(ReleaseInputs.from_tables(spark, sf0001), name)
     assert first.count() > 0
     renamed = [d.withColumn("release_id", F.concat("release_id", F.lit("-again"))) for d in (t.release_manifest, t.release_grid)]
-    assert loads.load_releases(ReleaseInputs(*renamed, t.organisation, t.staff_figures), root).count() == 0
+    assert loads.load_releases(ReleaseInputs(*renamed, t.organisation), name).count() == 0
 
 
 def test_second_merge_keeps_the_first(spark, sf0001):
-    root = scratch_dir(spark, "merges")
+    merged = open_store(spark, None, Tables(spark, sf0001).staff_figures)
     keys = ["organisation_name", "year", "quarter", "original"]
-    first = loads.upsert_release_figures(spark, sf0001, root).select(*keys).distinct()
+    first = loads.upsert_release_figures(spark, sf0001, merged).select(*keys).distinct()
     t = Tables(spark, sf0001)
     empty = scratch_dir(spark, "no-releases")
     for name in SCHEMAS:
         rows = getattr(t, name)
         (rows.limit(0) if name in ("release_manifest", "release_grid") else rows).write.parquet(f"{empty}/{name}.parquet")
-    second = loads.upsert_release_figures(spark, empty, root)
+    second = loads.upsert_release_figures(spark, empty, merged)
     assert first.join(second.select(*keys), keys, "left_anti").count() == 0
     counts = {(r.year, r.quarter, r.original): r.n_rows for r in stream_period_counts(spark, empty).collect()}
     want = t.staff_figures.groupBy("year", "quarter", "original").count().collect()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vintagekit.plans import loads, store
 from vintagekit.runtime import scratch_dir
+from vintagekit.sources.figure_store import open_store
 from vintagekit.sources.tables import Tables
 from vintagekit.streaming import figures as sf
 from vintagekit.streaming import releases as sr
@@ -47,7 +48,7 @@ def test_period_count_stream_equals_batch_counts(spark, odd, tmp_path):
     stream = sf.table_stream(spark, str(tmp_path), "staff_figures", "staff_figures-*.parquet",
                              max_files_per_trigger=2)
     sf.start_period_counts(stream, out).awaitTermination()
-    got = sorted(tuple(r) for r in sf.sinks.read_current(spark, f"{out}/table").collect())
+    got = sorted(tuple(r) for r in sf.read_period_counts(spark, out).collect())
     want = sorted(tuple(r) for r in figures.groupBy("year", "quarter", "original").count().collect())
     assert got == want
 
@@ -58,10 +59,11 @@ def test_release_stream_appends_each_valid_release_once(spark, sf001, tmp_path):
     out = scratch_dir(spark, "test-stream-releases")
     grid = sf.table_stream(spark, str(tmp_path), "release_grid", "release_grid-*.parquet", max_files_per_trigger=1)
     sr.start_grid_capture(grid, out).awaitTermination()
-    appended = sr.publish_arrived(spark, t.release_manifest, t.organisation, t.staff_figures, out)
-    batch = loads.ingest_releases(spark, sf001, scratch_dir(spark, "test-batch-releases"))
+    name = open_store(spark, None, t.staff_figures)
+    appended = sr.publish_arrived(spark, t.release_manifest, t.organisation, name, out)
+    batch = loads.ingest_releases(spark, sf001)
     cols = [c for c in loads.BATCH_COLUMNS if c != "id"]
     assert sorted(tuple(r) for r in appended.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
     # A restart from the checkpoint finds nothing new and appends nothing twice.
     sr.start_grid_capture(sf.table_stream(spark, str(tmp_path), "release_grid", "release_grid-*.parquet"), out).awaitTermination()
-    assert sr.publish_arrived(spark, t.release_manifest, t.organisation, t.staff_figures, out).count() == 0
+    assert sr.publish_arrived(spark, t.release_manifest, t.organisation, name, out).count() == 0

@@ -1,15 +1,10 @@
-"""Loading releases into the store: append valid releases all-or-nothing, resume a stopped load,
-merge corrected figures, and summarise what a load appends.
+"""Loading releases into the figure store: append valid releases, resume a stopped load, merge
+corrected figures, and summarise what a load appends.
 
-Store layout under ``out_root``::
-
-    figures/run=<id>/             committed rows of one load, which also tell which releases are loaded
-    figures/_staging/             rows written before their load is committed (never read as the store)
-    violations/run=<id>/          every violation found by the load
-    quarantine/run=<id>/          releases refused by the load, with the failed checks
-    load_summary/run=<id>/        appended rows per release, period and vintage
-
-The store as a whole is the base table plus the rows of every committed load.
+The store is the catalog table that ``store`` names. A job creates it from ``staff_figures`` if there is
+none of that name; without a name it works on a new table of its own. What a job finds is written to
+new folders under ``out_root``: ``violations``, ``quarantine`` (releases refused, with the failed checks)
+and counts of appended or merged rows.
 """
 
 from __future__ import annotations
@@ -18,7 +13,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from vintagekit.operators.checks import ERROR
 from vintagekit.config import MAX_NAME_LENGTH
@@ -27,17 +21,16 @@ from vintagekit.operators.shaping import add_row_ids, conform_schema
 from vintagekit.plans.releases import ReleaseInputs
 from vintagekit.plans.reports import export_rows, write_report
 from vintagekit.runtime import cut_lineage, scratch_dir
-from vintagekit.sources import sinks
-from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
+from vintagekit.sources.figure_store import (
+    FIGURE_COLUMNS, PARTITION, STORE_SCHEMA, append_releases, open_store, read_figures, replace_years,
+)
+from vintagekit.sources.sinks import write_table
+from vintagekit.sources.tables import Tables
 from vintagekit.sources.workbooks import decode_listed
 
 BATCH_COLUMNS = ["release_id", "row_idx", "id", "year", "quarter", "organisation_id",
                  "organisation_name", "headcount", "fte", "original"]
-FIGURE_COLUMNS = [f.name for f in FIGURES_SCHEMA.fields]
 MERGE_KEY = ["organisation_name", "year", "quarter", "original"]
-# Stored figure types, led by the release and sheet row each figure came from.
-BATCH_SCHEMA = StructType([StructField("release_id", StringType()), StructField("row_idx", IntegerType())]
-                          + list(FIGURES_SCHEMA.fields))
 
 
 def error_releases(violations: DataFrame) -> DataFrame:
@@ -46,11 +39,12 @@ def error_releases(violations: DataFrame) -> DataFrame:
 
 def batch_rows(inputs: ReleaseInputs, violations: DataFrame) -> DataFrame:
     """Rows a load appends: kept data rows with a new headcount, both vintages, of releases without
-    errors; each row gets a fresh UUID."""
+    errors; each row gets a fresh UUID and the year of its release."""
     rows = inputs.resolved.filter(F.col("_new_headcount").isNotNull())
     ok = left_join_lookup(rows, error_releases(violations).withColumnRenamed("release_id", "_bad"),
                           [("release_id", "_bad")], how="left_anti")
-    return conform_schema(add_row_ids(ok), BATCH_SCHEMA, {"organisation_name": MAX_NAME_LENGTH})
+    published = inputs.periods.select("release_id", F.coalesce("new_year", F.lit(0)).alias(PARTITION))
+    return conform_schema(add_row_ids(ok.join(published, "release_id")), STORE_SCHEMA, {"organisation_name": MAX_NAME_LENGTH})
 
 
 def summarise_load(batch: DataFrame) -> DataFrame:
@@ -60,75 +54,76 @@ def summarise_load(batch: DataFrame) -> DataFrame:
         F.count_if(F.col("organisation_id").isNull()).alias("n_unresolved"))
 
 
-def load_releases(inputs: ReleaseInputs, out_root: str, resume: bool = False) -> DataFrame:
-    """Validate every release, write the violations and quarantine, and append the valid releases'
-    rows atomically. Returns the rows this run appended.
+def write_violations(violations: DataFrame, out_root: str) -> DataFrame:
+    """Write every violation, and the releases they keep out; returns the written violations."""
+    written = write_table(violations, f"{out_root}/violations")
+    refused = written.filter(F.col("severity") == ERROR).groupBy("release_id").agg(F.array_sort(F.collect_set("check")).alias("checks"))
+    write_table(refused, f"{out_root}/quarantine")
+    return written
+
 
-    Releases are checked against the store and everything loaded under ``out_root`` before, so the
-    same figures are refused under any release id.
+def load_releases(inputs: ReleaseInputs, store: str | None = None, out_root: str | None = None,
+                  resume: bool = False) -> DataFrame:
+    """Validate every release, write the violations, and append the valid releases' rows to the store.
+    Returns the rows this run appended.
 
-    With ``resume=True`` the releases committed under ``out_root`` count as part of this load: their
-    sheets are not processed again, and the others are checked against ``inputs.store`` and for
-    figures they share with them, so the store ends exactly as after one uninterrupted run.
+    Releases are checked against all that is stored, so the same figures are refused under any
+    release id. With ``resume=True`` the manifest's releases in the store count as part of this load:
+    their sheets are not processed again, and the others are checked for figures they share with them,
+    so the store ends exactly as after one uninterrupted run.
     """
     spark = inputs.manifest.sparkSession
-    run = f"run={uuid.uuid4().hex[:16]}"
-    figures_root = f"{out_root}/figures"
-    loaded = sinks.read_batches(spark, figures_root, BATCH_SCHEMA)
+    store = open_store(spark, store, inputs.store)
+    out_root = f"{out_root or scratch_dir(spark, 'release-load')}/{uuid.uuid4().hex[:16]}"
+    stored = spark.table(store)
+    years = [r.year for r in inputs.manifest.select("year").distinct().collect() if r.year is not None]
+    loaded = stored.where(F.col(PARTITION).isin(years)).join(inputs.manifest.select("release_id"), "release_id", "left_semi")
     if resume:
-        inputs = inputs.after(loaded)
+        inputs = inputs.after(loaded, stored.join(inputs.manifest.select("release_id"), "release_id", "left_anti"))
     else:
-        inputs.store = read_store(inputs.store, out_root)
-    violations = sinks.write_table(inputs.violations(), f"{out_root}/violations/{run}")
-    quarantine = (violations.filter(F.col("severity") == ERROR).groupBy("release_id")
-                  .agg(F.array_sort(F.collect_set("check")).alias("checks")))
-    sinks.write_table(quarantine, f"{out_root}/quarantine/{run}")
+        inputs = inputs.against(stored)
+    violations = write_violations(inputs.violations(), out_root)
     batch = batch_rows(inputs, violations).join(loaded.select("release_id").distinct(), "release_id", "left_anti")
-    folder = sinks.commit_batch(spark, figures_root, sinks.stage_batch(batch, figures_root))
-    appended = spark.read.schema(BATCH_SCHEMA).parquet(folder)
-    sinks.write_table(summarise_load(appended), f"{out_root}/load_summary/{run}")
-    return appended.select(*BATCH_COLUMNS)
+    batch = cut_lineage(batch, "release-batch")          # the ids drawn here are the ones stored
+    append_releases(batch, store)
+    write_table(summarise_load(batch), f"{out_root}/load_summary")
+    return batch.select(*BATCH_COLUMNS)
 
 
-def read_store(base: DataFrame, out_root: str) -> DataFrame:
-    """The store after loads into ``out_root``: base rows plus those of every committed load."""
-    batches = sinks.read_batches(base.sparkSession, f"{out_root}/figures", BATCH_SCHEMA)
-    return base.select(*FIGURE_COLUMNS).unionByName(batches.select(*FIGURE_COLUMNS))
-
-
-def ingest_releases(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+def ingest_releases(spark: SparkSession, tables_dir: str, store: str | None = None,
                     which: str = "all") -> DataFrame:
     """Load every manifest release (or, with ``which="last"``, only the last one): validate, clean
     names, split new and restated figures, resolve ids, and append each valid release's rows;
     failing releases are quarantined."""
-    out_root = out_root or scratch_dir(spark, "release-load")
-    return load_releases(ReleaseInputs.from_tables(spark, tables_dir, which=which), out_root)
+    return load_releases(ReleaseInputs.from_tables(spark, tables_dir, which=which), store)
+
+
+def workbook_inputs(t: Tables) -> ReleaseInputs:
+    """The releases that the workbook manifest lists, with their sheets decoded from the files."""
+    grid = cut_lineage(decode_listed(t.release_workbooks, t.workbook_manifest), "workbook-grid")
+    return ReleaseInputs(t.workbook_manifest, grid, t.organisation, t.staff_figures)
 
 
-def ingest_workbooks(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+def ingest_workbooks(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Load releases straight from workbook files: each listed sheet is decoded, validated, cleaned,
     resolved and appended. A file that is absent, broken or lacks the sheet is reported as
     ``missing_sheet`` and stops no other release."""
-    t = Tables(spark, tables_dir)
-    grid = cut_lineage(decode_listed(t.release_workbooks, t.workbook_manifest), "workbook-grid")
-    inputs = ReleaseInputs(t.workbook_manifest, grid, t.organisation, t.staff_figures)
-    return load_releases(inputs, out_root or scratch_dir(spark, "workbook-load"))
+    return load_releases(workbook_inputs(Tables(spark, tables_dir)), store)
 
 
-def refresh_report(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+def refresh_report(spark: SparkSession, tables_dir: str, store: str | None = None,
                    report_path: str | None = None, **elsewhere: DataFrame | str) -> DataFrame:
-    """The quarterly cycle: load the listed releases, then export the report from the same store.
+    """The quarterly cycle: load the listed releases into the store, then export the report from it.
 
-    The store is ``staff_figures`` and all that was loaded under ``out_root``, so a second cycle there
-    appends nothing and reports the same. Tables outside ``tables_dir`` are given by keyword, as
-    DataFrames or catalog names. Figures of one organisation and quarter that are equally good are
-    told apart by their values, as ids differ from load to load.
+    A second cycle on the same store appends nothing and reports the same. Tables outside
+    ``tables_dir`` are given by keyword, as DataFrames or catalog names. Figures of one organisation and
+    quarter that are equally good are told apart by their values, as ids differ from load to load.
     """
     t = Tables(spark, tables_dir, **elsewhere)
-    out_root = out_root or scratch_dir(spark, "quarterly-cycle")
-    load_releases(ReleaseInputs(t.release_manifest, t.release_grid, t.organisation, t.staff_figures), out_root)
+    store = open_store(spark, store, t.staff_figures)
+    load_releases(ReleaseInputs(t.release_manifest, t.release_grid, t.organisation), store)
     by_value = ["organisation_name", F.desc_nulls_last("headcount"), F.desc_nulls_last("fte"), "original"]
-    rows = export_rows(read_store(t.staff_figures, out_root), t, ties=by_value).drop("id")
+    rows = export_rows(read_figures(spark, store), t, ties=by_value).drop("id")
     return write_report(rows, report_path or scratch_dir(spark, "export-report"))
 
 
@@ -149,39 +144,38 @@ def upsert_batch(store: DataFrame, batch: DataFrame, manifest: DataFrame) -> Dat
     seq = manifest.select("release_id", "seq")
     b = batch.join(seq, "release_id", "left")
     w = Window.partitionBy(*key).orderBy(F.col("seq").desc(), F.col("row_idx").desc())
-    b = b.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*FIGURE_COLUMNS)
+    b = b.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*store.columns)
     keys = b.select(*[F.col(k).alias("_b_" + k) for k in key]).distinct()
-    kept = left_join_lookup(store.select(*FIGURE_COLUMNS), keys,
-                            [(k, "_b_" + k) for k in key], how="left_anti")
+    kept = left_join_lookup(store, keys, [(k, "_b_" + k) for k in key], how="left_anti")
     return kept.unionByName(b)
 
 
-def upsert_release_figures(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def merge_releases(inputs: ReleaseInputs, store: str, out_root: str | None = None) -> None:
+    """Merge the valid releases' figures into the store, replacing stored ones of the same name, period
+    and vintage. Only the release years that hold replaced or new rows are rewritten. The numbers of
+    inserted and replaced rows are written beside the violations."""
+    spark = inputs.manifest.sparkSession
+    out_root = f"{out_root or scratch_dir(spark, 'release-merge')}/{uuid.uuid4().hex[:16]}"
+    violations = write_violations(inputs.violations(reload_check=False), out_root)
+    batch = cut_lineage(batch_rows(inputs, violations), "merge-batch")
+    stored = spark.table(store)
+    periods = [r.year for r in batch.select("year").distinct().collect() if r.year is not None]
+    matched = stored.where(F.col("year").isin(periods)).join(batch.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_semi")
+    replaced = {r[PARTITION]: r["count"] for r in matched.groupBy(PARTITION).count().collect()}
+    years = sorted(set(replaced) | {r[0] for r in batch.select(PARTITION).distinct().collect()})
+    if years:
+        replace_years(upsert_batch(stored.where(F.col(PARTITION).isin(years)), batch, inputs.manifest), store, years)
+    counts = batch.select(*MERGE_KEY).distinct().agg(F.count(F.lit(1)).alias("inserted"), F.lit(sum(replaced.values())).cast("long").alias("replaced"))
+    write_table(counts, f"{out_root}/merge_counts")
+
+
+def upsert_release_figures(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Merge corrected release figures into the store instead of refusing the reload; releases
-    with other errors are still excluded.
-
-    The first merge under ``store_root`` starts from the stored table and writes all of it. Later ones
-    start from the current version and rewrite only the years that the releases touch. The new
-    version replaces the old one atomically, and the numbers of inserted and replaced rows are
-    written beside it."""
+    with other errors are still excluded. Returns the store."""
     inputs = ReleaseInputs.from_tables(spark, tables_dir)
-    batch = cut_lineage(batch_rows(inputs, inputs.violations(reload_check=False)))
-    store_root = store_root or scratch_dir(spark, "figure-store")
-    before = sinks.current_version(spark, store_root)
-    if before:
-        stored = sinks.read_current(spark, store_root, FIGURES_SCHEMA)
-        years = [r.year for r in batch.select("year").distinct().collect() if r.year is not None]
-        new = upsert_batch(stored.where(F.col("year").isin(years)), batch, inputs.manifest)
-        version = sinks.replace_years(new, store_root, before, years)
-    else:
-        stored = inputs.store
-        version = sinks.replace_figures(upsert_batch(stored, batch, inputs.manifest), store_root, before)
-    published = sinks.read_current(spark, store_root, FIGURES_SCHEMA)
-    inserted = batch.select(*MERGE_KEY).distinct().count()
-    replaced = stored.count() + inserted - published.count()
-    counts = spark.createDataFrame([(inserted, replaced)], "inserted long, replaced long")
-    sinks.write_table(counts, f"{store_root}/_upsert_counts/{version}")
-    return published
+    store = open_store(spark, store, inputs.store)
+    merge_releases(inputs, store)
+    return read_figures(spark, store)
 
 
 def release_status(spark: SparkSession, tables_dir: str) -> DataFrame:

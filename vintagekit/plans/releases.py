@@ -48,11 +48,16 @@ class ReleaseInputs:
         manifest = select_releases(t.release_manifest, which)
         return cls(manifest, t.release_grid, t.organisation, t.staff_figures, materialise)
 
-    def after(self, loaded: DataFrame) -> ReleaseInputs:
-        """The inputs of the rest of a load, of which the releases in ``loaded`` are done."""
+    def against(self, store: DataFrame) -> ReleaseInputs:
+        """The same inputs, checked against another store."""
+        return ReleaseInputs(self.manifest, self.raw_grid, self.organisation, store, self.materialise, self.keep_resolved)
+
+    def after(self, loaded: DataFrame, store: DataFrame) -> ReleaseInputs:
+        """The inputs of the rest of a load, of which the releases in ``loaded`` are done; ``store`` holds
+        what was stored besides."""
         done = loaded.select("release_id").distinct()
         rest = ReleaseInputs(self.manifest.join(done, "release_id", "left_anti"), self.raw_grid.join(done, "release_id", "left_anti"),
-                             self.organisation, self.store, self.materialise, self.keep_resolved)
+                             self.organisation, store, self.materialise, self.keep_resolved)
         rest.loaded = loaded
         return rest
 

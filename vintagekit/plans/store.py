@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintagekit.config import ORIGINAL, RESTATED, TOTAL_NAME
@@ -10,10 +12,10 @@ from vintagekit.functions import period_index, period_quarter, period_year
 from vintagekit.operators.temporal import resolve_entity_ids
 from vintagekit.operators.vintages import prefer_vintage
 from vintagekit.runtime import cut_lineage, scratch_dir
-from vintagekit.sources.sinks import current_version, read_current, replace_figures, write_table
-from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
+from vintagekit.sources.figure_store import FIGURE_COLUMNS, open_store, read_figures, replace_years
+from vintagekit.sources.sinks import write_table
+from vintagekit.sources.tables import Tables
 
-FIGURE_COLUMNS = [f.name for f in FIGURES_SCHEMA.fields]
 GROUP_KEYS = ["organisation_id", "organisation_name", "year", "quarter", "original"]
 
 
@@ -144,31 +146,30 @@ def duplicate_stored_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
-def dedupe_figures(figures: DataFrame) -> DataFrame:
-    """One row per organisation (NULLs equal), name, quarter and vintage: the smallest id."""
-    w = Window.partitionBy(*GROUP_KEYS).orderBy("id")
-    return (figures.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .select(*FIGURE_COLUMNS))
+def dedupe_figures(figures: DataFrame, keep: Sequence[Column | str] = ("id",)) -> DataFrame:
+    """One row per organisation (NULLs equal), name, quarter and vintage: the first in the order of
+    ``keep``, by default the smallest id."""
+    w = Window.partitionBy(*GROUP_KEYS).orderBy(*keep)
+    return figures.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def _stored(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
-    """The current version at ``store_root``, or the stored table if there is none yet."""
-    if current_version(spark, store_root):
-        return read_current(spark, store_root, FIGURES_SCHEMA)
-    return Tables(spark, tables_dir).staff_figures
+def remove_copies(spark: SparkSession, store: str, keep: Sequence[Column | str] = ("id",), out_root: str | None = None) -> None:
+    """Rewrite the store without the copies that repeated loads left. The number of rows removed is
+    written under ``out_root``."""
+    before = spark.table(store).count()
+    replace_years(dedupe_figures(spark.table(store), keep), store)
+    removed = spark.table(store).agg((F.lit(before) - F.count(F.lit(1))).alias("removed"))
+    write_table(removed, f"{out_root or scratch_dir(spark, 'removed-copies')}/removed_counts")
 
 
-def dedupe_stored_figures(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def dedupe_stored_figures(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Rewrite the store with copies left by repeated loads removed (idempotent, a subset).
 
-    Starts from the current version at ``store_root`` (a fresh folder under the checkpoint root by
-    default), or from the stored table if there is none. The result replaces it as one atomic
-    version switch, and the published version is returned.
+    ``store`` names a catalog table, which starts as ``staff_figures`` if there is none of that name.
     """
-    store_root = store_root or scratch_dir(spark, "figure-store")
-    before = current_version(spark, store_root)
-    replace_figures(dedupe_figures(_stored(spark, tables_dir, store_root)), store_root, before)
-    return read_current(spark, store_root, FIGURES_SCHEMA)
+    store = open_store(spark, store, Tables(spark, tables_dir).staff_figures)
+    remove_copies(spark, store)
+    return read_figures(spark, store)
 
 
 def fill_missing_ids(figures: DataFrame, organisation: DataFrame) -> DataFrame:
@@ -179,24 +180,28 @@ def fill_missing_ids(figures: DataFrame, organisation: DataFrame) -> DataFrame:
     missing = F.col("organisation_id").isNull()
     asked = figures.select("*", missing.alias("was_missing"), F.when(missing, F.col("organisation_name")).alias("_asked"))
     found = resolve_entity_ids(asked, organisation, name="_asked", id_col="_found")
-    return found.withColumn("organisation_id", F.coalesce("organisation_id", "_found")).select(*FIGURE_COLUMNS, "was_missing")
+    return found.withColumn("organisation_id", F.coalesce("organisation_id", "_found")).select(*figures.columns, "was_missing")
+
 
+def fill_stored_ids(spark: SparkSession, store: str, organisation: DataFrame, out_root: str | None = None) -> None:
+    """Fill in late ids in the store. Rows resolved and still unresolved are counted per name under
+    ``out_root``."""
+    filled = cut_lineage(fill_missing_ids(spark.table(store), organisation), "filled-ids")
+    replace_years(filled.drop("was_missing"), store)
+    counts = filled.where("was_missing").groupBy("organisation_name").agg(
+        F.count("organisation_id").alias("resolved"), F.count_if(F.col("organisation_id").isNull()).alias("unresolved"))
+    write_table(counts, f"{out_root or scratch_dir(spark, 'filled-ids')}/resolved_counts")
 
-def reresolve_stored_figures(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+
+def reresolve_stored_figures(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Give stored figures without an organisation id the one that the extended register now has.
 
-    Starts from the current version at ``store_root``, or from the stored table if there is none,
-    and replaces it atomically. Rows resolved and still unresolved are counted per name beside it.
+    ``store`` names a catalog table, which starts as ``staff_figures`` if there is none of that name.
     """
-    store_root = store_root or scratch_dir(spark, "figure-store")
-    before = current_version(spark, store_root)
-    stored = _stored(spark, tables_dir, store_root)
-    filled = cut_lineage(fill_missing_ids(stored, Tables(spark, tables_dir).organisation), "filled-ids")
-    version = replace_figures(filled.drop("was_missing"), store_root, before)
-    counts = filled.where("was_missing").groupBy("organisation_name").agg(
-        F.count("organisation_id").alias("resolved"), F.count_if(F.col("organisation_id").isNull()).alias("unresolved"))
-    write_table(counts, f"{store_root}/_resolved_counts/{version}")
-    return read_current(spark, store_root, FIGURES_SCHEMA)
+    t = Tables(spark, tables_dir)
+    store = open_store(spark, store, t.staff_figures)
+    fill_stored_ids(spark, store, t.organisation)
+    return read_figures(spark, store)
 
 
 def unresolved_stored_names(spark: SparkSession, tables_dir: str) -> DataFrame:

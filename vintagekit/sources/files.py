@@ -1,69 +1,27 @@
-"""File-system operations through Hadoop's FileSystem API, so they work on any cluster store.
-
-Publishing relies on ``rename`` being atomic (HDFS, local, ABFS/ADLS with hierarchical
-namespace). Object stores without atomic rename (plain S3) need a table format instead.
-"""
+"""File-system operations through Hadoop's FileSystem API, so they work on any cluster store."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def list_names(spark: SparkSession, path: str, directories: bool = True) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it does not exist)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p)
-                  if bool(s.isDirectory()) == directories)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Atomically move ``src`` to the new name ``dst``; fails if ``dst`` exists."""
-    jvm, source, target = spark.sparkContext._jvm, _path(spark, src), _path(spark, dst)
-    hadoop = jvm.org.apache.hadoop.fs
-    context = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target.getParent())
-    context.rename(source, target, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file at ``path`` with all its text at once; fails if the file exists."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
     fs, p = _fs(spark, path)
-    draft = f"{p.getParent().toString()}/_{uuid.uuid4().hex}"
-    out = fs.create(_path(spark, draft), False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    rename(spark, draft, path)
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The text of a small file."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
     fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
+    fs.mkdirs(p)

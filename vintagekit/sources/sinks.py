@@ -1,105 +1,8 @@
-"""Atomic writes for the figure store.
-
-* ``stage_batch`` + ``commit_batch``: the rows of one load, written out of readers' sight and then
-  renamed into place. One rename makes all its releases visible at once, and the committed rows
-  themselves are the durable record of which releases are loaded.
-* ``publish_snapshot`` / ``read_current``: whole-table replacement. Versions are numbered; one becomes
-  current when its commit file appears, which lists the folders that make up the table. Readers never
-  see a partial table, and of two writers that started from one version only the first succeeds.
-"""
+"""Tables of findings that jobs write beside their results."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from vintagekit.sources import files
-
-
-def stage_batch(batch: DataFrame, root: str, key: str = "release_id") -> str:
-    """Write a batch where readers of ``root`` don't see it; returns the name to commit it by.
-
-    Rows of one release lie together, while Spark splits a release too large for one task.
-    """
-    run = f"run={uuid.uuid4().hex}"
-    batch.hint("rebalance", key).write.mode("error").parquet(f"{root}/_staging/{run}")
-    return run
-
-
-def commit_batch(spark: SparkSession, root: str, run: str) -> str:
-    """Make a staged batch visible, all of it at once; returns its folder."""
-    files.rename(spark, f"{root}/_staging/{run}", f"{root}/{run}")
-    return f"{root}/{run}"
-
-
-def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The rows of every batch committed under ``root``."""
-    if not any(n.startswith("run=") for n in files.list_names(spark, root)):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/run=*")
-
-
-def publish_snapshot(df: DataFrame, root: str, after: str | None, partition_by: str | None = None,
-                     kept: Iterable[str] = ()) -> str:
-    """Write ``df`` as the version of the table at ``root`` that follows ``after``, and make it current.
-
-    ``after`` is the version that ``df`` was made from, None for none. If another writer has published
-    a version since, this fails and changes nothing. ``kept`` names folders of earlier versions that
-    stay part of the table, as ``current_folders`` lists them.
-    """
-    spark = df.sparkSession
-    version = f"{int(after or 0) + 1:010d}"
-    folder = f"version={version}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("error")
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{root}/data/{folder}")
-    written = [folder]
-    if partition_by:
-        written = [f"{folder}/{n}" for n in files.list_names(spark, f"{root}/data/{folder}") if n.startswith(f"{partition_by}=")]
-    files.write_marker(spark, f"{root}/_commits/{version}", "\n".join([*kept, *written]))
-    return version
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    return max((n for n in files.list_names(spark, f"{root}/_commits", directories=False) if n.isdigit()), default=None)
-
-
-def current_folders(spark: SparkSession, root: str, version: str) -> list[str]:
-    """The folders that make up a version of the table; a partitioned one has some for each value."""
-    return files.read_text(spark, f"{root}/_commits/{version}").split()
-
-
-def read_current(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """The newest committed version of the table at ``root`` (columns in ``schema``'s order)."""
-    version = current_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    paths = [f"{root}/data/{n}" for n in current_folders(spark, root, version)]
-    if schema is None:
-        return spark.read.option("basePath", f"{root}/data").parquet(*paths).drop("version")
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*paths).select(*schema.fieldNames())
-
-
-def replace_figures(df: DataFrame, root: str, after: str | None, kept: Iterable[str] = ()) -> str:
-    """Replace a figure table, clustered for quarter-bounded reads.
-
-    Each quarter's rows lie together, sorted by organisation, in files per ``year`` folder: a reader
-    filtering on years skips the other folders entirely, and Parquet statistics skip other quarters.
-    ``df`` is evaluated once, and Spark splits quarters too large for one task.
-    """
-    clustered = df.hint("rebalance", "year", "quarter").sortWithinPartitions("year", "quarter", "organisation_id")
-    return publish_snapshot(clustered, root, after, "year", kept)
-
-
-def replace_years(df: DataFrame, root: str, after: str, years: Iterable[int]) -> str:
-    """Replace the given years of a figure table by ``df``; files of other years are kept as they are."""
-    replaced = {f"year={y}" for y in years}
-    kept = [n for n in current_folders(df.sparkSession, root, after) if n.rsplit("/", 1)[-1] not in replaced]
-    return replace_figures(df, root, after, kept)
+from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -71,13 +71,16 @@ class Tables:
     """Lazy accessors for the tables of one folder: ``Tables(spark, d).staff_figures``.
 
     Tables kept elsewhere are given by keyword, as a DataFrame or as the name of a catalog table:
-    ``Tables(spark, d, staff_figures="statistics.staff_figures")``.
+    ``Tables(spark, d, staff_figures="statistics.staff_figures")``. Every job that takes a folder of
+    tables takes such an object in its place.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, **elsewhere: DataFrame | str):
+    def __init__(self, spark: SparkSession, tables_dir: str | Tables, **elsewhere: DataFrame | str):
         unknown = set(elsewhere) - set(SCHEMAS)
         if unknown:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
+        if isinstance(tables_dir, Tables):
+            tables_dir, elsewhere = tables_dir.tables_dir, {**tables_dir.elsewhere, **elsewhere}
         self.spark = spark
         self.tables_dir = tables_dir
         self.elsewhere = elsewhere

@@ -2,8 +2,8 @@
 
 Sources are folders into which new Parquet files land; ``file_glob`` picks the table's files.
 Every job keeps its checkpoint in the shared folder, so a restarted query resumes where the last
-committed micro-batch ended, and every sink write is either an atomic snapshot switch or an
-append whose repetition the reader absorbs, so a re-run micro-batch never double counts.
+committed micro-batch ended, and every sink write is an append whose repetition the reader absorbs,
+so a re-run micro-batch never double counts.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vintagekit.plans.store import dedupe_figures
 from vintagekit.runtime import scratch_dir
-from vintagekit.sources import files, sinks
+from vintagekit.sources import files
 from vintagekit.sources.tables import FIGURES_SCHEMA, SCHEMAS, table_path
 
 DEDUPE_KEYS = ["organisation_id", "organisation_name", "year", "quarter", "original"]
@@ -50,26 +50,31 @@ def start_period_counts(figures: DataFrame, out_root: str, available_now: bool =
                         trigger_seconds: int = 60) -> StreamingQuery:
     """Maintain rows per (year, quarter, original) as figures arrive.
 
-    The state is one row per quarter and vintage, so each micro-batch publishes the complete
-    (small) result as a new snapshot of ``out_root/table``.
+    Each micro-batch appends the counts it changed. Counts only grow, so the largest is the current one
+    (see ``read_period_counts``), and a repeated micro-batch changes nothing.
     """
     counts = figures.groupBy("year", "quarter", "original").agg(F.count(F.lit(1)).alias("n_rows"))
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        table = f"{out_root}/table"
-        sinks.publish_snapshot(batch, table, sinks.current_version(batch.sparkSession, table))
+    def record(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("error").parquet(f"{out_root}/changes/epoch={epoch}-{uuid.uuid4().hex[:8]}")
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(publish), available_now,
+    return _run(counts.writeStream.outputMode("update").foreachBatch(record), available_now,
                 f"{out_root}/_checkpoint", trigger_seconds)
 
 
+def read_period_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The current counts: the largest of each quarter and vintage over every appended change."""
+    changes = spark.read.parquet(f"{out_root}/changes/epoch=*")
+    return changes.groupBy("year", "quarter", "original").agg(F.max("n_rows").alias("n_rows"))
+
+
 def stream_period_counts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Live row counts per quarter and vintage over the streamed store; returns the table once
     every file present has been processed."""
     out_root = out_root or scratch_dir(spark, "period-counts")
     q = start_period_counts(table_stream(spark, tables_dir, "staff_figures"), out_root)
     q.awaitTermination()
-    return sinks.read_current(spark, f"{out_root}/table")
+    return read_period_counts(spark, out_root)
 
 
 def start_figure_dedupe(figures: DataFrame, out_root: str, available_now: bool = True,

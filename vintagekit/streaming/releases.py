@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vintagekit.plans.loads import load_releases
 from vintagekit.plans.releases import ReleaseInputs
 from vintagekit.runtime import scratch_dir
+from vintagekit.sources.figure_store import open_store
 from vintagekit.sources.tables import SCHEMAS, Tables
 from vintagekit.streaming.figures import _run, table_stream
 
@@ -39,17 +40,20 @@ def captured_grid(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def publish_arrived(spark: SparkSession, manifest: DataFrame, organisation: DataFrame,
-                    store: DataFrame, out_root: str) -> DataFrame:
+                    store: str, out_root: str) -> DataFrame:
     """Validate the captured releases and append the valid ones not yet committed."""
-    inputs = ReleaseInputs(manifest, captured_grid(spark, out_root), organisation, store)
-    return load_releases(inputs, out_root, resume=True)
+    inputs = ReleaseInputs(manifest, captured_grid(spark, out_root), organisation)
+    return load_releases(inputs, store, out_root, resume=True)
 
 
 def stream_release_ingest(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                          grid_dir: str | None = None, grid_glob: str | None = None) -> DataFrame:
-    """Stream the release grid, then append every valid release once; returns the rows appended."""
+                          grid_dir: str | None = None, grid_glob: str | None = None,
+                          store: str | None = None) -> DataFrame:
+    """Stream the release grid, then append every valid release to ``store`` once; returns the rows
+    appended."""
     out_root = out_root or scratch_dir(spark, "release-stream")
     grid = table_stream(spark, grid_dir or tables_dir, "release_grid", file_glob=grid_glob)
     start_grid_capture(grid, out_root).awaitTermination()
     t = Tables(spark, tables_dir)
-    return publish_arrived(spark, t.release_manifest, t.organisation, t.staff_figures, out_root)
+    store = open_store(spark, store, t.staff_figures)
+    return publish_arrived(spark, t.release_manifest, t.organisation, store, out_root)
