@@ -5,9 +5,10 @@ letter pairs that don't overlap, so that one edit leaves at least one of them wh
 pairs of one word end before those of the other, its surviving pivot is among the other's. So it is
 enough to look each word's pivots up among the rarest pairs of other words.
 
-A pivot's place limits what can match: the edit is on one side of it, in one half of that side, and all
-other letters stay. They are looked up together with the pivot, so that few words are found that
-differ by more, and the words found are compared in full.
+A pivot's place limits what can match. An edit before the second pivot leaves that pivot and all that
+follows; any other leaves the first pivot and all before it. The edited side keeps one of its halves.
+All these letters are looked up together, so that few words are found that differ by more, and the words
+found are compared in full.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagekit.llm.common import map_in_arrow
@@ -35,8 +35,8 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found.update(text.encode("latin-1", "replace").translate(LETTERS).split())
+            for text in batch.column(0):
+                found.update(text.as_py().encode("latin-1", "replace").translate(LETTERS).split())
                 if len(found) > HELD_WORDS:
                     yield as_batch(found)
                     found.clear()
@@ -50,42 +50,44 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return map_in_arrow(texts, count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def cheapest_apart(pairs: list[tuple[int, int]], count: int = 2) -> list[int]:
-    """Positions of ``count`` letter pairs that don't overlap and are rarest in total.
+def cheapest_apart(pairs: list[tuple[int, int]]) -> tuple[int, int]:
+    """Positions of the two letter pairs that don't overlap and are rarest in total.
 
-    ``pairs`` holds ``(position, frequency)`` in order of position. Dynamic programming: the best choice of
-    ``k`` among the first pairs either leaves the last one out, or takes it and the best ``k - 1`` before it.
+    ``pairs`` holds ``(position, frequency)`` in order of position. Dynamic programming: the best choice that
+    ends with a pair is that pair and the rarest of those that end before it starts.
     """
-    nothing = (float("inf"), ())
-    best = [[(0, ())] + [nothing] * count]
-    for i, (at, frequency) in enumerate(pairs):
-        before = best[sum(p <= at - 2 for p, _ in pairs[:i])]
-        taken = [(cost + frequency, (*chosen, at)) for cost, chosen in before[:-1]]
-        best.append([best[-1][0], *map(min, best[-1][1:], taken)])
-    return list(best[-1][-1][1])
+    best, rarest, passed = (float("inf"), 0, 0), (float("inf"), 0), 0
+    for at, frequency in pairs:
+        while pairs[passed][0] <= at - 2:
+            rarest = min(rarest, pairs[passed][::-1])
+            passed += 1
+        best = min(best, (rarest[0] + frequency, rarest[1], at))
+    return best[1:]
 
 
-def unedited(word: str, at: int, longer: tuple[int, ...]) -> Iterator[int]:
-    """Digests of what one edit can leave of a word around the letter pair at ``at``.
-
-    The edit is before or after the pair, and in the first or second half of that side. ``longer`` tells how
-    many letters more that side may have in the other word, whose halves count.
-    """
-    for where, still, side in (("before", word[at:], word[:at]), ("after", word[: at + 2], word[at + 2:])):
-        for letters in [len(side) + more for more in longer if len(side) + more >= 0]:
-            half = letters // 2
-            for kept in ("<" + side[:half], ">" + side[len(side) - letters + half:]):
-                yield xxhash.xxh64_intdigest(f"{where} {still} {letters} {kept}") >> 1
-
-
-def signatures(word: str, frequency: dict[str, int]) -> tuple[list[int], list[int]]:
-    """Digests by which a word looks others up, from its pivots, and by which it is found, from its rarest
-    letter pairs: three, and all as rare as the third."""
+def signatures(word: str, frequency: dict[str, int]) -> tuple[list[int], tuple[int, int]]:
+    """Positions of a word's rarest letter pairs, three and all as rare as the third, and of its pivots."""
     order = [(frequency[word[i: i + 2]], word[i: i + 2]) for i in range(len(word) - 1)]
     last = sorted(order)[2]
     rarest = [i for i, o in enumerate(order) if o <= last]
-    pivots = cheapest_apart([(i, order[i][0]) for i in rarest])
-    return [d for i in pivots for d in unedited(word, i, (0,))], [d for i in rarest for d in unedited(word, i, (-1, 0, 1))]
+    return rarest, cheapest_apart([(i, order[i][0]) for i in rarest])
+
+
+def unedited(at: Column, before: bool, more: tuple[int, ...] = (0,)) -> list[Column]:
+    """Digests of what one edit before the letter pair at ``at``, or else after it, can leave of ``word``.
+
+    The edit is in the first or the second half of that side. ``more`` tells how many letters more that side
+    may have in the other word, whose halves count.
+    """
+    word, size = F.col("word"), F.length("word")
+    first, rest = F.substr(word, F.lit(1), at if before else at + 2), F.substr(word, at + 1 if before else at + 3)
+    still, side, length = (rest, first, at) if before else (first, rest, size - at - 2)
+    digests = []
+    for letters in [length + n for n in more]:
+        half = F.floor(letters / 2).cast("int")
+        digests += [F.xxhash64(F.lit(before), still, letters, F.lit("first"), F.substr(side, F.lit(1), half)),
+                    F.xxhash64(F.lit(before), still, letters, F.lit("second"), F.right(side, letters - half))]
+    return digests
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -101,12 +103,18 @@ def near_words(words: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [signatures(w, frequency) for w in batch.column("word").to_pylist()]
-            lists = [pa.array([f[k] for f in found], pa.list_(pa.int64())) for k in range(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *lists], ["word", "n", "asks", "answers"])
-
-    signed = cut_lineage(map_in_arrow(words.select("word", "n"), sign, "word string, n long, asks array<long>, answers array<long>"), "signed-words")
-    asks = signed.select("word", "n", F.explode(F.array_distinct("asks")).alias("digest"))
-    answers = signed.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode(F.array_distinct("answers")).alias("digest"))
+            lists = [pa.array([f[k] for f in found], pa.list_(pa.int32())) for k in range(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *lists], ["word", "n", "rarest", "pivots"])
+
+    # Words are few bytes each but take time, so they are spread over all tasks.
+    spread = words.select("word", "n").repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    signed = cut_lineage(map_in_arrow(spread, sign, "word string, n long, rarest array<int>, pivots array<int>"), "signed-words")
+    shifts = (-1, 0, 1)
+    asks = signed.select("word", "n", F.explode(F.array(
+        *unedited(F.get("pivots", 1), True, shifts), *unedited(F.get("pivots", 0), False, shifts))).alias("digest"))
+    answers = (signed.select("word", "n", F.explode("rarest").alias("at"))
+               .select(F.col("word").alias("other"), F.col("n").alias("other_n"),
+                       F.explode(F.array(*unedited(F.col("at"), True), *unedited(F.col("at"), False))).alias("digest")))
     found = asks.join(answers, "digest").where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1))
     both = F.inline(F.array(F.struct("word", "n", "other", "other_n"), F.struct(
         F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))))
