@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagekit.config import (
-    MAX_NAME_LENGTH, NAME_CELL, NEW_FTE_CELL, NEW_HEADCOUNT_CELL, PREV_FTE_CELL, PREV_HEADCOUNT_CELL,
+    EXPECTED_HEADERS, FIRST_DATA_ROW, HEADER_ROW, MAX_NAME_LENGTH, NAME_CELL, NEW_FTE_CELL, NEW_HEADCOUNT_CELL, PREV_FTE_CELL, PREV_HEADCOUNT_CELL,
     TOTAL_NAME,
 )
 from vintagekit.functions import (
-    apply_replacements, parse_period, remove_qualifiers, strip_footnote, strip_text, to_int_truncated,
+    apply_replacements, nullify_markers, parse_period, remove_qualifiers, strip_footnote, strip_text, to_int_truncated,
 )
 from vintagekit.operators import checks
 from vintagekit.operators.temporal import resolve_entity_ids
 from vintagekit.operators.vintages import unpivot_vintages
 from vintagekit.runtime import cut_lineage, scratch_dir
 from vintagekit.sources.grid import cell, distinct_rows, null_markers, select_releases
+from vintagekit.sources.sinks import write_table
 from vintagekit.sources.tables import Tables
+from vintagekit.sources.workbooks import decode_tabs
 
 
 class ReleaseInputs:
@@ -253,3 +255,46 @@ def total_check(rows: DataFrame) -> DataFrame:
 def release_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare each release's published total with the sum of its organisation rows."""
     return total_check(ReleaseInputs.from_tables(spark, tables_dir, materialise=False).data_rows)
+
+
+def draft_entries(grid: DataFrame, organisation: DataFrame) -> DataFrame:
+    """Manifest entries for the sheets of ``grid`` whose header row is that of a release table.
+
+    Null markers are the texts among a sheet's measures that are neither numbers nor default null strings.
+    ``unresolved_names`` lists the names that no single organisation has at the sheet's new period.
+    """
+    none = F.array().cast("array<string>")
+    measure = F.explode(F.slice("cells", NEW_HEADCOUNT_CELL + 1, 4))
+    texts = grid.where(F.col("row_idx") >= FIRST_DATA_ROW).select("release_id", measure.alias("text"))
+    markers = (texts.where(nullify_markers("text", []).isNotNull() & F.col("text").try_cast("double").isNull())
+               .groupBy("release_id").agg(F.array_sort(F.collect_set("text")).alias("found")))
+    heads = F.array(*[strip_text(cell(NEW_HEADCOUNT_CELL + i)) for i in range(4)]) == F.array(*map(F.lit, EXPECTED_HEADERS))
+    sheets = grid.where((F.col("row_idx") == HEADER_ROW) & heads).select("release_id").distinct()
+    rules = cut_lineage(sheets.join(markers, "release_id", "left").select(
+        "release_id", F.coalesce("found", none).alias("na_values"), none.alias("qualifiers"),
+        F.array().cast("array<struct<old: string, new: string>>").alias("replacements")), "draft-markers")
+    summary = cut_lineage(checks.grid_summary(grid, rules), "draft-summary")
+    found = periods(summary, rules)
+    names = data_rows(grid, rules).join(found, "release_id").select("release_id", "footnote_name", "new_year", "new_quarter").distinct()
+    unknown = (resolve_entity_ids(names, organisation, "footnote_name", "new_year", "new_quarter").where("organisation_id is null")
+               .groupBy("release_id").agg(F.array_sort(F.collect_set("footnote_name")).alias("unknown")))
+    return (rules.join(summary, "release_id").join(found, "release_id").join(unknown, "release_id", "left")
+            .select("release_id", F.col("new_year").alias("year"), F.col("new_quarter").alias("quarter"), strip_text("title_cell").alias("expected_title"),
+                    strip_text("heading_cell").alias("first_heading"), "na_values", F.coalesce("unknown", none).alias("unresolved_names")))
+
+
+def draft_manifest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Draft manifest entries for all release tables in the workbook files, and tell which are listed.
+
+    Files and tabs that can't be read are listed in a table at ``out_path``, a new path.
+    """
+    t = Tables(spark, tables_dir)
+    tabs = cut_lineage(decode_tabs(t.release_workbooks), "workbook-tabs")
+    write_table(tabs.where("row_idx is null").select("source_file", "sheet_name"), out_path or scratch_dir(spark, "unreadable-workbooks"))
+    key = F.to_json(F.struct("source_file", "sheet_name"))
+    drafts = draft_entries(tabs.where("row_idx is not null").select(key.alias("release_id"), "row_idx", "cells"), t.organisation)
+    listed = t.workbook_manifest.select(key.alias("release_id")).distinct().withColumn("is_listed", F.lit(True))
+    source = F.from_json("release_id", "source_file string, sheet_name string")
+    return (drafts.join(listed, "release_id", "left")
+            .select(source["source_file"].alias("source_file"), source["sheet_name"].alias("sheet_name"), *drafts.columns[1:],
+                    F.coalesce("is_listed", F.lit(False)).alias("is_listed")))

@@ -2,7 +2,7 @@
 
 Files are listed and read by Spark (``binaryFile``), one workbook per row, and each task unpacks
 its workbooks with the standard library (``zipfile`` + ``xml.etree``): shared and inline strings,
-numbers as stored, booleans, cached formula results, and date-formatted numbers as ISO dates.
+numbers as stored whatever their format, booleans, and cached formula results. Empty text is NULL.
 Rows keep the sheet's own row numbers (0-based), blank rows included, and every row is padded to
 the sheet's width, so positions match what a spreadsheet reader sees.
 """
@@ -11,12 +11,10 @@ from __future__ import annotations
 
 import sys
 
-import datetime as dt
 import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -35,8 +33,6 @@ GRID_SCHEMA = "release_id string, row_idx int, cells array<string>"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
-# Built-in number formats that display dates or times.
-_DATE_FORMAT_IDS = set(range(14, 23)) | set(range(45, 48))
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -48,7 +44,8 @@ def _column_index(letters: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    """All formatted runs of a text, without the phonetic hints that may stand beside them."""
+    return "".join(t.text or "" for t in [*el.findall("m:t", _NS), *el.findall("m:r/m:t", _NS)])
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
@@ -58,14 +55,9 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return [_text(si) for si in root.findall("m:si", _NS)]
 
 
-def _date_styles(z: zipfile.ZipFile) -> set[int]:
-    if "xl/styles.xml" not in z.namelist():
-        return set()
-    root = ET.fromstring(z.read("xl/styles.xml"))
-    custom = {int(f.get("numFmtId")) for f in root.findall("m:numFmts/m:numFmt", _NS)
-              if re.search(r"[dmy]", re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", "").lower()))}
-    xfs = root.findall("m:cellXfs/m:xf", _NS)
-    return {i for i, xf in enumerate(xfs) if int(xf.get("numFmtId", 0)) in _DATE_FORMAT_IDS | custom}
+def sheet_names(content: bytes) -> list[str]:
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        return [s.get("name") for s in ET.fromstring(z.read("xl/workbook.xml")).findall("m:sheets/m:sheet", _NS)]
 
 
 def _sheet_path(z: zipfile.ZipFile, sheet: str | None) -> str:
@@ -80,16 +72,10 @@ def _sheet_path(z: zipfile.ZipFile, sheet: str | None) -> str:
     return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
 
 
-def _excel_date(serial: float) -> str:
-    day = dt.datetime(1899, 12, 30) + dt.timedelta(days=serial)
-    return day.strftime("%Y-%m-%d") if day.time() == dt.time(0) else day.strftime("%Y-%m-%d %H:%M:%S")
-
-
 def read_sheet(content: bytes, sheet: str | None = None) -> list[list[str | None]]:
     """All rows of one sheet as lists of text (``None`` for empty cells), blank rows included."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
-        dates = _date_styles(z)
         path = _sheet_path(z, sheet)
         rows: dict[int, dict[int, str]] = {}
         width = 0
@@ -121,11 +107,9 @@ def read_sheet(content: bytes, sheet: str | None = None) -> list[list[str | None
                         value = strings[int(v.text)]
                     elif kind == "b":
                         value = "TRUE" if v.text == "1" else "FALSE"
-                    elif kind == "n" and c.get("s") and int(c.get("s")) in dates:
-                        value = _excel_date(float(v.text))
                     else:
                         value = v.text
-                    if value is not None:
+                    if value:
                         cells[col] = value
                         width = max(width, col + 1)
                 rows[r] = cells
@@ -139,8 +123,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for release_id, content, sheet in zip(b["release_id"], b["content"], b["sheet"]):
             try:
                 rows = read_sheet(content, sheet if isinstance(sheet, str) else None)
-            except (KeyError, StopIteration, EOFError, zipfile.BadZipFile, zlib.error, ET.ParseError):
-                # no such sheet, or a broken-off file
+            except Exception:      # no such sheet, or content that is broken in any way
                 continue
             yield pd.DataFrame({"release_id": [release_id] * len(rows),
                                 "row_idx": list(range(len(rows))), "cells": rows})
@@ -172,6 +155,30 @@ def decode_listed(workbooks: DataFrame, manifest: DataFrame) -> DataFrame:
     return workbooks.join(listed, "source_file").select("release_id", "content", "sheet").mapInPandas(_decode_batches, GRID_SCHEMA)
 
 
+def decode_tabs(workbooks: DataFrame) -> DataFrame:
+    """Rows ``(source_file, sheet_name, row_idx, cells)`` of every tab of every file. A tab that can't be read
+    gives one row without position and cells, and so does a file, which has no tab name either."""
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for source, content in zip(b["source_file"], b["content"]):
+                for tab, rows in tabs(content):
+                    yield pd.DataFrame({"source_file": source, "sheet_name": tab, "row_idx": range(len(rows)) if rows else [None],
+                                        "cells": rows or [None]})
+
+    def tabs(content: bytes):
+        try:
+            names = sheet_names(content)
+        except Exception:          # not a workbook, or broken off
+            names = [None]
+        for name in names:
+            try:
+                yield name, name and read_sheet(content, name)
+            except Exception:
+                yield name, None
+
+    return workbooks.select("source_file", "content").mapInPandas(decode, "source_file string, sheet_name string, row_idx int, cells array<string>")
+
+
 def decode_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The release sheets of all workbook files as a grid, one row per sheet row, all cells as text."""
     t = Tables(spark, tables_dir)
