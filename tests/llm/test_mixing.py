@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ def test_no_rows_and_no_labels(spark):
     docs = documents(spark, ["some text", "more text"])
     labels = spark.createDataFrame([(0, "x"), (1, "y")], "doc_id long, domain string")
     assert mixing.mix(docs.limit(0), labels, {"x": 1, "y": 1}).count() == 0
-    with pytest.raises(ValueError):
-        mixing.mix(docs, labels.limit(0), {"x": 1})
+    unlabelled = mixing.mix(docs, labels.limit(0), {"x": 1})
+    assert [(r.tokens, r.p, r.rate, r.copies) for r in unlabelled.collect()] == [(2, None, 1.0, 1)] * 2
+    assert unlabelled.schema.simpleString() == mixing.mix(docs, labels, {"x": 1, "y": 1, "unseen": 3}).schema.simpleString()
 
 
 @pytest.mark.parametrize("p, shares, least, rates", [
@@ -51,6 +53,20 @@ def test_no_rows_and_no_labels(spark):
 ])
 def test_rates_worked_by_hand(spark, p, shares, least, rates):
     table = spark.createDataFrame([(i, 1000, x) for i, x in enumerate(p)], "i int, tokens long, p array<double>")
-    prices = mixing.fit_rates(table, shares, least)
-    found = [r.rate for r in table.select("i", mixing.rate_column(F.col("p"), prices, least).alias("rate")).orderBy("i").collect()]
+    steps = mixing.fit_rates(table, shares, least)
+    found = [r.rate for r in table.select("i", mixing.rate_column(F.col("p"), steps, least).alias("rate")).orderBy("i").collect()]
     assert found == pytest.approx(rates, abs=0.02)
+
+
+def test_rates_match_plain_least_squares(spark):
+    """Many overlapping domains: the misses are as small as those of a long plain descent."""
+    rng = np.random.default_rng(3)
+    p, tokens, shares = rng.dirichlet([0.3] * 4, 200), rng.integers(1, 500, 200), [0.45, 0.25, 0.2, 0.1]
+    table = spark.createDataFrame([(int(t), x.tolist()) for t, x in zip(tokens, p)], "tokens long, p array<double>")
+    size, rates = tokens @ p, np.ones(200)
+    wanted = np.array(shares) * tokens.sum()
+    cost = lambda r: (((tokens * r) @ p - wanted) ** 2 / size).sum()
+    for _ in range(5_000):
+        rates = np.maximum(0, rates - p @ (((tokens * rates) @ p - wanted) / size))
+    found, _, _ = mixing.follow(p, mixing.fit_rates(table, shares), 0.0)
+    assert (found >= 0).all() and cost(found) <= cost(rates) + 1e-4 * tokens.sum()

@@ -40,3 +40,10 @@ def test_plan_stays_in_the_engine(spark):
     df = spark.createDataFrame([(1, "http://a.com/")], "page_id long, url string")
     plan = url_rules.judge_urls(df, spark.createDataFrame(RULES, "host string, path string, verdict string"))._jdf.queryExecution().toString()
     assert not re.search("Python|Arrow|Cartesian", plan)
+
+
+def test_long_urls_take_no_longer(spark):
+    urls = ["http://" + "a." * 20_000 + "com/" + "b/" * 50_000 + "c", "http://x.com/" + "b/" * 3, "http://com"]
+    table = spark.createDataFrame(list(enumerate(urls)), "id int, url string")
+    rules = spark.createDataFrame([("com", "/b/b/", "block"), ("x.com", "", "allow")], "host string, path string, verdict string")
+    assert [r.rule for r in url_rules.judge_urls(table, rules).orderBy("id").collect()] == ["com/b/b/", "com/b/b/", None]

@@ -2,11 +2,11 @@
 
 Domains are known for a labelled table only, and a text may lie between them. A classifier fitted
 on the labelled rows gives every document a probability for each domain. Each document then gets a
-rate, how often it should appear, such that the expected tokens of every domain match the targets
-and rates stay as close to 1 as they can: a least squares problem over as many unknowns as documents.
-Its solution follows from one price per domain, which Newton steps find. Every step needs the corpus
-only for one small matrix of sums, and a document's rate follows from its own probabilities and the
-prices, so rates are never stored or exchanged.
+rate, how often it should appear, such that the expected tokens of every domain match the targets:
+a least squares problem over as many unknowns as documents. Projected gradient steps solve it from
+rates of 1. Each step needs one sum for each domain from the corpus, lowers the rates of documents in
+domains that have too much, raises others, and cuts rates off at their lower bound. A document's rate
+follows from its own probabilities and the steps so far, so rates are never stored or exchanged.
 """
 
 from __future__ import annotations
@@ -18,14 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagekit.llm.common import arrow_udf, utf8
+from vintagekit.llm.common import arrow_udf, map_in_arrow, utf8
 from vintagekit.runtime import cut_lineage
 
 FEATURES = 1024              # hashed byte pairs
 ROWS_PER_DOMAIN = 400        # labelled rows of each domain that the classifier is fitted on, about
-TOLERANCE = 1e-3             # how far from the optimum a domain may be, as a share of its target
-SOFTNESS = 1e-6              # share of all tokens that a target gives way by for each unit of its price
-SHORTEST = 1e-9              # part of a Newton step below which only rounding is left to gain
+TOLERANCE = 1e-3             # how far from its target a domain may be, as a share of it
+STILL = 1e-4                 # mean change of the rates below which a step no longer gains anything
 ROOM = 1.05                  # tokens beyond the least that a lower bound on rates asks for
 PAIR_FEATURE = (np.arange(1 << 16, dtype=np.uint32) * np.uint32(2654435761) >> np.uint32(22)).astype(np.int64)
 
@@ -98,67 +97,73 @@ def posterior_column(text: Column, model: DomainModel) -> Column:
     return run(utf8(text))
 
 
-def charge(p: Column, prices: list[float]) -> Column:
-    return sum((p[k] * F.lit(float(price)) for k, price in enumerate(prices)), F.lit(0.0))
+def follow(p: np.ndarray, steps: list[tuple[tuple[float, ...], float]], least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rates after ``steps``, the rates one step before, and the point that the next step starts from.
+
+    A step holds what each domain has too much, and how far the move goes on beyond the new rates.
+    """
+    rate = before = start = np.full(len(p), max(1.0, least))
+    for excess, momentum in steps:
+        before, rate = rate, np.maximum(least, start - p @ np.array(excess))
+        start = rate + momentum * (rate - before)
+    return rate, before, start
 
 
-def rate_column(p: Column, prices: list[float], least: float) -> Column:
-    """A document's rate: 1, less the price of each domain by the document's share in it, and never
-    under ``least``."""
-    return F.greatest(F.lit(float(least)), 1 - charge(p, prices))
+def rate_column(p: Column, steps: list[tuple[tuple[float, ...], float]], least: float) -> Column:
+    """Each document's rate after the steps that ``fit_rates`` found, never under ``least``."""
+    @arrow_udf("double")
+    def run(lists: pa.Array) -> pa.Array:
+        return pa.array(follow(lists.flatten().to_numpy().reshape(len(lists), -1), steps, least)[0])
+    return run(p)
 
 
-def fit_rates(posteriors: DataFrame, shares: list[float], least: float = 0.0, total: float | None = None) -> list[float]:
-    """Prices that bring ``sum(rate * tokens * p[k])`` to ``shares[k] * total`` for each domain.
+def fit_rates(posteriors: DataFrame, shares: list[float], least: float = 0.0, total: float | None = None) -> list[tuple[tuple[float, ...], float]]:
+    """Steps that bring ``sum(rate * tokens * p[k])`` to ``shares[k] * total`` for each domain.
 
     ``posteriors`` has ``tokens`` and ``p``. ``total`` is by default what the table holds, or with
     ``least`` over 0 as much as leaves room for the rarest target without going below ``least``.
-    Prices minimise a convex function whose slope is each domain's miss, so steps end where that
-    vanishes. Targets that can't be met with these texts are met as closely as possible.
+    Misses count relative to a domain's size. Then the steepest slope is 1, as each document's
+    probabilities add up to 1, and steps of full length never go too far. Momentum speeds them up where
+    domains overlap, and starts afresh when a miss grows. Targets that can't be met with these texts
+    are met as closely as possible: steps end when rates stand still.
     """
     n = len(shares)
-    pairs = [(i, j) for i in range(n) for j in range(i + 1)]
-
-    def look(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The function's part that depends on documents, the domains' tokens, and how these react to prices."""
-        due, t, p = F.col("due"), F.col("tokens"), F.col("p")
-        free = 1 - due >= least
-        cost = F.when(free, due * due / 2 - due).otherwise(-least * due - (1 - least) ** 2 / 2)
-        rated = (posteriors.select("tokens", "p", charge(p, prices).alias("due"))
-                 .select("p", (t * cost).alias("cost"), (t * F.greatest(F.lit(float(least)), 1 - due)).alias("weight"),
-                         F.when(free, t).otherwise(0).alias("free")))
-        sums = rated.agg(F.sum("cost"), *[F.sum(F.col("weight") * p[k]) for k in range(n)],
-                         *[F.sum(F.col("free") * p[i] * p[j]) for i, j in pairs]).first()
-        cost, *sums = [float(v or 0) for v in sums]
-        reaction = np.zeros((n, n))
-        for (i, j), v in zip(pairs, sums[n:]):
-            reaction[i, j] = reaction[j, i] = v
-        return cost, np.array(sums[:n]), reaction
-
-    prices = np.zeros(n)
-    cost, now, reaction = look(prices)
+
+    def look(steps: list) -> tuple[np.ndarray, np.ndarray, float]:
+        """The domains' tokens at the rates and at the next start, and how much the last step moved."""
+        def add(batches):
+            for batch in batches:
+                if batch.num_rows:
+                    t, p = batch.column("tokens").to_numpy(), batch.column("p").flatten().to_numpy().reshape(batch.num_rows, n)
+                    rate, before, start = follow(p, steps, least)
+                    sums = [*((t * rate) @ p), *((t * start) @ p), t @ abs(rate - before)]
+                    yield pa.RecordBatch.from_arrays([pa.array(range(len(sums))), pa.array(sums, pa.float64())], ["i", "v"])
+
+        found = dict(map_in_arrow(posteriors.select("tokens", "p"), add, "i long, v double").groupBy("i").agg(F.sum("v")).collect())
+        sums = np.array([found.get(i, 0.0) for i in range(2 * n + 1)])
+        return sums[:n], sums[n: 2 * n], sums[-1]
+
+    steps: list = []
+    now, ahead, _ = look(steps)
     size = now / max(1.0, least)
     if not size.sum():
-        return prices.tolist()
+        return steps
     if total is None:
         total = max([size.sum(), *(ROOM * least * s / w for s, w in zip(size, shares) if least and w)])
-    wanted, soft = np.array(shares) * total, SOFTNESS * total
-    value = cost
-    while True:
-        miss = now - wanted - soft * prices
-        if (abs(miss) <= TOLERANCE * np.maximum(wanted, 1.0)).all():
-            return prices.tolist()
-        step, part = np.linalg.solve(reaction + soft * np.eye(n), miss), 1.0
-        while True:
-            ahead = prices + part * step
-            cost, now, reaction = look(ahead)
-            reached = cost + wanted @ ahead + soft * (ahead @ ahead) / 2
-            if reached <= value - 1e-4 * part * (miss @ step):
-                break
-            part /= 4
-            if part < SHORTEST:
-                return prices.tolist()
-        prices, value = ahead, reached
+    wanted, worst, age = np.array(shares) * total, np.inf, 0
+    while (abs(now - wanted) > TOLERANCE * np.maximum(wanted, 1.0)).any():
+        excess = (ahead - wanted) / np.maximum(size, 1e-300)
+        steps.append((tuple(excess.tolist()), age / (age + 3)))
+        now, ahead, moved = look(steps)
+        miss = float(((now - wanted) ** 2 / np.maximum(size, 1e-300)).sum())
+        if moved <= STILL * size.sum():
+            break
+        if miss > worst:                     # the momentum overshot: go on from the rates themselves
+            steps[-1], ahead, age = (steps[-1][0], 0.0), now, 0
+        else:
+            age += 1
+        worst = miss
+    return steps
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least: float = 0.0,
@@ -166,19 +171,27 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least:
     """``docs`` as ``row`` with ``tokens``, ``p`` (probability of each domain, by name), ``rate`` and
     ``copies``, the whole number of times the document appears in the mix.
 
-    ``targets`` gives each domain's weight; labelled domains without one get none. Copies round the
-    rate up or down by a hash of the id and the text, so that they match it on average.
+    ``targets`` gives each domain's weight. A domain without labelled rows can't be recognised, so the
+    others share its weight; without any labelled rows all rates are 1, or ``least`` if that is more, and ``p``
+    is NULL. Texts of domains without a target count for those they resemble. NULL and empty texts have no
+    tokens. Copies round the rate up or down by a hash of the id and the text, so that they match it on average.
     """
-    model = fit_domains(docs, labelled.where(F.col("domain").isin(list(targets))), id_col, text_col)
+    known = labelled.where(F.col("domain").isin(list(targets)))
+    chance = F.pmod(F.xxhash64(F.col(f"row.{id_col}"), F.col(f"row.{text_col}")), F.lit(1_000_000)) / 1_000_000
+    copies = (F.floor("rate") + F.when(chance < F.col("rate") - F.floor("rate"), 1).otherwise(0)).cast("int")
+    if known.where(F.col(id_col).isNotNull()).isEmpty():
+        words = F.size(F.filter(F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), r"\s+"), lambda w: w != ""))
+        return (docs.select(F.struct("*").alias("row"), words.cast("long").alias("tokens"), F.lit(None).cast("map<string,double>").alias("p"),
+                            F.lit(max(1.0, least)).alias("rate")).withColumn("copies", copies))
+    model = fit_domains(docs, known, id_col, text_col)
     weights = [targets[d] for d in model.domains]
     found = posterior_column(F.col(text_col), model)
     narrow = cut_lineage(docs.select(found.alias("f")).select("f.*"), "domain-posteriors")
-    prices = fit_rates(narrow, [w / sum(weights) for w in weights], least)
-    chance = F.pmod(F.xxhash64(F.col(f"row.{id_col}"), F.col(f"row.{text_col}")), F.lit(1_000_000)) / 1_000_000
+    steps = fit_rates(narrow, [w / sum(weights) for w in weights], least)
     named = F.map_from_arrays(F.array(*[F.lit(d) for d in model.domains]), F.col("f.p"))
     return (docs.select(F.struct("*").alias("row"), found.alias("f"))
-            .select("row", F.col("f.tokens").alias("tokens"), named.alias("p"), rate_column(F.col("f.p"), prices, least).alias("rate"))
-            .withColumn("copies", (F.floor("rate") + F.when(chance < F.col("rate") - F.floor("rate"), 1).otherwise(0)).cast("int")))
+            .select("row", F.col("f.tokens").alias("tokens"), named.alias("p"), rate_column(F.col("f.p"), steps, least).alias("rate"))
+            .withColumn("copies", copies))
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:

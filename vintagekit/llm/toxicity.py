@@ -18,16 +18,18 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagekit.llm.common import Memo, arrow_udf, resident, utf8
+from vintagekit.runtime import cut_lineage
 
 TOXIC_ROWS, ORDINARY_ROWS = 2_000, 4_000     # labelled texts that a model is fitted on, about
 DICTIONARY_BYTES = 8_192
 LEAST_EXCESS = 10         # how many times as frequent a toxic wording is in toxic text as in ordinary text
 CHANCE = 0.05             # probability that chance alone makes any wording typical
-BEGINNINGS = range(4, 32) # lengths in bytes of the beginnings that words may share
+LEAST_SHARED = 4          # bytes of the shortest beginning that words may share
+SAMPLE_BYTES = 64_000_000 # text of each label that a model is fitted on, at most
 STEPS = 20                # savings are calibrated in steps of 1 / STEPS
 
 #: Letters, digits and bytes beyond ASCII as they are, with A-Z as a-z; others as spaces.
@@ -57,7 +59,12 @@ def compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def beginnings(word: bytes) -> list[bytes]:
-    return [word[:n] for n in BEGINNINGS if n < len(word)]
+    """Beginnings of a word of every length up to 32 bytes, and from there in steps that grow with it."""
+    found, n = [], LEAST_SHARED
+    while n < len(word):
+        found.append(word[:n])
+        n += max(1, n // 16)
+    return found
 
 
 class Distance:
@@ -139,11 +146,10 @@ def typical_wordings(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
 
 
 def ordinary_dictionary(texts: list[bytes]) -> bytes:
-    """A dictionary trained on ordinary text; little text is its own dictionary."""
-    samples = [t[i: i + 256] for t in texts for i in range(0, len(t), 256)][:100_000]
-    if len(samples) < 100 or sum(map(len, samples)) < 10 * DICTIONARY_BYTES:
-        return b" ".join(samples)[-DICTIONARY_BYTES:]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8).as_bytes()
+    """A dictionary trained on ordinary text, which is repeated if it is short of what training needs."""
+    text = b" ".join(texts) + b" "
+    text *= -(-10 * DICTIONARY_BYTES // len(text))
+    return zstandard.train_dictionary(DICTIONARY_BYTES, [text[i: i + 256] for i in range(0, len(text), 256)], k=64, d=8).as_bytes()
 
 
 def calibrate(distances: list[float], labels: list[int]) -> tuple[float, ...]:
@@ -163,7 +169,8 @@ def calibrate(distances: list[float], labels: list[int]) -> tuple[float, ...]:
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic") -> ToxicityModel:
     """Learn from a sample of the labelled texts, about ``TOXIC_ROWS`` toxic and ``ORDINARY_ROWS``
-    others however many there are, chosen by a hash of the id.
+    others however many there are, chosen by a hash of the id, and of these whole texts up to
+    ``SAMPLE_BYTES`` for each label.
 
     Rows without id or label are left out. With no toxic text at all, every text scores low.
     """
@@ -173,7 +180,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     share = F.when(F.col("toxic") == 1, TOXIC_ROWS / max(1, n_toxic)).when(F.col("toxic") == 0, ORDINARY_ROWS / max(1, n_ordinary))
     chosen = labels.where(place < share)                     # bounded by the two constants
     texts = docs.select(F.col(id_col).alias("id"), utf8(F.col(text_col)).alias("text"))
-    found = texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id")).select("text", "toxic").collect()
+    found = cut_lineage(texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id")).select("text", "toxic", place.alias("place")), "toxicity-sample")
+    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+    found = found.withColumn("so_far", so_far).where(F.col("so_far") <= SAMPLE_BYTES).collect()
     rows = sorted((bytes(r.text).lower(), r.toxic) for r in found)
     toxic, ordinary = [t for t, y in rows if y], [t for t, y in rows if not y]
     common = b" " * 16 + ordinary_dictionary(ordinary)

@@ -27,15 +27,16 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def host_suffixes(host: Column) -> Column:
-    """The host and each of its parent domains."""
+def host_suffixes(host: Column, most: int) -> Column:
+    """The host's last labels, up to ``most`` of them: itself and its parent domains, as far as rules go."""
     labels = F.split(host, r"\.", -1)
-    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    return F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most))),
+                       lambda i: F.array_join(F.slice(labels, F.size(labels) - i + 1, i), "."))
 
 
-def path_folders(path: Column) -> Column:
-    """Every start of the path that ends in ``/``, and the empty one."""
-    parts = F.split(path, "/", -1)
+def path_folders(path: Column, most: int) -> Column:
+    """Every start of the path that ends in ``/``, up to ``most`` folders deep, and the empty one."""
+    parts = F.split(path, "/", most + 1)
     return F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: F.when(i == 0, "").otherwise(
         F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))
 
@@ -51,17 +52,22 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
     path together wins; of equally long ones the longest host, then the smallest verdict. URLs that
     no rule fits have no rule and the ``default`` verdict, as have NULL URLs and those without
     ``://``, whose host and path are empty. Rules with a NULL part are ignored.
+
+    URLs are expanded only as far as the longest host and the deepest folder of any rule, so a long path
+    costs no more than a short one.
     """
     folder = F.regexp_extract("path", r"(?s)^(.*/)?", 1)
     known = rules.dropna().select(F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"),
                                   F.col("path").alias("rule_path"), F.col("verdict").alias("rule_verdict"),
                                   expression_hash(F.col("host"), folder).alias("rule_hash"))
     known = known.withColumn("rule_prefix", F.substring("rule_hash", 1, PREFIX_DIGITS))
+    count = lambda c, mark: F.coalesce(F.max(F.size(F.split(c, mark, -1))), F.lit(1))
+    labels, parts = rules.dropna().agg(count("host", r"\."), count("path", "/")).first()
     url = F.col("_url")
     seen = (urls.select(F.col(url_col).alias("_url")).where(F.contains(url, F.lit("://"))).distinct()
             .select("_url", url_host(url).alias("_host"), url_path(url).alias("_path")))
-    spread = (seen.select("_url", "_path", F.explode(host_suffixes(F.col("_host"))).alias("suffix"))
-              .select("_url", "_path", "suffix", F.explode(path_folders(F.col("_path"))).alias("folder"))
+    spread = (seen.select("_url", "_path", F.explode(host_suffixes(F.col("_host"), labels)).alias("suffix"))
+              .select("_url", "_path", "suffix", F.explode(path_folders(F.col("_path"), parts - 1)).alias("folder"))
               .select("_url", "_path", expression_hash(F.col("suffix"), F.col("folder")).alias("hash")))
     fits = (F.substring("hash", 1, PREFIX_DIGITS) == F.col("rule_prefix"))
     confirmed = (F.col("hash") == F.col("rule_hash")) & F.startswith(F.col("_path"), F.col("rule_path"))
