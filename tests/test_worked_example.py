@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import worked_example as wx
 from vintagekit.plans import history, loads, releases, reports
-from vintagekit.runtime import scratch_dir
+from vintagekit.sources.figure_store import open_store, read_figures
 from vintagekit.sources.tables import Tables
 
 
@@ -22,7 +22,7 @@ def violations_of(spark, folder):
 
 def test_release_gives_twelve_figures_and_one_warning(spark, example):
     assert violations_of(spark, example) == [("unresolved", "warning", "Unlisted Body")]
-    batch = loads.ingest_releases(spark, example, scratch_dir(spark, "test-load"))
+    batch = loads.ingest_releases(spark, example)
     rows = {(r.organisation_name, r.original): (r.organisation_id, r.year, r.quarter, r.headcount, r.fte)
             for r in batch.collect()}
     assert len(rows) == 12 and batch.count() == 12
@@ -37,15 +37,15 @@ def test_release_gives_twelve_figures_and_one_warning(spark, example):
 
 
 def test_reload_is_refused_and_adds_nothing(spark, example):
-    out = scratch_dir(spark, "test-reload")
-    loads.ingest_releases(spark, example, out)
     t = Tables(spark, example)
-    store = loads.read_store(t.staff_figures, out)
+    name = open_store(spark, None, t.staff_figures)
+    loads.ingest_releases(spark, example, name)
+    store = read_figures(spark, name)
     again = releases.ReleaseInputs(t.release_manifest, t.release_grid, t.organisation, store)
     found = sorted((r.check, r.detail) for r in again.violations().collect() if r.severity == "error")
     assert found == [("already_loaded", "new: 5"), ("already_loaded", "restated: 5")]
-    assert loads.load_releases(again, out).count() == 0
-    assert loads.read_store(t.staff_figures, out).count() == 13
+    assert loads.load_releases(again, name).count() == 0
+    assert read_figures(spark, name).count() == 13
 
 
 EXPECTED_EXPORT = [
@@ -67,10 +67,9 @@ EXPECTED_EXPORT = [
 
 def loaded_store_folder(spark, example):
     """The example tables with the store replaced by the store after loading the release."""
-    out = scratch_dir(spark, "test-export")
-    loads.ingest_releases(spark, example, out)
-    t = Tables(spark, example)
-    store = [tuple(r) for r in loads.read_store(t.staff_figures, out).collect()]
+    name = open_store(spark, None, Tables(spark, example).staff_figures)
+    loads.ingest_releases(spark, example, name)
+    store = [tuple(r) for r in read_figures(spark, name).collect()]
     return wx.write_tables(spark, tempfile.mkdtemp(prefix="loaded-"), store=store)
 
 
