@@ -5,8 +5,6 @@ import random
 import numpy as np
 import pytest
 
-from pyspark.sql import functions as F
-
 from tests.llm.rows import ODD_TEXTS, documents
 from vintagekit.llm import mixing
 
@@ -54,8 +52,8 @@ def test_no_rows_and_no_labels(spark):
 def test_rates_worked_by_hand(spark, p, shares, least, rates):
     table = spark.createDataFrame([(i, 1000, x) for i, x in enumerate(p)], "i int, tokens long, p array<double>")
     steps = mixing.fit_rates(table, shares, least)
-    found = [r.rate for r in table.select("i", mixing.rate_column(F.col("p"), steps, least).alias("rate")).orderBy("i").collect()]
-    assert found == pytest.approx(rates, abs=0.02)
+    found, _, _ = mixing.follow(np.array(p), steps, least)
+    assert found.tolist() == pytest.approx(rates, abs=0.02)
 
 
 def test_rates_match_plain_least_squares(spark):

@@ -17,6 +17,7 @@ import struct
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -52,6 +53,8 @@ class WordBpe:
         for token, number in self.ids.items():
             self.automaton.add_word(token, (len(token), number))
         self.automaton.make_automaton()
+        pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.words_of = regex.compile(pattern).findall
         library = Tokenizer.from_str(vocabulary_json)
         self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.specials_of = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
@@ -72,8 +75,10 @@ class WordBpe:
 
     def _encode_piece(self, piece: str) -> bytes:
         """Ids of text without white space: special tokens as written, the rest word by word."""
-        if piece.isascii() and piece.isalpha():
-            return self._encode_word("".join(map(self.characters.__getitem__, piece.lower().encode())))
+        if piece.isalpha() and max(piece) <= "ÿ":        # letters that lower() and the library treat alike
+            return self._encode_word(self._written(piece.lower()))
+        if piece.isascii() and not self.specials_of.search(piece):
+            return b"".join([self.word_ids[self._written(word)] for word in self.words_of(piece.lower())])
         ids, at = [], 0
         for found in [*self.specials_of.finditer(piece), None]:
             plain = self.normalise(piece[at: found.start() if found else None])
@@ -83,6 +88,10 @@ class WordBpe:
                 at = found.end()
         return b"".join(ids)
 
+    def _written(self, word: str) -> str:
+        """A word's bytes as the vocabulary writes them."""
+        return "".join(map(self.characters.__getitem__, word.encode()))
+
     def _encode_word(self, word: str) -> bytes:
         """Ids of a word whose bytes are written as the vocabulary writes them."""
         word += END

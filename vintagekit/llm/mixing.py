@@ -11,6 +11,7 @@ follows from its own probabilities and the steps so far, so rates are never stor
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,22 +83,24 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", te
     return DomainModel(domains, weights)
 
 
-def posterior_column(text: Column, model: DomainModel) -> Column:
-    """``(tokens, p)``: a text's words between white space, and its probability for each domain.
+def posterior_column(text: Column, model: DomainModel, steps: Sequence = (), least: float = 0.0) -> Column:
+    """``(tokens, p, rate)``: a text's words between white space, its probability for each domain, and its
+    rate after the steps that ``fit_rates`` found, never under ``least``.
 
     NULL and empty texts have no tokens and the probabilities that the labelled rows suggest.
     """
-    @arrow_udf("struct<tokens:long,p:array<double>>")
+    @arrow_udf("struct<tokens:long,p:array<double>,rate:double>")
     def run(texts: pa.Array) -> pa.Array:
         texts = texts.to_pylist()
         x = np.array([features(t) for t in texts]).reshape(-1, FEATURES)
         p = softmax(x @ model.weights[:-1] + model.weights[-1])
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * p.shape[1], pa.int32()), pa.array(p.ravel()))
-        return pa.StructArray.from_arrays([pa.array([len(t.split()) for t in texts], pa.int64()), lists], ["tokens", "p"])
+        columns = [pa.array([len(t.split()) for t in texts], pa.int64()), lists, pa.array(follow(p, steps, least)[0])]
+        return pa.StructArray.from_arrays(columns, ["tokens", "p", "rate"])
     return run(utf8(text))
 
 
-def follow(p: np.ndarray, steps: list[tuple[tuple[float, ...], float]], least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def follow(p: np.ndarray, steps: Sequence[tuple[tuple[float, ...], float]], least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rates after ``steps``, the rates one step before, and the point that the next step starts from.
 
     A step holds what each domain has too much, and how far the move goes on beyond the new rates.
@@ -109,14 +112,6 @@ def follow(p: np.ndarray, steps: list[tuple[tuple[float, ...], float]], least: f
     return rate, before, start
 
 
-def rate_column(p: Column, steps: list[tuple[tuple[float, ...], float]], least: float) -> Column:
-    """Each document's rate after the steps that ``fit_rates`` found, never under ``least``."""
-    @arrow_udf("double")
-    def run(lists: pa.Array) -> pa.Array:
-        return pa.array(follow(lists.flatten().to_numpy().reshape(len(lists), -1), steps, least)[0])
-    return run(p)
-
-
 def fit_rates(posteriors: DataFrame, shares: list[float], least: float = 0.0, total: float | None = None) -> list[tuple[tuple[float, ...], float]]:
     """Steps that bring ``sum(rate * tokens * p[k])`` to ``shares[k] * total`` for each domain.
 
@@ -185,12 +180,11 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least:
                             F.lit(max(1.0, least)).alias("rate")).withColumn("copies", copies))
     model = fit_domains(docs, known, id_col, text_col)
     weights = [targets[d] for d in model.domains]
-    found = posterior_column(F.col(text_col), model)
-    narrow = cut_lineage(docs.select(found.alias("f")).select("f.*"), "domain-posteriors")
+    narrow = cut_lineage(docs.select(posterior_column(F.col(text_col), model).alias("f")).select("f.tokens", "f.p"), "domain-posteriors")
     steps = fit_rates(narrow, [w / sum(weights) for w in weights], least)
     named = F.map_from_arrays(F.array(*[F.lit(d) for d in model.domains]), F.col("f.p"))
-    return (docs.select(F.struct("*").alias("row"), found.alias("f"))
-            .select("row", F.col("f.tokens").alias("tokens"), named.alias("p"), rate_column(F.col("f.p"), steps, least).alias("rate"))
+    return (docs.select(F.struct("*").alias("row"), posterior_column(F.col(text_col), model, steps, least).alias("f"))
+            .select("row", F.col("f.tokens").alias("tokens"), named.alias("p"), F.col("f.rate").alias("rate"))
             .withColumn("copies", copies))
 
 
