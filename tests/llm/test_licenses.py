@@ -54,3 +54,26 @@ def test_full_texts_without_their_titles(spark):
     found = {r.id: r for r in licenses.scan_licences(documents(spark, list(texts.values()))).collect()}
     assert [found[i].labels for i in range(len(texts))] == list(texts)
     assert all((found[i].score > 0) == bool(label) and found[i].n_base == 0 for i, label in enumerate(texts))
+
+
+def test_identifier_lines_and_variants(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os": "gpl-2",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "cc-by,cc-by-nc-sa",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "licensed under cc by-nc-nd": "cc-by,cc-by-nc-nd",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+        "licensed under cc by nc, and licensed under cc by nc sa": "cc-by,cc-by-nc,cc-by-nc-sa",
+        "under the Apache License, Version 2.0": "apache,apache-2.0",
+        "SPDX-License-Identifier: none": "",
+    }
+    found = {r.id: r for r in licenses.scan_licences(documents(spark, list(texts))).collect()}
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+    assert found[0].score == 1.0 and found[9].score == 0.0
+
+
+def test_a_mention_scores_less_than_a_notice(spark):
+    rows = licenses.scan_licences(documents(spark, ["the mit license is short", "Released under the MIT License", "the license"])).collect()
+    assert [r.score for r in sorted(rows, key=lambda r: r.id)] == [licenses.MENTION, 1.0, 0.0]
