@@ -208,9 +208,10 @@ def scan_licences(docs: DataFrame, known: list[Template] | None = None, id_col:
 
     ``n_base`` counts the places of the base phrases, ``first_word`` and ``last_word`` are the
     smallest and largest start among them, NULL without any. Labels are distinct, sorted and
-    comma-joined; a notice within a longer one that names a variant of its licence gives none. ``score`` is the largest share of a notice's
-    or passage's words that stand in place, ``MENTION`` for texts that only name a licence, and 0 for
-    others. NULL texts count as empty; ids may be NULL or repeat.
+    comma-joined; a notice within a longer one that names a variant of its licence gives none.
+    ``score`` is the largest share of a notice's or passage's words that stand in place, ``MENTION``
+    for texts that only name a licence, and 0 for others. NULL texts count as empty; ids may be NULL
+    or repeat.
 
     Texts are read twice: first to count in how many each licence word stands, then to look them up.
     """
