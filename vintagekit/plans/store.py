@@ -12,7 +12,7 @@ from vintagekit.functions import period_index, period_quarter, period_year
 from vintagekit.operators.temporal import resolve_entity_ids
 from vintagekit.operators.vintages import prefer_vintage
 from vintagekit.runtime import cut_lineage, scratch_dir
-from vintagekit.sources.figure_store import FIGURE_COLUMNS, open_store, read_figures, replace_years
+from vintagekit.sources.figure_store import FIGURE_COLUMNS, PARTITION, by_organisation, open_store, read_figures, replace_years
 from vintagekit.sources.sinks import write_table
 from vintagekit.sources.tables import Tables
 
@@ -157,7 +157,7 @@ def remove_copies(spark: SparkSession, store: str, keep: Sequence[Column | str]
     """Rewrite the store without the copies that repeated loads left. The number of rows removed is
     written under ``out_root``."""
     before = spark.table(store).count()
-    replace_years(dedupe_figures(spark.table(store), keep), store)
+    replace_years(dedupe_figures(by_organisation(spark.table(store)), keep), store)
     removed = spark.table(store).agg((F.lit(before) - F.count(F.lit(1))).alias("removed"))
     write_table(removed, f"{out_root or scratch_dir(spark, 'removed-copies')}/removed_counts")
 
