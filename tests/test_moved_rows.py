@@ -29,3 +29,13 @@ def test_writing_the_store_shuffles_nothing(spark):
 
 def test_choosing_figures_shuffles_them_once(spark):
     assert plan(dedupe_figures(by_organisation(figures(spark)))).count("Exchange") == 1
+
+
+def test_only_years_that_gain_ids_are_rewritten(spark):
+    organisation = spark.createDataFrame([("b", "B", None, None, None, None, None)], SCHEMAS["organisation"])
+    store = open_store(spark, None, figures(spark))
+    files = lambda: {r.release_year: r.file for r in spark.table(store).select("release_year", F.input_file_name().alias("file")).collect()}
+    before = files()
+    got = reresolve_stored_figures(spark, register(spark, organisation=organisation), store)
+    assert {r.id: r.organisation_id for r in got.collect()} == {"1": "a", "2": "b", "3": None}
+    assert [y for y, file in files().items() if before[y] != file] == [2021]

@@ -178,17 +178,19 @@ def fill_missing_ids(figures: DataFrame, organisation: DataFrame) -> DataFrame:
     ``was_missing`` marks the rows that had no id.
     """
     missing = F.col("organisation_id").isNull()
-    asked = figures.select("*", missing.alias("was_missing"), F.when(missing, F.col("organisation_name")).alias("_asked"))
-    found = resolve_entity_ids(asked, organisation, name="_asked", id_col="_found")
-    return found.withColumn("organisation_id", F.coalesce("organisation_id", "_found")).select(*figures.columns, "was_missing")
+    found = resolve_entity_ids(figures.where(missing), organisation)
+    return figures.where(~missing).withColumn("was_missing", F.lit(False)).unionByName(found.withColumn("was_missing", F.lit(True)))
 
 
 def fill_stored_ids(spark: SparkSession, store: str, organisation: DataFrame, out_root: str | None = None) -> None:
     """Fill in late ids in the store. Rows resolved and still unresolved are counted per name under
-    ``out_root``."""
-    filled = cut_lineage(fill_missing_ids(spark.table(store), organisation), "filled-ids")
-    replace_years(filled.drop("was_missing"), store)
-    counts = filled.where("was_missing").groupBy("organisation_name").agg(
+    ``out_root``. Only rows without an id are looked up, and only release years that gain one are rewritten."""
+    stored, missing = spark.table(store), F.col("organisation_id").isNull()
+    filled = cut_lineage(fill_missing_ids(stored.where(missing), organisation).drop("was_missing"), "filled-ids")
+    years = [r[0] for r in filled.where(~missing).select(PARTITION).distinct().collect()]
+    if years:
+        replace_years(stored.where(~missing).unionByName(filled).where(F.col(PARTITION).isin(years)), store, years)
+    counts = filled.groupBy("organisation_name").agg(
         F.count("organisation_id").alias("resolved"), F.count_if(F.col("organisation_id").isNull()).alias("unresolved"))
     write_table(counts, f"{out_root or scratch_dir(spark, 'filled-ids')}/resolved_counts")
 
