@@ -39,3 +39,15 @@ def test_only_years_that_gain_ids_are_rewritten(spark):
     got = reresolve_stored_figures(spark, register(spark, organisation=organisation), store)
     assert {r.id: r.organisation_id for r in got.collect()} == {"1": "a", "2": "b", "3": None}
     assert [y for y, file in files().items() if before[y] != file] == [2021]
+
+
+def test_report_joins_the_figures_once(spark):
+    facts = figures(spark).where("rand() < 2")          # a mark to find the figures' side of the plan by
+    tree = comparison_rows(facts, register(spark))._jdf.queryExecution().analyzed().toString().split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    at = next(i for i, line in enumerate(tree) if "rand(" in line)
+    above, low = [], depth(tree[at])
+    for line in reversed(tree[:at]):
+        if depth(line) < low:
+            above, low = [*above, line], depth(line)
+    assert sum("Join" in line for line in above) == 1
