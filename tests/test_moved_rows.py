@@ -51,3 +51,11 @@ def test_report_joins_the_figures_once(spark):
         if depth(line) < low:
             above, low = [*above, line], depth(line)
     assert sum("Join" in line for line in above) == 1
+
+
+def test_comparing_tables_joins_nothing(spark):
+    left = figures(spark)
+    right = left.withColumn("fte", F.when(F.col("id") != "1", F.col("fte"))).where("id != '3'")
+    found = diff_tables(left, right, ["id"])
+    assert "Join" not in plan(found)
+    assert sorted(tuple(r) for r in found.collect()) == [("changed", "1", "fte", "4", None), ("left_only", "3", None, None, None)]
