@@ -22,7 +22,7 @@ from vintagekit.plans.releases import ReleaseInputs
 from vintagekit.plans.reports import export_rows, write_report
 from vintagekit.runtime import cut_lineage, scratch_dir
 from vintagekit.sources.figure_store import (
-    FIGURE_COLUMNS, PARTITION, STORE_SCHEMA, append_releases, open_store, read_figures, replace_years,
+    FIGURE_COLUMNS, PARTITION, STORE_SCHEMA, append_releases, by_organisation, open_store, read_figures, replace_years,
 )
 from vintagekit.sources.sinks import write_table
 from vintagekit.sources.tables import Tables
@@ -123,7 +123,7 @@ def refresh_report(spark: SparkSession, tables_dir: str, store: str | None = Non
     store = open_store(spark, store, t.staff_figures)
     load_releases(ReleaseInputs(t.release_manifest, t.release_grid, t.organisation), store)
     by_value = ["organisation_name", F.desc_nulls_last("headcount"), F.desc_nulls_last("fte"), "original"]
-    rows = export_rows(read_figures(spark, store), t, ties=by_value).drop("id")
+    rows = export_rows(by_organisation(read_figures(spark, store)), t, ties=by_value).drop("id")
     return write_report(rows, report_path or scratch_dir(spark, "export-report"))
 
 
