@@ -14,7 +14,7 @@ from vintagekit.plans.releases import ReleaseInputs
 from vintagekit.plans.reports import export_rows, write_report
 from vintagekit.plans.store import fill_stored_ids, remove_copies
 from vintagekit.runtime import scratch_dir
-from vintagekit.sources.figure_store import FIGURE_COLUMNS, PARTITION, open_store, read_figures, replace_years
+from vintagekit.sources.figure_store import FIGURE_COLUMNS, PARTITION, by_organisation, open_store, read_figures, replace_years
 from vintagekit.sources.sinks import write_table
 from vintagekit.sources.tables import Tables
 
@@ -39,7 +39,7 @@ def correct_and_report(spark: SparkSession, tables_dir: str, store: str | None =
     merge_releases(ReleaseInputs(t.release_manifest, t.release_grid, t.organisation), store, f"{out_root}/corrections")
     fill_stored_ids(spark, store, t.organisation, out_root)
     remove_copies(spark, store, larger_first(), out_root)
-    rows = export_rows(read_figures(spark, store), t, "by_name", ["organisation_name", "original", *larger_first()])
+    rows = export_rows(by_organisation(read_figures(spark, store)), t, "by_name", ["organisation_name", "original", *larger_first()])
     return write_report(rows.drop("id"), f"{out_root}/report")
 
 
