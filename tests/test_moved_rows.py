@@ -59,3 +59,10 @@ def test_comparing_tables_joins_nothing(spark):
     found = diff_tables(left, right, ["id"])
     assert "Join" not in plan(found)
     assert sorted(tuple(r) for r in found.collect()) == [("changed", "1", "fte", "4", None), ("left_only", "3", None, None, None)]
+
+
+def test_texts_from_a_function_are_made_once(spark):
+    texts = spark.createDataFrame([("One two",), (None,), ("two",)], "text string")
+    made = texts.select(F.udf(lambda t: t, "string")("text").alias("text"))
+    assert plan(word_counts(made)).count("EvalPython") == 1
+    assert {r.word: r.n for r in word_counts(made).collect()} == {"one": 1, "two": 2}

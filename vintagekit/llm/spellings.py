@@ -36,7 +36,7 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         found: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
-                found.update(text.as_py().encode("latin-1", "replace").translate(LETTERS).split())
+                found.update((text.as_py() or "").encode("latin-1", "replace").translate(LETTERS).split())
                 if len(found) > HELD_WORDS:
                     yield as_batch(found)
                     found.clear()
@@ -46,7 +46,8 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         words = pa.array([w.decode("latin-1") for w in found], pa.string())
         return pa.RecordBatch.from_arrays([words, pa.array(found.values(), pa.int64())], ["word", "n"])
 
-    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).cast("string"))
+    # NULL texts go along: a filter on texts that a Python function made would have them made twice.
+    texts = docs.select(F.col(text_col).cast("string"))
     return map_in_arrow(texts, count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
