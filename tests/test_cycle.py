@@ -5,13 +5,16 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from vintagekit.config import SHEET_LATEST_NAMES, SHEET_SUFFIX_RULES
-from vintagekit.plans.history import adjust_to_sheet, backfill_history, iteration_spans, migrate_history, name_by_iteration
+from vintagekit.operators.diff import diff_tables
+from vintagekit.plans.history import (
+    KEY, adjust_to_sheet, backfill_history, diff_by_iteration, iteration_spans, migrate_history, name_by_iteration,
+)
 from vintagekit.plans.loads import ingest_releases, refresh_report, upsert_release_figures
-from vintagekit.plans.reports import export_report, split_group_change
+from vintagekit.plans.reports import comparison_rows, export_report, split_group_change
 from vintagekit.plans.store import dedupe_stored_figures, fill_missing_ids, reresolve_stored_figures
 from vintagekit.plans.upkeep import correct_and_report, figure_changes, report_changes, withdraw_release
 from vintagekit.sources.figure_store import open_store, read_figures
-from vintagekit.sources.tables import FIGURES_SCHEMA, Tables
+from vintagekit.sources.tables import FIGURES_SCHEMA, SCHEMAS, Tables
 
 
 def test_report_shows_loaded_figures_and_a_second_cycle_changes_nothing(spark, sf0001):
@@ -59,6 +62,44 @@ def test_reused_names_follow_the_sheet(spark):
     assert {r.organisation for r in ready.collect()} == {SHEET_SUFFIX_RULES[0][0] + " - 2017 iteration"}
 
 
+def reused_names(spark):
+    """A typed sheet with two iterations of one body, and the store's tables with the body's plain name."""
+    sheet = spark.createDataFrame([
+        (2000, 1, "Body - 2000 iteration", "Original", 5, "Body - 2005 iteration"), (2001, 4, "Body - 2000 iteration", "Original", 5, None),
+        (2005, 1, "Body - 2005 iteration", "Original", 7, "Body - 2005 iteration"), (2005, 1, "Body", "Original", 1, None),
+        (2006, 1, "Body - 2005 iteration", "Original", 3, None)],
+        "year smallint, quarter tinyint, organisation string, original string, headcount int, latest_organisation string")
+    stored = [(2000, 1, "a", "Body", 5), (2001, 2, "a", "Body", 5), (2003, 1, "a", "Body", 5), (2005, 1, "b", "Body", 8), (2006, 1, None, "Body - 2005 iteration", 3)]
+    rows = {"staff_figures": [(str(i), y, q, o, n, h, h, "Original") for i, (y, q, o, n, h) in enumerate(stored)],
+            "organisation": [(o, "Body", "Agency", None, None, None, None) for o in "ab"], "group_membership": [], "core_department": [],
+            "organisation_latest": [("a", "Indeterminate", None, "Body", None), ("b", "Non-civil service", None, None, None)]}
+    return sheet, Tables(spark, "", **{n: spark.createDataFrame(r, SCHEMAS[n]) for n, r in rows.items()})
+
+
+def test_store_and_sheet_differ_only_where_figures_do(spark):
+    sheet, t = reused_names(spark)
+    found = diff_by_iteration(sheet, t).where("organisation is not null")
+    assert {(r.status, r.year, r.quarter, r.organisation, r.left_value, r.right_value) for r in found.collect()} == {
+        ("left_only", 2001, 4, "Body - 2000 iteration", None, None), ("left_only", 2005, 1, "Body", None, None),
+        ("right_only", 2001, 2, "Body - 2000 iteration", None, None), ("right_only", 2003, 1, "Body", None, None),
+        ("changed", 2005, 1, "Body - 2005 iteration", "7", "8")}
+    named = diff_tables(sheet, name_by_iteration(comparison_rows(t.staff_figures, t), iteration_spans(sheet)), KEY)
+    assert Counter(tuple(r) for r in named.where("organisation is not null").collect()) == Counter(tuple(r) for r in found.collect())
+
+
+def test_figures_are_dealt_out_for_their_attributes_and_the_diff_only(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = diff_by_iteration(*reused_names(spark))._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set(limit, before)
+    dealt = [x.split("Input", 1)[1].split("\n", 1)[0] for x in plan.split("\n\n") if ") Exchange" in x.split("\n", 1)[0] and "Input" in x]
+    assert len([x for x in dealt if "headcount#" in x or "_rv#" in x]) == 2
+
+
 def figures(df):
     return Counter(tuple(r) for r in df.drop("id").collect())
 
